@@ -142,7 +142,7 @@ def run_checks(spark: SparkSession, model: str, df: DataFrame, checks: Sequence[
             target = f"{store_path.rstrip('/')}/{model}/row_checks"
             (tagged.write.mode("overwrite").option("partitionOverwriteMode", "static")
              .partitionBy("check_name").parquet(target))
-            stored = spark.read.parquet(target)
+            stored = spark.read.schema(tagged.schema).parquet(target)
             row_counts = stored.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
         else:
             row_counts = df.agg(*[F.count_if(row_fail_condition(c)).alias(c.check_name) for c in row_checks]) \
@@ -155,7 +155,7 @@ def run_checks(spark: SparkSession, model: str, df: DataFrame, checks: Sequence[
         if store_path:
             target = f"{store_path.rstrip('/')}/{model}/{c.check_name}"
             fails.write.mode("overwrite").parquet(target)
-            fails = spark.read.parquet(target)
+            fails = spark.read.schema(fails.schema).parquet(target)
         if c.kind == "row_count":
             n = fails.agg(F.count(F.lit(1)).alias("failures"))
         else:

@@ -9,11 +9,15 @@ write them under a fresh folder of the shared checkpoint root unless a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import apply_job_conf, scratch_dir
 from ..sources.sinks import sink_table, sink_view
 from . import conformed as C
+from . import geography as G
+from . import quality as Q
 from . import reports as R
+from . import warehouse as W
 from .models import Models
 from .quality import run_suite
 
@@ -51,7 +55,6 @@ def _table(spark: SparkSession, root: str, name: str, warehouse: str | None = No
     warehouse = warehouse or scratch_dir(spark, "warehouse")
     df = m.get(name)
     if name == "fact_order_items":
-        from pyspark.sql import functions as F
         stored = sink_table(df.withColumn("purchase_month", F.trunc("order_purchase_date", "month")),
                             layer, name, warehouse, cluster_by=cluster, partition_by="purchase_month")
         return stored.select(*df.columns)
@@ -295,3 +298,169 @@ def tests_stg_sellers(spark, root):
 
 def tests_stg_category_translations(spark, root):
     return _suite(spark, root, "stg_category_translations")
+
+
+# Geography quality
+def zip_consolidated_points(spark, root):
+    """One exact-median point per (zip, normalised city, state)."""
+    return _models(spark, root).get("zip_consolidated_points")
+
+
+def missing_zip_imputation(spark, root):
+    """Estimated points for customer and seller zips geolocation lacks."""
+    from . import intermediate as I
+    m = _models(spark, root)
+    known = m.get("zip_consolidated_points")
+    return I.impute_missing_zips(known, I.missing_zip_locations(known, m.get("stg_customers"), m.get("stg_sellers")))
+
+
+def repair_coordinates(spark, root):
+    """Staged points with sign and decimal-point repairs."""
+    return G.repair_geolocation(_models(spark, root).get("stg_geolocation"))
+
+
+def canonical_city_names(spark, root):
+    m = _models(spark, root)
+    return G.canonical_city_names(m.raw("raw_customers"), m.raw("raw_sellers"), m.raw("raw_geolocation"))
+
+
+def _city_candidates(m):
+    return G.city_candidates(m.raw("raw_geolocation"), m.raw("raw_customers"), m.raw("raw_sellers"))
+
+
+def fuzzy_city_matches(spark, root):
+    return G.fuzzy_city_matches(_city_candidates(_models(spark, root)))
+
+
+def city_spelling_clusters(spark, root):
+    m = _models(spark, root)
+    cands = _city_candidates(m).checkpoint(eager=True)
+    return G.city_spelling_clusters(cands, G.fuzzy_city_matches(cands))
+
+
+def zip_primary_location(spark, root):
+    return G.zip_primary_location(_models(spark, root).get("stg_geolocation"))
+
+
+def zip_dependency_conflicts(spark, root):
+    m = _models(spark, root)
+    return G.zip_dependency_conflicts(m.get("stg_geolocation"), m.raw("raw_category_translation"))
+
+
+def geo_consistency(spark, root):
+    m = _models(spark, root)
+    return G.geo_consistency(m.get("stg_customers"), G.zip_primary_location(m.get("stg_geolocation")))
+
+
+# Profiling and quality
+def profile_columns(spark, root):
+    """Exact per-column profile of the nine raw tables."""
+    from ..operators.profile import profile_columns as prof
+    from ..sources.schemas import RAW_TABLES
+    m = _models(spark, root)
+    return Q._union_all([prof(m.raw(t), t) for t in RAW_TABLES])
+
+
+def approx_distinct_profile(spark, root):
+    """HyperLogLog++ distinct estimates for every raw column."""
+    from ..operators.profile import approx_distinct_profile as prof
+    from ..sources.schemas import RAW_TABLES
+    m = _models(spark, root)
+    return Q._union_all([prof(m.raw(t), t) for t in RAW_TABLES])
+
+
+def customer_duplicate_summary(spark, root):
+    from ..operators.entities import duplicate_summary
+    return duplicate_summary(_models(spark, root).raw("raw_customers"), "customer_unique_id")
+
+
+def quality_scorecard(spark, root):
+    return Q.quality_scorecard(_models(spark, root))
+
+
+def quality_gates(spark, root):
+    return Q.quality_gates(_models(spark, root))
+
+
+def check_pass_rates(spark, root):
+    """Tallies of the nine staging suites by model, by check kind and overall."""
+    from .suites import STAGING_SUITES
+    m = _models(spark, root)
+    results = Q.run_suites(m, list(STAGING_SUITES), scratch_dir(spark, "check_failures"))
+    return Q.check_pass_rates(results)
+
+
+def run_data_tests(spark, root):
+    """The whole declared suite over staging, intermediate and mart models."""
+    from .suites import LATER_SUITES, STAGING_SUITES
+    m = _models(spark, root)
+    return Q.run_suites(m, list(STAGING_SUITES) + list(LATER_SUITES), scratch_dir(spark, "check_failures"))
+
+
+def payment_cleaning_impact(spark, root):
+    return Q.payment_cleaning_impact(_models(spark, root).get("int_payments_cleaned"))
+
+
+def sample_anomalies(spark, root):
+    return Q.sample_anomalies(_models(spark, root))
+
+
+# Outliers and distributions
+def order_value_outliers_zscore(spark, root):
+    """Orders whose line total is more than three standard deviations from the mean."""
+    from ..operators.profile import zscore_outliers
+    from . import intermediate as I
+    totals = I.order_line_totals(_models(spark, root).get("stg_order_items")).where(
+        F.col("order_total_value").isNotNull())
+    return zscore_outliers(totals, "order_total_value").select("order_id", "order_total_value", "z_score")
+
+
+def price_outliers_iqr(spark, root):
+    """Lines priced outside their category's exact quartile fences."""
+    from ..operators.profile import iqr_fences
+    m = _models(spark, root)
+    cats = m.get("stg_products").select("product_id", F.lower(F.col("product_category_name")).alias("category"))
+    lines = m.get("stg_order_items").select("order_id", "order_item_id", "product_id", "price") \
+        .join(cats, "product_id", "left")
+    fences = iqr_fences(lines.where(F.col("price").isNotNull()), ["category"], "price") \
+        .withColumnRenamed("category", "_cat")
+    j = lines.join(fences, lines["category"].eqNullSafe(fences["_cat"]), "inner")
+    return j.where((F.col("price") < F.col("lower_fence")) | (F.col("price") > F.col("upper_fence"))).select(
+        "order_id", "order_item_id", "category", "price", "lower_fence", "upper_fence")
+
+
+def approx_price_quartiles(spark, root):
+    """Approximate price quartiles per translated category from a mergeable sketch."""
+    from ..operators.stats import approx_group_quantiles
+    m = _models(spark, root)
+    cats = R.category_label(m.get("translate_categories"))
+    lines = m.get("stg_order_items").select("product_id", "price").join(cats, "product_id", "left") \
+        .withColumn("category", F.coalesce("category", F.lit("uncategorized")))
+    q = approx_group_quantiles(lines, ["category"], "price", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    return q.select("category", F.col("_n").alias("lines"), "p25", "p50", "p75")
+
+
+# Star checks, wide mart and the warehouse rebuild
+def star_integrity_checks(spark, root):
+    return W.star_integrity_checks(_models(spark, root))
+
+
+def mart_ecommerce_analytics(spark, root):
+    """Wide item-level table over the conformed fact."""
+    from . import marts as M
+    m = _models(spark, root)
+    return C.mart_ecommerce_analytics(
+        m.get("fact_order_items_conformed"), m.get("dim_customers"), m.get("dim_products"),
+        m.get("translate_categories"), m.get("sellers_latest_batch"), m.get("int_orders_enriched"),
+        G.zip_primary_location(m.get("stg_geolocation")), M.payment_rollup(m.get("int_payments_cleaned")))
+
+
+def build_warehouse(spark, root, warehouse: str | None = None):
+    """Rebuild all 25 models; one row per model with its row count."""
+    return W.build_warehouse(_models(spark, root), warehouse or scratch_dir(spark, "warehouse"))
+
+
+def warehouse_table_list(spark, root, warehouse: str | None = None):
+    """Rebuild, then list the stored tables of the intermediate and mart layers."""
+    W.build_warehouse(_models(spark, root), warehouse or scratch_dir(spark, "warehouse"))
+    return W.warehouse_table_list(spark)
