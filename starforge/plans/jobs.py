@@ -464,3 +464,9 @@ def warehouse_table_list(spark, root, warehouse: str | None = None):
     """Rebuild, then list the stored tables of the intermediate and mart layers."""
     W.build_warehouse(_models(spark, root), warehouse or scratch_dir(spark, "warehouse"))
     return W.warehouse_table_list(spark)
+
+
+def incremental_fact_merge(spark, root):
+    """Build the conformed fact by merging arrival-ordered order batches."""
+    from .incremental import incremental_fact_merge as merge
+    return merge(spark, _models(spark, root))
