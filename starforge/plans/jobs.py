@@ -470,3 +470,23 @@ def incremental_fact_merge(spark, root):
     """Build the conformed fact by merging arrival-ordered order batches."""
     from .incremental import incremental_fact_merge as merge
     return merge(spark, _models(spark, root))
+
+
+# Learned models
+def delivery_days_prediction(spark, root):
+    """Predicted days from purchase to delivery for orders from 2019-07-01; model stored beside."""
+    from .prediction import delivery_days_prediction as predict
+    work = scratch_dir(spark, "delivery_days_model")
+    return predict(_models(spark, root), model_path=f"{work}/model", predictions_path=f"{work}/predictions")
+
+
+def customer_churn_prediction(spark, root):
+    """Churn probability per person from recency, frequency, value, reviews and lateness."""
+    from .prediction import customer_churn_prediction as predict
+    return predict(_models(spark, root), model_path=f"{scratch_dir(spark, 'churn_model')}/model")
+
+
+def payment_fraud_scoring(spark, root):
+    """Weighted red-flag risk score per payment."""
+    from .prediction import payment_fraud_scoring as score
+    return score(_models(spark, root))
