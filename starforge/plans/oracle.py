@@ -1,7 +1,414 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
 Each statement reads the raw tables registered as views under their own names
-and is compared with the Spark job of the same name in the test suite.
+(raw_orders, raw_order_items, ...) and must return the same rows as the Spark
+job of the same name; the test suite compares the two.  Milestone texts are
+parsed only when they match the exact 'yyyy-MM-dd HH:mm:ss' shape, as the jobs
+do; elapsed times are whole units truncated toward zero.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+_TS = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') " \
+      "THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+
+
+def _ts(c: str) -> str:
+    return _TS.format(c=c)
+
+
+STG_ORDERS = f"""
+stg_orders AS (
+  SELECT order_id, customer_id, upper(trim(order_status)) AS order_status,
+    {_ts('order_purchase_timestamp')} AS order_purchase_timestamp,
+    {_ts('order_approved_at')} AS order_approved_at,
+    {_ts('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+    {_ts('order_delivered_customer_date')} AS order_delivered_customer_date,
+    {_ts('order_estimated_delivery_date')} AS order_estimated_delivery_date
+  FROM raw_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL),
+stg_orders_flagged AS (
+  SELECT *,
+    CAST(CASE WHEN order_approved_at IS NULL OR (order_purchase_timestamp IS NOT NULL
+              AND order_approved_at >= order_purchase_timestamp) THEN 1 ELSE 0 END AS BIGINT)
+      AS valid_approval_sequence,
+    CAST(1 AS BIGINT) AS valid_carrier_sequence, CAST(1 AS BIGINT) AS valid_delivery_sequence
+  FROM stg_orders)"""
+
+STG_ITEMS = """
+stg_order_items AS (
+  SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date,
+    CAST(price AS DOUBLE) AS price, CAST(freight_value AS DOUBLE) AS freight_value,
+    order_id || '_' || CAST(order_item_id AS VARCHAR) || '_' || product_id || '_' || seller_id AS composite_key,
+    CAST(CASE WHEN price > 0 THEN 1 ELSE 0 END AS BIGINT) AS valid_price,
+    CAST(CASE WHEN freight_value >= 0 THEN 1 ELSE 0 END AS BIGINT) AS valid_freight
+  FROM raw_order_items
+  WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL AND product_id IS NOT NULL AND seller_id IS NOT NULL)"""
+
+STG_PAYMENTS = """
+stg_order_payments AS (
+  SELECT order_id, payment_sequential, upper(trim(payment_type)) AS payment_type, payment_installments,
+    payment_value, order_id || '_' || CAST(payment_sequential AS VARCHAR) AS composite_payment_key,
+    CAST(CASE WHEN payment_value > 0 THEN 1 ELSE 0 END AS BIGINT) AS valid_payment_value,
+    CAST(CASE WHEN payment_installments >= 1 THEN 1 ELSE 0 END AS BIGINT) AS valid_installments
+  FROM raw_order_payments WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL)"""
+
+STG_REVIEWS = """
+stg_order_reviews AS (
+  SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+    review_creation_date, review_answer_timestamp,
+    CAST(CASE WHEN review_score BETWEEN 1 AND 5 THEN 1 ELSE 0 END AS BIGINT) AS valid_review_score,
+    CAST(CASE WHEN review_answer_timestamp IS NULL OR (review_creation_date IS NOT NULL
+              AND review_answer_timestamp >= review_creation_date) THEN 1 ELSE 0 END AS BIGINT)
+      AS valid_answer_sequence,
+    CAST(length(review_comment_title) AS BIGINT) AS title_length,
+    CAST(length(review_comment_message) AS BIGINT) AS message_length
+  FROM raw_order_reviews WHERE order_id IS NOT NULL)"""
+
+STG_PRODUCTS = """
+stg_products AS (
+  SELECT product_id, trim(product_category_name) AS product_category_name,
+    product_name_lenght AS product_name_length, product_description_lenght AS product_description_length,
+    product_photos_qty,
+    CAST(product_weight_g AS DOUBLE) AS product_weight_g, CAST(product_length_cm AS DOUBLE) AS product_length_cm,
+    CAST(product_height_cm AS DOUBLE) AS product_height_cm, CAST(product_width_cm AS DOUBLE) AS product_width_cm,
+    CAST(CASE WHEN product_weight_g IS NULL OR product_weight_g >= 0 THEN 1 ELSE 0 END AS BIGINT) AS valid_weight,
+    CAST(CASE WHEN product_length_cm IS NULL OR product_length_cm >= 0 THEN 1 ELSE 0 END AS BIGINT) AS valid_length,
+    CAST(CASE WHEN product_height_cm IS NULL OR product_height_cm >= 0 THEN 1 ELSE 0 END AS BIGINT) AS valid_height,
+    CAST(CASE WHEN product_width_cm IS NULL OR product_width_cm >= 0 THEN 1 ELSE 0 END AS BIGINT) AS valid_width,
+    CAST(CASE WHEN product_photos_qty IS NULL OR product_photos_qty >= 0 THEN 1 ELSE 0 END AS BIGINT)
+      AS valid_photos_qty
+  FROM raw_products WHERE product_id IS NOT NULL)"""
+
+STG_CUSTOMER_STATES = """
+stg_customer_states AS (
+  SELECT customer_id, customer_unique_id, upper(trim(customer_state)) AS customer_state,
+    CASE WHEN customer_zip_code_prefix IS NULL THEN NULL
+         ELSE substr(lpad(CAST(customer_zip_code_prefix AS VARCHAR), 5, '0'), 1, 5) END AS customer_zip
+  FROM raw_customers)"""
+
+REGION = """CASE
+    WHEN {s} IN ('AC','AM','AP','PA','RO','RR','TO') THEN 'North'
+    WHEN {s} IN ('AL','BA','CE','MA','PB','PE','PI','RN','SE') THEN 'Northeast'
+    WHEN {s} IN ('DF','GO','MT','MS') THEN 'Central-West'
+    WHEN {s} IN ('ES','MG','RJ','SP') THEN 'Southeast'
+    WHEN {s} IN ('PR','RS','SC') THEN 'South'
+    ELSE 'Unknown' END"""
+
+INT_ORDERS = f"""
+int_orders_enriched AS (
+  SELECT order_id, customer_id, lower(order_status) AS order_status_clean,
+    order_purchase_timestamp, order_approved_at, order_delivered_carrier_date, order_delivered_customer_date,
+    order_estimated_delivery_date, valid_approval_sequence, valid_carrier_sequence, valid_delivery_sequence,
+    date_sub('hour', order_purchase_timestamp, order_approved_at) AS approval_delay_hours,
+    date_sub('day', order_approved_at, order_delivered_carrier_date) AS carrier_pickup_days,
+    date_sub('day', order_delivered_carrier_date, order_delivered_customer_date) AS delivery_days,
+    date_sub('day', order_purchase_timestamp, order_delivered_customer_date) AS total_delivery_days,
+    date_sub('day', order_delivered_customer_date, order_estimated_delivery_date) AS delivery_vs_estimate_days,
+    CASE WHEN lower(order_status) = 'delivered' THEN 'Completed'
+         WHEN lower(order_status) IN ('shipped','processing','approved','invoiced') THEN 'In Progress'
+         WHEN lower(order_status) = 'canceled' THEN 'Canceled'
+         WHEN lower(order_status) = 'unavailable' THEN 'Failed' ELSE 'Other' END AS order_lifecycle_stage,
+    CASE WHEN order_delivered_customer_date IS NULL OR order_estimated_delivery_date IS NULL THEN 'Unknown'
+         WHEN order_delivered_customer_date <= order_estimated_delivery_date THEN 'On Time'
+         ELSE 'Late' END AS delivery_performance,
+    CASE WHEN valid_approval_sequence + valid_carrier_sequence + valid_delivery_sequence = 3 THEN 'High'
+         WHEN valid_approval_sequence + valid_carrier_sequence + valid_delivery_sequence = 2 THEN 'Medium'
+         ELSE 'Low' END AS data_quality_level
+  FROM stg_orders_flagged)"""
+
+LATEST_SELLER = """
+sellers_latest_batch AS (
+  SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state, _sdc_batched_at, batches FROM (
+    SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY _sdc_batched_at DESC) AS rn,
+      count(DISTINCT _sdc_batched_at) OVER (PARTITION BY seller_id) AS batches
+    FROM raw_sellers) WHERE rn = 1)"""
+
+CONFORMED = f"""
+{STG_ORDERS}, {STG_ITEMS}, {STG_PAYMENTS}, {STG_REVIEWS}, {STG_CUSTOMER_STATES}, {LATEST_SELLER},
+first_payment AS (SELECT order_id, min(payment_sequential) AS first_payment_sequential
+                  FROM stg_order_payments GROUP BY order_id),
+latest_review AS (SELECT order_id, arg_max(review_id, (review_creation_date, review_id)) AS latest_review_id
+                  FROM stg_order_reviews GROUP BY order_id),
+conformed AS (
+  SELECT i.order_id, i.order_item_id, o.customer_id, c.customer_unique_id, c.customer_zip, i.product_id,
+    i.seller_id,
+    CASE WHEN s.seller_zip_code_prefix IS NULL THEN NULL
+         ELSE substr(lpad(CAST(s.seller_zip_code_prefix AS VARCHAR), 5, '0'), 1, 5) END AS seller_zip,
+    CAST(o.order_purchase_timestamp AS DATE) AS purchase_date, CAST(o.order_approved_at AS DATE) AS approved_date,
+    CAST(o.order_delivered_carrier_date AS DATE) AS shipped_date,
+    CAST(o.order_delivered_customer_date AS DATE) AS delivered_date,
+    CAST(o.order_estimated_delivery_date AS DATE) AS estimated_date,
+    i.price, i.freight_value, i.price + i.freight_value AS total_item_value,
+    lower(o.order_status) AS order_status, fp.first_payment_sequential, lr.latest_review_id
+  FROM stg_order_items i
+  JOIN stg_orders o ON i.order_id = o.order_id
+  LEFT JOIN stg_customer_states c ON o.customer_id = c.customer_id
+  LEFT JOIN sellers_latest_batch s ON i.seller_id = s.seller_id
+  LEFT JOIN first_payment fp ON i.order_id = fp.order_id
+  LEFT JOIN latest_review lr ON i.order_id = lr.order_id)"""
+
+TRANSLATED = """
+translations AS (
+  SELECT lower(trim(product_category_name)) AS code, min(trim(product_category_name_english)) AS english,
+    count(DISTINCT trim(product_category_name_english)) AS names
+  FROM raw_category_translation
+  WHERE product_category_name IS NOT NULL AND product_category_name_english IS NOT NULL GROUP BY 1),
+translate_categories AS (
+  SELECT p.product_id, lower(trim(p.product_category_name)) AS product_category_name,
+    t.english AS product_category_name_english, t.english IS NOT NULL AS is_translated,
+    coalesce(t.names >= 2, false) AS translation_conflict
+  FROM raw_products p LEFT JOIN translations t ON lower(trim(p.product_category_name)) = t.code
+  WHERE p.product_id IS NOT NULL)"""
+
+ORACLE_SQL: dict[str, str] = {
+    "order_status_distribution": """
+SELECT order_status, count(*) AS order_count, count(*) / sum(count(*)) OVER () AS share
+FROM raw_orders GROUP BY order_status""",
+
+    "customer_duplicate_summary": """
+WITH g AS (SELECT customer_unique_id, count(*) AS n FROM raw_customers GROUP BY customer_unique_id)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS records,
+  CAST(coalesce(sum(CASE WHEN customer_unique_id IS NULL THEN n ELSE 1 END), 0) AS BIGINT) AS persons,
+  CAST(coalesce(sum(CASE WHEN customer_unique_id IS NULL THEN 0 ELSE n - 1 END), 0) AS BIGINT) AS surplus_records,
+  CAST(count(*) FILTER (WHERE customer_unique_id IS NOT NULL AND n >= 2) AS BIGINT) AS duplicate_groups,
+  CAST(coalesce(sum(CASE WHEN customer_unique_id IS NOT NULL AND n >= 2 THEN n ELSE 0 END), 0) AS BIGINT)
+    AS records_in_duplicate_groups
+FROM g""",
+
+    "stg_orders": f"WITH {STG_ORDERS} SELECT * FROM stg_orders_flagged",
+
+    "stg_order_items": f"WITH {STG_ITEMS} SELECT * FROM stg_order_items",
+
+    "stg_order_payments": f"WITH {STG_PAYMENTS} SELECT * FROM stg_order_payments",
+
+    "stg_order_reviews": f"WITH {STG_REVIEWS} SELECT * FROM stg_order_reviews",
+
+    "stg_products": f"WITH {STG_PRODUCTS} SELECT * FROM stg_products",
+
+    "int_orders_enriched": f"WITH {STG_ORDERS}, {INT_ORDERS} SELECT * FROM int_orders_enriched",
+
+    "milestone_completeness_by_status": f"""
+WITH {STG_ORDERS}
+SELECT order_status, count(*) AS orders,
+  count(order_purchase_timestamp) / count(*) AS purchase_fill,
+  count(order_approved_at) / count(*) AS approved_fill,
+  count(order_delivered_carrier_date) / count(*) AS carrier_fill,
+  count(order_delivered_customer_date) / count(*) AS delivered_fill,
+  count(order_estimated_delivery_date) / count(*) AS estimated_fill
+FROM stg_orders GROUP BY order_status""",
+
+    "milestone_order_check": f"""
+WITH {STG_ORDERS}, {STG_REVIEWS},
+first_review AS (SELECT order_id, min(review_creation_date) AS r FROM stg_order_reviews GROUP BY order_id),
+c AS (
+  SELECT o.order_id,
+    coalesce(order_approved_at < order_purchase_timestamp, false) AS approval_before_purchase,
+    coalesce(order_delivered_carrier_date < order_approved_at, false) AS carrier_before_approval,
+    coalesce(order_delivered_customer_date < order_delivered_carrier_date, false) AS delivery_before_carrier,
+    coalesce(CAST(r AS DATE) < CAST(order_delivered_customer_date AS DATE), false) AS review_before_delivery
+  FROM stg_orders o LEFT JOIN first_review f ON o.order_id = f.order_id)
+SELECT * FROM c WHERE approval_before_purchase OR carrier_before_approval OR delivery_before_carrier
+  OR review_before_delivery""",
+
+    "reconcile_payments": f"""
+WITH {STG_ITEMS}, {STG_PAYMENTS},
+billed AS (SELECT order_id, sum(CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL
+                                     THEN price + freight_value END) AS billed
+           FROM stg_order_items GROUP BY order_id),
+paid AS (SELECT order_id, sum(payment_value) AS paid FROM (
+           SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments, payment_value
+           FROM stg_order_payments) GROUP BY order_id),
+j AS (SELECT coalesce(b.order_id, p.order_id) AS order_id, billed, paid, paid - billed AS difference
+      FROM billed b FULL OUTER JOIN paid p ON b.order_id = p.order_id)
+SELECT order_id, billed, paid, difference,
+  CASE WHEN paid IS NULL THEN 'items_only' WHEN billed IS NULL THEN 'payments_only'
+       WHEN abs(difference) <= 0.01 THEN 'matched' WHEN difference > 0.01 THEN 'overpaid'
+       ELSE 'underpaid' END AS status
+FROM j""",
+
+    "payment_type_mix_by_month": f"""
+WITH {STG_ORDERS}, {STG_PAYMENTS},
+p AS (SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments, payment_value
+      FROM stg_order_payments),
+a AS (SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS purchase_month, p.payment_type,
+        count(*) AS payments, coalesce(sum(payment_value), 0.0) AS total_value
+      FROM p JOIN stg_orders o ON p.order_id = o.order_id GROUP BY 1, 2)
+SELECT purchase_month, payment_type, payments, total_value,
+  CASE WHEN sum(total_value) OVER (PARTITION BY purchase_month) <> 0
+       THEN total_value / sum(total_value) OVER (PARTITION BY purchase_month) END AS value_share
+FROM a""",
+
+    "delivery_performance_by_state": f"""
+WITH {STG_ORDERS}, {INT_ORDERS}, {STG_CUSTOMER_STATES},
+a AS (SELECT c.customer_state, count(*) AS orders,
+        count(*) FILTER (WHERE delivery_performance = 'On Time') AS on_time,
+        count(*) FILTER (WHERE delivery_performance = 'Late') AS late,
+        avg(total_delivery_days) AS avg_total_delivery_days
+      FROM int_orders_enriched o LEFT JOIN stg_customer_states c ON o.customer_id = c.customer_id
+      GROUP BY c.customer_state)
+SELECT customer_state, orders, on_time, late,
+  CASE WHEN on_time + late > 0 THEN on_time / (on_time + late) END AS on_time_rate, avg_total_delivery_days
+FROM a""",
+
+    "business_outliers": f"""
+WITH {STG_ORDERS}, {INT_ORDERS}, {STG_ITEMS}
+SELECT 'freight_over_half_price' AS rule, order_id, order_item_id, freight_value / price AS value
+FROM stg_order_items WHERE price > 0 AND freight_value > 0.5 * price
+UNION ALL
+SELECT 'delivery_over_90_days', order_id, CAST(NULL AS BIGINT), CAST(total_delivery_days AS DOUBLE)
+FROM int_orders_enriched WHERE total_delivery_days > 90""",
+
+    "order_value_outliers_zscore": f"""
+WITH {STG_ITEMS},
+t AS (SELECT order_id, sum(price + freight_value) AS order_total_value FROM stg_order_items
+      WHERE price IS NOT NULL AND freight_value IS NOT NULL GROUP BY order_id),
+s AS (SELECT avg(order_total_value) AS m, stddev_samp(order_total_value) AS sd, count(*) AS n FROM t)
+SELECT order_id, order_total_value, (order_total_value - m) / sd AS z_score
+FROM t, s WHERE n >= 2 AND sd > 0 AND abs((order_total_value - m) / sd) > 3""",
+
+    "sellers_latest_batch": f"WITH {LATEST_SELLER} SELECT * FROM sellers_latest_batch",
+
+    "translate_categories": f"WITH {TRANSLATED} SELECT * FROM translate_categories",
+
+    "fact_order_items_conformed": f"WITH {CONFORMED} SELECT * FROM conformed",
+
+    "revenue_by_region_month": f"""
+WITH {CONFORMED}
+SELECT {REGION.format(s='c.customer_state')} AS customer_region,
+  CAST(date_trunc('month', f.purchase_date) AS DATE) AS purchase_month,
+  count(DISTINCT f.order_id) AS orders, count(*) AS items,
+  coalesce(sum(f.price), 0.0) AS revenue, coalesce(sum(f.freight_value), 0.0) AS freight
+FROM conformed f LEFT JOIN stg_customer_states c ON f.customer_id = c.customer_id
+GROUP BY 1, 2""",
+
+    "sales_by_category": f"""
+WITH {CONFORMED}, {TRANSLATED}
+SELECT coalesce(t.product_category_name_english, t.product_category_name, 'uncategorized') AS category,
+  count(DISTINCT f.order_id) AS orders, count(*) AS items, coalesce(sum(f.price), 0.0) AS revenue,
+  coalesce(sum(f.freight_value), 0.0) AS freight, avg(f.price) AS avg_price
+FROM conformed f LEFT JOIN translate_categories t ON f.product_id = t.product_id
+GROUP BY 1""",
+
+    "seller_performance": f"""
+WITH {CONFORMED}, {INT_ORDERS},
+lines AS (SELECT seller_id, count(*) AS items, coalesce(sum(price), 0.0) AS revenue FROM conformed
+          GROUP BY seller_id),
+pairs AS (SELECT DISTINCT seller_id, order_id FROM conformed),
+rv AS (SELECT order_id, review_id, max(review_score) AS score FROM stg_order_reviews
+       WHERE review_score BETWEEN 1 AND 5 GROUP BY order_id, review_id),
+o AS (SELECT p.seller_id, count(*) AS orders,
+        count(*) FILTER (WHERE e.delivery_performance = 'On Time') AS on_time,
+        count(*) FILTER (WHERE e.delivery_performance IN ('On Time', 'Late')) AS judged
+      FROM pairs p LEFT JOIN int_orders_enriched e ON p.order_id = e.order_id GROUP BY p.seller_id),
+r AS (SELECT p.seller_id, avg(rv.score) AS avg_review_score
+      FROM pairs p JOIN rv ON p.order_id = rv.order_id GROUP BY p.seller_id)
+SELECT o.seller_id, o.orders, l.items, l.revenue,
+  CASE WHEN judged > 0 THEN on_time / judged END AS on_time_rate, r.avg_review_score
+FROM o JOIN lines l ON o.seller_id = l.seller_id LEFT JOIN r ON o.seller_id = r.seller_id""",
+
+    "stream_monthly_revenue": f"""
+WITH {CONFORMED}
+SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS purchase_month, count(DISTINCT order_id) AS orders,
+  count(*) AS items, coalesce(sum(price), 0.0) AS revenue
+FROM conformed WHERE purchase_date IS NOT NULL GROUP BY 1""",
+
+    "payment_cleaning_impact": f"""
+WITH {STG_ITEMS}, {STG_PAYMENTS},
+totals AS (SELECT order_id, sum(CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL
+                                     THEN price + freight_value END) AS order_total_value
+           FROM stg_order_items GROUP BY order_id),
+c AS (
+  SELECT p.payment_value AS vo, p.payment_installments AS io,
+    CASE WHEN coalesce(p.payment_value <= 0, false) AND t.order_total_value > 0 AND p.payment_installments >= 1
+           THEN t.order_total_value / p.payment_installments
+         WHEN NOT coalesce(p.payment_value <= 0, false) THEN p.payment_value END AS vc,
+    CASE WHEN coalesce(p.payment_installments < 1, true) THEN 1 ELSE p.payment_installments END AS ic
+  FROM stg_order_payments p LEFT JOIN totals t ON p.order_id = t.order_id)
+SELECT 'payment_value' AS column_name, count(*) AS rows, count(*) FILTER (WHERE vo IS DISTINCT FROM vc) AS changed,
+  count(*) FILTER (WHERE vo IS NOT NULL AND vc IS NULL) AS set_to_null,
+  count(*) FILTER (WHERE vo IS NULL AND vc IS NOT NULL) AS filled FROM c
+UNION ALL
+SELECT 'payment_installments', count(*), count(*) FILTER (WHERE io IS DISTINCT FROM ic),
+  count(*) FILTER (WHERE io IS NOT NULL AND ic IS NULL), count(*) FILTER (WHERE io IS NULL AND ic IS NOT NULL)
+FROM c""",
+
+    "price_outliers_iqr": f"""
+WITH {STG_ITEMS}, {STG_PRODUCTS},
+l AS (SELECT i.order_id, i.order_item_id, lower(p.product_category_name) AS category, i.price
+      FROM stg_order_items i LEFT JOIN stg_products p ON i.product_id = p.product_id),
+q AS (SELECT category, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.75) AS q3
+      FROM l WHERE price IS NOT NULL GROUP BY category),
+f AS (SELECT category, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+SELECT l.order_id, l.order_item_id, l.category, l.price, f.lower_fence, f.upper_fence
+FROM l JOIN f ON l.category IS NOT DISTINCT FROM f.category
+WHERE l.price < f.lower_fence OR l.price > f.upper_fence""",
+
+    "repair_coordinates": """
+WITH g AS (
+  SELECT substr(lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0'), 1, 5) AS z,
+    geolocation_lat AS la, geolocation_lng AS ln
+  FROM raw_geolocation
+  WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL),
+c AS (
+  SELECT z, la, ln, CASE
+    WHEN la BETWEEN -35 AND 5 AND ln BETWEEN -75 AND -30 THEN [la, ln, 0]
+    WHEN -la BETWEEN -35 AND 5 AND ln BETWEEN -75 AND -30 THEN [-la, ln, 1]
+    WHEN la BETWEEN -35 AND 5 AND -ln BETWEEN -75 AND -30 THEN [la, -ln, 1]
+    WHEN -la BETWEEN -35 AND 5 AND -ln BETWEEN -75 AND -30 THEN [-la, -ln, 1]
+    WHEN la / 10 BETWEEN -35 AND 5 AND ln / 10 BETWEEN -75 AND -30 THEN [la / 10, ln / 10, 2]
+    WHEN la / 100 BETWEEN -35 AND 5 AND ln / 100 BETWEEN -75 AND -30 THEN [la / 100, ln / 100, 2]
+    WHEN la / 1000 BETWEEN -35 AND 5 AND ln / 1000 BETWEEN -75 AND -30 THEN [la / 1000, ln / 1000, 2]
+    ELSE [la, ln, 3] END AS r
+  FROM g)
+SELECT z AS geolocation_zip_code_prefix, la AS lat_original, ln AS lng_original, r[1] AS lat_repaired,
+  r[2] AS lng_repaired,
+  ['valid', 'sign_fixed', 'decimal_fixed', 'unrepairable'][CAST(r[3] AS INTEGER) + 1] AS repair_status
+FROM c""",
+
+    "quality_scorecard": f"""
+WITH t AS (
+  SELECT 'raw_customers' AS table_name, count(*) AS records,
+    count(*) FILTER (WHERE customer_zip_code_prefix IS NULL OR customer_city IS NULL
+      OR upper(trim(customer_state)) IS NULL OR upper(trim(customer_state)) NOT IN
+      ('AC','AL','AM','AP','BA','CE','DF','ES','GO','MA','MG','MS','MT','PA','PB','PE','PI','PR','RJ','RN','RO',
+       'RR','RS','SC','SE','SP','TO')) AS issues FROM raw_customers
+  UNION ALL
+  SELECT 'raw_geolocation', count(*), count(*) FILTER (WHERE NOT coalesce(geolocation_lat BETWEEN -35 AND 5
+      AND geolocation_lng BETWEEN -75 AND -30, false)) FROM raw_geolocation
+  UNION ALL
+  SELECT 'raw_orders', count(*), count(*) FILTER (WHERE order_id IS NULL OR customer_id IS NULL
+      OR {_ts('order_purchase_timestamp')} IS NULL
+      OR NOT ({_ts('order_approved_at')} IS NULL OR ({_ts('order_purchase_timestamp')} IS NOT NULL
+              AND {_ts('order_approved_at')} >= {_ts('order_purchase_timestamp')}))) FROM raw_orders
+  UNION ALL
+  SELECT 'raw_order_items', count(*), count(*) FILTER (WHERE order_id IS NULL OR order_item_id IS NULL
+      OR product_id IS NULL OR seller_id IS NULL OR NOT coalesce(price > 0, false)
+      OR NOT coalesce(freight_value >= 0, false)) FROM raw_order_items
+  UNION ALL
+  SELECT 'raw_order_payments', count(*), count(*) FILTER (WHERE NOT coalesce(payment_value > 0, false)
+      OR NOT coalesce(payment_installments >= 1, false)) FROM raw_order_payments
+  UNION ALL
+  SELECT 'raw_order_reviews', count(*), count(*) FILTER (WHERE NOT coalesce(review_score BETWEEN 1 AND 5, false)
+      OR NOT (review_answer_timestamp IS NULL OR coalesce(review_answer_timestamp >= review_creation_date, false)))
+    FROM raw_order_reviews
+  UNION ALL
+  SELECT 'raw_products', count(*), count(*) FILTER (WHERE trim(product_category_name) IS NULL
+      OR coalesce(product_weight_g < 0, false) OR coalesce(product_length_cm < 0, false)
+      OR coalesce(product_height_cm < 0, false) OR coalesce(product_width_cm < 0, false)
+      OR coalesce(product_photos_qty < 0, false)) FROM raw_products
+  UNION ALL
+  SELECT 'raw_sellers', count(*), count(*) FILTER (WHERE seller_id IS NULL OR seller_zip_code_prefix IS NULL
+      OR seller_city IS NULL OR trim(seller_city) = '' OR seller_state IS NULL OR trim(seller_state) = '')
+    FROM raw_sellers
+  UNION ALL
+  SELECT 'raw_category_translation', count(*), count(*) FILTER (WHERE product_category_name IS NULL
+      OR product_category_name_english IS NULL) FROM raw_category_translation),
+a AS (SELECT * FROM t UNION ALL SELECT 'overall', sum(records), sum(issues) FROM t)
+SELECT table_name, CAST(records AS BIGINT) AS records, CAST(issues AS BIGINT) AS issues,
+  CASE WHEN records > 0 THEN 1 - issues / records END AS score
+FROM a""",
+}
+
+# Queries whose result equals another query's reference statement.
+ORACLE_SQL["incremental_fact_merge"] = ORACLE_SQL["fact_order_items_conformed"]
+ORACLE_SQL["stream_stage_orders"] = ORACLE_SQL["stg_orders"]
