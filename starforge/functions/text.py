@@ -64,20 +64,21 @@ def pad_code(c, width: int = 5) -> Column:
     return F.lpad(_col(c).cast("string"), width, "0")
 
 
+_WORD_MARK = "\ue000 "  # a private-use character and a space, never found in the data
+
+
 def title_case(c, delimiters: str = TITLE_CASE_DELIMITERS) -> Column:
     """Upper-case the first letter of every word and lower-case the rest.
 
     A word starts at the beginning of the text or right after whitespace or one
-    of ``delimiters``; an apostrophe or a combining mark starts nothing.  The
-    text is split after each delimiter (zero-width look-behind), each piece gets
-    its first character upper-cased, and the pieces are joined again.
+    of ``delimiters``; an apostrophe or a combining mark starts nothing.
+    Spark's ``initcap`` starts words only after a space, so a private-use
+    marker and a space are put after every other delimiter, ``initcap`` runs,
+    and the markers are taken out again.
     """
     cls = "".join("\\" + ch if ch in "[]\\^-" else ch for ch in delimiters)
-    splitter = f"(?<=[\\s{cls}])"
-    pieces = F.split(F.lower(_col(c)), splitter, -1)
-    return F.array_join(
-        F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30))),
-        "")
+    marked = F.regexp_replace(F.lower(_col(c)), f"([\\s{cls}])", "$1" + _WORD_MARK.replace("\\", "\\\\"))
+    return F.replace(F.initcap(marked), F.lit(_WORD_MARK), F.lit(""))
 
 
 def city_key(c) -> Column:

@@ -1,8 +1,12 @@
 """Exact and approximate order statistics per group.
 
-Exact quantiles never gather a group in one task: rows are numbered inside
-their group with a range-partitioned sort (see ``keys``), and only the rows at
-the ranks a quantile needs (at most two per quantile and group) are kept.
+Exact quantiles run on Spark's ``percentile`` aggregate, which keeps a group's
+distinct values in one hash map.  That is right for ordinary groups but not
+for a hot one (a key holding a large share of all rows), so groups are first
+checked against a size limit on a cheap guard key; rows of oversized guard
+keys take a sort-based path instead, where rows are numbered inside their
+group by a range-partitioned sort (see ``keys``) that spreads one group over
+many tasks, and only the rows at the ranks a quantile needs are kept.
 """
 
 from __future__ import annotations
@@ -10,57 +14,98 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .keys import positions_within_groups
 
+# Largest number of rows a guard key may hold before its groups leave the
+# hash-map aggregate for the sort-based path.
+EXACT_GROUP_LIMIT = 2_000_000
 
-def group_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float],
-                    count_name: str | None = None) -> DataFrame:
-    """Exact quantiles of ``value`` per group, interpolated linearly between ranks.
 
-    For fraction p over n sorted non-NULL values the result is
-    x[lo] + (h - lo) * (x[hi] - x[lo]) with h = (n - 1) p (0-based ranks); the
-    median of an even count is the mean of the two middle values.
-    Returns one row per group with a non-NULL value: groups, one column per
-    entry of ``probs`` and, optionally, the group's count of values.
+def hot_guard_keys(df: DataFrame, guard: Sequence[str], limit: int = EXACT_GROUP_LIMIT) -> list[tuple]:
+    """Guard-key values holding more than ``limit`` rows.
+
+    At most (rows / limit) values can qualify, so the list is bounded.
     """
+    sizes = df.groupBy(*guard).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
+    return [tuple(r[g] for g in guard) for r in sizes.collect()]
+
+
+def _guard_condition(guard: Sequence[str], keys: list[tuple]) -> Column:
+    cond = F.lit(False)
+    for key in keys:
+        match = F.lit(True)
+        for g, v in zip(guard, key):
+            match = match & (F.col(g).isNull() if v is None else (F.col(g) == F.lit(v)))
+        cond = cond | match
+    return cond
+
+
+def _interpolate(lo_v: Column, hi_v: Column, n: Column, p: float) -> Column:
+    if math.isclose(p, 0.5):
+        return (lo_v + hi_v) / 2
+    h = (n - 1) * F.lit(p)
+    return lo_v + (h - F.floor(h)) * (hi_v - lo_v)
+
+
+def sorted_group_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float],
+                           count_name: str | None = None) -> DataFrame:
+    """Exact quantiles by numbering rows inside groups (hot-group safe)."""
     vals = df.select(*groups, value).where(F.col(value).isNotNull())
     pos = positions_within_groups(vals, groups, [F.col(value).asc()], name="_pos", size_name="_n")
-    h = {k: (F.col("_n") - 1) * F.lit(p) for k, p in probs.items()}
-    needed = None
-    for k in probs:
-        lo = F.floor(h[k]) + 1
-        hi = F.ceil(h[k]) + 1
-        cond = (F.col("_pos") == lo) | (F.col("_pos") == hi)
-        needed = cond if needed is None else needed | cond
-    picked = pos.where(needed)
+    needed = F.lit(False)
+    for p in probs.values():
+        h = (F.col("_n") - 1) * F.lit(p)
+        needed = needed | (F.col("_pos") == F.floor(h) + 1) | (F.col("_pos") == F.ceil(h) + 1)
     aggs = [F.max("_n").alias("_n")]
-    for k in probs:
-        lo = F.floor(h[k]) + 1
-        hi = F.ceil(h[k]) + 1
-        aggs.append(F.max(F.when(F.col("_pos") == lo, F.col(value))).alias(f"_{k}_lo"))
-        aggs.append(F.max(F.when(F.col("_pos") == hi, F.col(value))).alias(f"_{k}_hi"))
-    agg = picked.groupBy(*groups).agg(*aggs)
-    cols = [F.col(g) for g in groups]
     for k, p in probs.items():
-        lo_v, hi_v = F.col(f"_{k}_lo"), F.col(f"_{k}_hi")
-        frac = (F.col("_n") - 1) * F.lit(p) - F.floor((F.col("_n") - 1) * F.lit(p))
-        if math.isclose(p, 0.5):
-            # Mean of the two middle values (equal when the count is odd).
-            cols.append(((lo_v + hi_v) / 2).alias(k))
-        else:
-            cols.append((lo_v + frac * (hi_v - lo_v)).alias(k))
+        h = (F.col("_n") - 1) * F.lit(p)
+        aggs.append(F.max(F.when(F.col("_pos") == F.floor(h) + 1, F.col(value))).alias(f"_{k}_lo"))
+        aggs.append(F.max(F.when(F.col("_pos") == F.ceil(h) + 1, F.col(value))).alias(f"_{k}_hi"))
+    agg = pos.where(needed).groupBy(*groups).agg(*aggs)
+    cols = [F.col(g) for g in groups]
+    cols += [_interpolate(F.col(f"_{k}_lo"), F.col(f"_{k}_hi"), F.col("_n"), p).alias(k) for k, p in probs.items()]
     if count_name:
         cols.append(F.col("_n").cast("long").alias(count_name))
     return agg.select(*cols)
 
 
+def group_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float],
+                    count_name: str | None = None, guard: Sequence[str] | None = None,
+                    limit: int = EXACT_GROUP_LIMIT) -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolated linearly between ranks.
+
+    For fraction p over n sorted non-NULL values the result is
+    x[lo] + (h - lo) (x[hi] - x[lo]) with h = (n - 1) p (0-based ranks); the
+    median of an even count is the mean of the two middle values.  ``guard``
+    names a coarser key (a subset of, or implied by, ``groups``) whose sizes
+    are checked first; it defaults to ``groups``.
+    """
+    guard = list(guard or groups)
+    hot = hot_guard_keys(df, guard, limit) if groups else [()]
+    vals = df.select(*groups, value).where(F.col(value).isNotNull())
+    parts = []
+    if groups:
+        cold = vals.where(~_guard_condition(guard, hot)) if hot else vals
+        agg = [F.percentile(F.col(value), F.lit(p)).alias(k) for k, p in probs.items()]
+        if count_name:
+            agg.append(F.count(F.lit(1)).cast("long").alias(count_name))
+        parts.append(cold.groupBy(*groups).agg(*agg))
+    if hot:
+        hot_rows = vals.where(_guard_condition(guard, hot)) if groups else vals
+        parts.append(sorted_group_quantiles(hot_rows, groups, value, probs, count_name))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def group_median(df: DataFrame, groups: Sequence[str], value: str, name: str | None = None,
-                 count_name: str | None = None) -> DataFrame:
+                 count_name: str | None = None, guard: Sequence[str] | None = None) -> DataFrame:
     """Exact interpolated median of ``value`` per group (repeated values count)."""
-    return group_quantiles(df, groups, value, {name or value: 0.5}, count_name=count_name)
+    return group_quantiles(df, groups, value, {name or value: 0.5}, count_name=count_name, guard=guard)
 
 
 def approx_group_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float],

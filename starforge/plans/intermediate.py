@@ -70,7 +70,7 @@ GEO_GROUP = ["geolocation_zip_code_prefix", "geolocation_city_normalized", "geol
 def zip_consolidated_points(stg_geolocation: DataFrame) -> DataFrame:
     """One exact-median point per (zip, normalised city, state)."""
     pts = consolidate_points(stg_geolocation, GEO_GROUP, "geolocation_lat", "geolocation_lng",
-                             "geolocation_city_original")
+                             "geolocation_city_original", guard=["geolocation_zip_code_prefix"])
     return pts.select(
         *GEO_GROUP, "geolocation_city_original", "consolidated_lat", "consolidated_lng",
         "original_coordinate_count",

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.raw import read_raw
+from ..sources.raw import read_raw, spread_small_splits
 from . import conformed as C
 from . import intermediate as I
 from . import marts as M
@@ -35,11 +35,16 @@ class Models:
         return F.lit(self.run_time).cast("timestamp")
 
     def raw(self, name: str) -> DataFrame:
+        """A raw table with its declared schema, spread over all cores when read as few splits."""
         key = f"raw:{name}"
         if key not in self._cache:
-            self._cache[key] = read_raw(self.spark, self.root, name)
+            self._cache[key] = spread_small_splits(read_raw(self.spark, self.root, name))
         return self._cache[key]
 
+    def raw_in_arrival_order(self, name: str) -> DataFrame:
+        """A raw table exactly as stored, its splits and rows in file (arrival) order."""
+        return read_raw(self.spark, self.root, name)
+
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             builder = getattr(self, f"_build_{name}", None)

@@ -20,11 +20,16 @@ def ensure_layer(spark: SparkSession, layer: str, warehouse: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{warehouse.rstrip('/')}/{layer}'")
 
 
-def cluster_rows(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Co-locate rows by ``cols``: range-partition then sort inside each file."""
+def cluster_rows(df: DataFrame, cols: Sequence[str], by_range: bool = False) -> DataFrame:
+    """Co-locate rows by ``cols`` and sort each file by them.
+
+    Hash partitioning puts equal keys in one file without a sampling pass;
+    ``by_range`` gives each file a contiguous key range instead, which keeps
+    the file count low when the leading column is also a directory partition.
+    """
     exprs = [F.col(c).asc_nulls_first() for c in cols]
-    ranged = df.repartitionByRange(partitions, *exprs) if partitions else df.repartitionByRange(*exprs)
-    return ranged.sortWithinPartitions(*exprs)
+    spread = df.repartitionByRange(*exprs) if by_range else df.repartition(*[F.col(c) for c in cols])
+    return spread.sortWithinPartitions(*exprs)
 
 
 def sink_table(df: DataFrame, layer: str, name: str, warehouse: str,
@@ -40,7 +45,7 @@ def sink_table(df: DataFrame, layer: str, name: str, warehouse: str,
     out = df
     if partition_by:
         keys = [partition_by] + list(cluster_by or [])
-        out = cluster_rows(out, keys)
+        out = cluster_rows(out, keys, by_range=True)
     elif cluster_by:
         out = cluster_rows(out, cluster_by)
     writer = out.write.mode("overwrite").format("parquet")
@@ -59,7 +64,7 @@ def sink_partitioned(df: DataFrame, path: str, date_col: str, grain: str = "mont
     """
     unit = {"month": "month", "year": "year"}[grain]
     keyed = df.withColumn(partition_col, F.trunc(F.col(date_col), unit))
-    ordered = cluster_rows(keyed, [partition_col] + list(cluster_by or []))
+    ordered = cluster_rows(keyed, [partition_col] + list(cluster_by or []), by_range=True)
     ordered.write.mode("overwrite").partitionBy(partition_col).parquet(path)
     return df.sparkSession.read.parquet(path)
 
