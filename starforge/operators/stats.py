@@ -38,7 +38,7 @@ def _guard_condition(guard: Sequence[str], keys: list[tuple]) -> Column:
     for key in keys:
         match = F.lit(True)
         for g, v in zip(guard, key):
-            match = match & (F.col(g).isNull() if v is None else (F.col(g) == F.lit(v)))
+            match = match & F.col(g).eqNullSafe(F.lit(v))
         cond = cond | match
     return cond
 
