@@ -110,3 +110,31 @@ def repair_geolocation(stg_geolocation: DataFrame) -> DataFrame:
                     F.col("geolocation_lat").alias("lat_original"), F.col("geolocation_lng").alias("lng_original"),
                     "lat_repaired", "lng_repaired", "repair_status")
 
+
+
+def geo_outlier_points(consolidated: DataFrame) -> DataFrame:
+    """Consolidated points far from the other points of their state.
+
+    Each point's great-circle distance to its state's exact median point is
+    compared with the state's upper quartile fence of those distances
+    (Q3 + 1.5 IQR); points beyond the fence are returned.
+    """
+    from ..operators.stats import group_quantiles
+    from .prediction import _haversine_km
+    keys = ["geolocation_state"]
+    pts = consolidated.select("geolocation_zip_code_prefix", "geolocation_city_normalized", "geolocation_state",
+                              "consolidated_lat", "consolidated_lng")
+    lat_c = group_quantiles(pts, keys, "consolidated_lat", {"_clat": 0.5})
+    lng_c = group_quantiles(pts, keys, "consolidated_lng", {"_clng": 0.5}).withColumnRenamed(
+        "geolocation_state", "_s2")
+    centre = lat_c.join(lng_c, lat_c["geolocation_state"].eqNullSafe(lng_c["_s2"]), "inner") \
+        .select(F.col("geolocation_state").alias("_s"), "_clat", "_clng")
+    with_d = pts.join(centre, pts["geolocation_state"].eqNullSafe(centre["_s"]), "inner").withColumn(
+        "distance_km", _haversine_km("consolidated_lat", "consolidated_lng", "_clat", "_clng"))
+    fences = group_quantiles(with_d, keys, "distance_km", {"_q1": 0.25, "_q3": 0.75}).select(
+        F.col("geolocation_state").alias("_f"),
+        (F.col("_q3") + 1.5 * (F.col("_q3") - F.col("_q1"))).alias("upper_fence_km"))
+    j = with_d.join(fences, with_d["geolocation_state"].eqNullSafe(fences["_f"]), "inner")
+    return j.where(F.col("distance_km") > F.col("upper_fence_km")).select(
+        "geolocation_zip_code_prefix", "geolocation_city_normalized", "geolocation_state", "consolidated_lat",
+        "consolidated_lng", "distance_km", "upper_fence_km")

@@ -490,3 +490,14 @@ def payment_fraud_scoring(spark, root):
     """Weighted red-flag risk score per payment."""
     from .prediction import payment_fraud_scoring as score
     return score(_models(spark, root))
+
+
+def geo_outlier_points(spark, root):
+    """Consolidated points beyond their state's distance fence."""
+    return G.geo_outlier_points(_models(spark, root).get("zip_consolidated_points"))
+
+
+def sales_by_seller_state_month(spark, root):
+    """Orders, lines, revenue and freight by seller state and purchase month."""
+    m = _models(spark, root)
+    return R.sales_by_seller_state_month(m.get("fact_order_items_conformed"), m.get("sellers_latest_batch"))

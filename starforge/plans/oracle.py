@@ -409,6 +409,15 @@ SELECT table_name, CAST(records AS BIGINT) AS records, CAST(issues AS BIGINT) AS
 FROM a""",
 }
 
+ORACLE_SQL["sales_by_seller_state_month"] = f"""
+WITH {CONFORMED}
+SELECT upper(trim(s.seller_state)) AS seller_state,
+  CAST(date_trunc('month', f.purchase_date) AS DATE) AS purchase_month,
+  count(DISTINCT f.order_id) AS orders, count(*) AS items,
+  coalesce(sum(f.price), 0.0) AS revenue, coalesce(sum(f.freight_value), 0.0) AS freight
+FROM conformed f LEFT JOIN sellers_latest_batch s ON f.seller_id = s.seller_id
+GROUP BY 1, 2"""
+
 # Queries whose result equals another query's reference statement.
 ORACLE_SQL["incremental_fact_merge"] = ORACLE_SQL["fact_order_items_conformed"]
 ORACLE_SQL["stream_stage_orders"] = ORACLE_SQL["stg_orders"]

@@ -163,3 +163,16 @@ def business_outliers(stg_items: DataFrame, int_orders: DataFrame, freight_ratio
         F.lit("delivery_over_90_days").alias("rule"), "order_id", F.lit(None).cast("long").alias("order_item_id"),
         F.col("total_delivery_days").cast("double").alias("value"))
     return freight.unionByName(slow)
+
+
+def sales_by_seller_state_month(conformed: DataFrame, seller_register: DataFrame) -> DataFrame:
+    """Orders, lines, revenue and freight by the current seller state and purchase month."""
+    from ..functions.text import standardize_code
+    states = seller_register.select("seller_id", standardize_code("seller_state").alias("seller_state"))
+    f = conformed.select("order_id", "seller_id", "purchase_date", "price", "freight_value") \
+        .join(states, "seller_id", "left")
+    return f.groupBy("seller_state", month_start("purchase_date").alias("purchase_month")).agg(
+        F.count_distinct("order_id").cast("long").alias("orders"),
+        F.count(F.lit(1)).cast("long").alias("items"),
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight"))
