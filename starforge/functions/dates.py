@@ -49,3 +49,18 @@ def date_spine(spark, start: str, end: str, name: str = "full_date"):
     """One row per calendar day from ``start`` to ``end`` inclusive."""
     return spark.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)))).alias(name))
+
+
+def date_parts(c) -> dict[str, Column]:
+    """Year, quarter, month, day, weekday (Sunday 1), day of year and Sunday-based week."""
+    d = _col(c)
+    return {"year": F.year(d).cast("long"), "quarter": F.quarter(d).cast("long"), "month": F.month(d).cast("long"),
+            "day": F.dayofmonth(d).cast("long"), "day_of_week": F.dayofweek(d).cast("long"),
+            "day_of_year": F.dayofyear(d).cast("long"), "week_of_year": week_of_year_sunday(d)}
+
+
+def date_names(c) -> dict[str, Column]:
+    """Long and short English month and day names."""
+    d = _col(c)
+    return {"month_name": F.date_format(d, "MMMM"), "month_name_short": F.date_format(d, "MMM"),
+            "day_name": F.date_format(d, "EEEE"), "day_name_short": F.date_format(d, "EEE")}

@@ -275,3 +275,11 @@ def brazilian_holiday(month, day) -> Column:
 
 def shopping_season(month) -> Column:
     return map_values(month, SHOPPING_SEASONS, "Regular Season")
+
+
+def product_quality_level(product_id, category, flags) -> Column:
+    """'High' with id and category and every measurement flag 1 (NULL as 1), 'Medium' with id and
+    category, else 'Low'."""
+    present = _col(product_id).isNotNull() & _col(category).isNotNull()
+    ok = sum((F.coalesce(_col(f), F.lit(1)) for f in flags), F.lit(0)) == len(flags)
+    return first_match([(present & ok, "High"), (present, "Medium")], "Low")

@@ -100,3 +100,18 @@ def repair_coordinates(points: DataFrame, lat: str, lng: str,
 def valid_box_flag(lat, lng) -> "F.Column":
     """1 inside the country box, else 0."""
     return flag(in_box(lat, lng, BRAZIL_LAT, BRAZIL_LNG))
+
+
+def city_centroids(points: DataFrame, city: str, state: str, lat: str, lng: str, min_support: int = 3,
+                   count_name: str = "zip_codes_in_city") -> DataFrame:
+    """Unweighted mean point per (city, state) having at least ``min_support`` rows."""
+    return (points.groupBy(city, state)
+            .agg(F.avg(lat).alias(lat), F.avg(lng).alias(lng), F.count(F.lit(1)).alias(count_name))
+            .where(F.col(count_name) >= min_support))
+
+
+def state_centroids(points: DataFrame, state: str, city: str, lat: str, lng: str,
+                    count_name: str = "cities_in_state") -> DataFrame:
+    """Unweighted mean point per state and the number of its distinct (non-NULL) cities."""
+    return points.groupBy(state).agg(F.avg(lat).alias(lat), F.avg(lng).alias(lng),
+                                     F.count_distinct(city).alias(count_name))

@@ -11,7 +11,8 @@ from ..functions.dates import elapsed
 from ..functions.flags import clamp, non_null_count
 from ..functions.text import collapse_ws, title_case
 from ..operators.entities import select_master
-from ..operators.geo import consolidate_points, valid_box_flag
+from ..operators.geo import city_centroids, consolidate_points, state_centroids, valid_box_flag
+from ..operators.relational import collect_sources, missing_keys
 
 
 def _audit(run_ts: Column, version: str) -> list[Column]:
@@ -82,7 +83,7 @@ def missing_zip_locations(known: DataFrame, stg_customers: DataFrame, stg_seller
 
     A NULL zip is missing.  found_in_sources lists the sides it came from.
     """
-    known_zips = known.select(F.col("geolocation_zip_code_prefix").alias("_zip")).distinct()
+    known_zips = known.select(F.col("geolocation_zip_code_prefix").alias("_zip"))
     sides = []
     for df, prefix, source in ((stg_customers, "customer", "customer"), (stg_sellers, "seller", "seller")):
         sides.append(df.select(
@@ -92,25 +93,22 @@ def missing_zip_locations(known: DataFrame, stg_customers: DataFrame, stg_seller
             F.col(f"{prefix}_state").alias("geolocation_state"),
             F.lit(source).alias("_source")))
     both = sides[0].unionByName(sides[1])
-    missing = both.join(known_zips, both["geolocation_zip_code_prefix"] == known_zips["_zip"], "left_anti")
+    missing = missing_keys(both, known_zips, "geolocation_zip_code_prefix", "_zip")
     keys = ["geolocation_zip_code_prefix", "geolocation_city_normalized", "geolocation_city_original",
             "geolocation_state"]
-    return missing.groupBy(*keys).agg(
-        F.array_join(F.sort_array(F.collect_set("_source")), ",").alias("found_in_sources"))
+    return collect_sources(missing, keys, "_source", "found_in_sources")
 
 
 def impute_missing_zips(known: DataFrame, missing: DataFrame, min_city_support: int = 3) -> DataFrame:
     """Coordinates for missing locations: city mean (>= ``min_city_support`` known
-    rows), else state mean; rows with neither are left out."""
-    city = (known.groupBy("geolocation_city_normalized", "geolocation_state")
-            .agg(F.avg("consolidated_lat").alias("_city_lat"), F.avg("consolidated_lng").alias("_city_lng"),
-                 F.count(F.lit(1)).alias("zip_codes_in_city"))
-            .where(F.col("zip_codes_in_city") >= min_city_support)
-            .withColumnsRenamed({"geolocation_city_normalized": "_c_city", "geolocation_state": "_c_state"}))
-    state = (known.groupBy("geolocation_state")
-             .agg(F.avg("consolidated_lat").alias("_state_lat"), F.avg("consolidated_lng").alias("_state_lng"),
-                  F.count_distinct("geolocation_city_normalized").alias("cities_in_state"))
-             .withColumnRenamed("geolocation_state", "_s_state"))
+    rows), else state mean; rows with neither are left out.  NULL never matches."""
+    city_cols = {"geolocation_city_normalized": "_c_city", "geolocation_state": "_c_state",
+                 "consolidated_lat": "_city_lat", "consolidated_lng": "_city_lng"}
+    city = city_centroids(known, "geolocation_city_normalized", "geolocation_state", "consolidated_lat",
+                          "consolidated_lng", min_city_support).withColumnsRenamed(city_cols)
+    state = state_centroids(known, "geolocation_state", "geolocation_city_normalized", "consolidated_lat",
+                            "consolidated_lng").withColumnsRenamed(
+        {"geolocation_state": "_s_state", "consolidated_lat": "_state_lat", "consolidated_lng": "_state_lng"})
     joined = (missing
               .join(city, (missing["geolocation_city_normalized"] == city["_c_city"])
                     & (missing["geolocation_state"] == city["_c_state"]), "left")
@@ -249,14 +247,13 @@ def int_products_enriched(stg_products: DataFrame) -> DataFrame:
         photos.alias("product_photos_qty_clean"),
     )
     volume = F.col("product_length_cm_clean") * F.col("product_height_cm_clean") * F.col("product_width_cm_clean")
-    flags_ok = (F.col("valid_weight") + F.col("valid_length") + F.col("valid_height") + F.col("valid_width")) == 4
-    has_cat = F.col("product_id").isNotNull() & F.col("product_category_name_clean").isNotNull()
     return base.withColumn("product_volume_cubic_cm", volume).withColumns({
         "weight_category": L.weight_band("product_weight_g_clean"),
         "size_category": L.volume_band("product_volume_cubic_cm"),
         "photo_richness": L.photo_richness("product_photos_qty_clean"),
-        "data_quality_level": F.when(has_cat & flags_ok, F.lit("High")).when(has_cat, F.lit("Medium"))
-        .otherwise(F.lit("Low")),
+        "data_quality_level": L.product_quality_level(
+            "product_id", "product_category_name_clean",
+            ["valid_weight", "valid_length", "valid_height", "valid_width"]),
     })
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import labels as L
-from ..functions.dates import date_key, date_spine, week_of_year_sunday
+from ..functions.dates import date_key, date_names, date_parts, date_spine
 from ..functions.flags import flag, safe_percentage
 from ..operators.keys import surrogate_key
 
@@ -35,17 +35,8 @@ def dim_date(spark: SparkSession, run_ts: Column, start: str = "2016-01-01", end
         date_key(d).alias("date_sk"),
         date_key(d).alias("date_key"),
         d,
-        F.year(d).cast("long").alias("year"),
-        F.quarter(d).cast("long").alias("quarter"),
-        F.month(d).cast("long").alias("month"),
-        F.dayofmonth(d).cast("long").alias("day"),
-        F.dayofweek(d).cast("long").alias("day_of_week"),
-        F.dayofyear(d).cast("long").alias("day_of_year"),
-        week_of_year_sunday(d).alias("week_of_year"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.date_format(d, "MMM").alias("month_name_short"),
-        F.date_format(d, "EEEE").alias("day_name"),
-        F.date_format(d, "EEE").alias("day_name_short"),
+        *[c.alias(n) for n, c in date_parts(d).items()],
+        *[c.alias(n) for n, c in date_names(d).items()],
         L.quarter_name(F.month(d)).alias("quarter_name"),
         F.date_format(d, "EEEE").alias("weekday_name"),
         L.weekday_indicator(F.dayofweek(d)).alias("weekday_indicator"),
