@@ -421,3 +421,139 @@ GROUP BY 1, 2"""
 # Queries whose result equals another query's reference statement.
 ORACLE_SQL["incremental_fact_merge"] = ORACLE_SQL["fact_order_items_conformed"]
 ORACLE_SQL["stream_stage_orders"] = ORACLE_SQL["stg_orders"]
+
+
+# Reference SQL for jobs whose text rules need Unicode decomposition, which DuckDB
+# lacks.  These statements call three scalar functions the caller registers:
+# nfd(text) (canonical decomposition), title_case(text) (a letter after the
+# start, whitespace or punctuation other than the apostrophe is upper-cased,
+# every other letter lower-cased) and city_key(text) (decompose, drop combining
+# marks, lower-case, turn runs of non-alphanumerics into one space, trim).
+# Audit columns holding the run time are left out of both sides.
+STG_GEO = """
+stg_geolocation AS (
+  SELECT lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0')[1:5] AS geolocation_zip_code_prefix,
+    geolocation_lat, geolocation_lng, trim(upper(nfd(geolocation_city))) AS geolocation_city_normalized,
+    geolocation_city AS geolocation_city_original, upper(trim(geolocation_state)) AS geolocation_state
+  FROM raw_geolocation
+  WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL)"""
+
+STG_CUST = """
+stg_customers AS (
+  SELECT customer_id, customer_unique_id,
+    lpad(CAST(customer_zip_code_prefix AS VARCHAR), 5, '0')[1:5] AS customer_zip_code_prefix,
+    trim(upper(nfd(customer_city))) AS customer_city_normalized, customer_city AS customer_city_original,
+    upper(trim(customer_state)) AS customer_state
+  FROM raw_customers)"""
+
+STG_SELL = """
+stg_sellers AS (
+  SELECT seller_id, lpad(CAST(seller_zip_code_prefix AS VARCHAR), 5, '0')[1:5] AS seller_zip_code_prefix,
+    trim(upper(nfd(seller_city))) AS seller_city_normalized, seller_city AS seller_city_original,
+    upper(trim(seller_state)) AS seller_state, _sdc_batched_at
+  FROM raw_sellers)"""
+
+ZIP_POINTS = f"""
+{STG_GEO},
+zip_points AS (
+  SELECT geolocation_zip_code_prefix, geolocation_city_normalized, geolocation_state,
+    arg_min(geolocation_city_original, (geolocation_lat, geolocation_lng, geolocation_city_original))
+      AS geolocation_city_original,
+    quantile_cont(geolocation_lat, 0.5) AS consolidated_lat, quantile_cont(geolocation_lng, 0.5) AS consolidated_lng,
+    count(*) AS original_coordinate_count
+  FROM stg_geolocation GROUP BY 1, 2, 3)"""
+
+MISSING = f"""
+{ZIP_POINTS}, {STG_CUST}, {STG_SELL},
+both_sides AS (
+  SELECT customer_zip_code_prefix AS z, customer_city_normalized AS cn, customer_city_original AS co,
+    customer_state AS st, 'customer' AS src FROM stg_customers
+  UNION ALL
+  SELECT seller_zip_code_prefix, seller_city_normalized, seller_city_original, seller_state, 'seller'
+  FROM stg_sellers),
+missing AS (
+  SELECT z, cn, co, st, string_agg(DISTINCT src, ',' ORDER BY src) AS found_in_sources
+  FROM both_sides b WHERE NOT EXISTS (SELECT 1 FROM zip_points p WHERE p.geolocation_zip_code_prefix = b.z)
+  GROUP BY z, cn, co, st),
+city AS (
+  SELECT geolocation_city_normalized AS cn, geolocation_state AS st, avg(consolidated_lat) AS la,
+    avg(consolidated_lng) AS ln, count(*) AS zip_codes_in_city
+  FROM zip_points GROUP BY 1, 2 HAVING count(*) >= 3),
+state AS (
+  SELECT geolocation_state AS st, avg(consolidated_lat) AS la, avg(consolidated_lng) AS ln,
+    count(DISTINCT geolocation_city_normalized) AS cities_in_state
+  FROM zip_points GROUP BY 1),
+imputed AS (
+  SELECT m.z AS geolocation_zip_code_prefix, m.cn AS geolocation_city_normalized,
+    m.co AS geolocation_city_original, m.st AS geolocation_state,
+    coalesce(c.la, s.la) AS consolidated_lat, coalesce(c.ln, s.ln) AS consolidated_lng,
+    CASE WHEN c.la IS NOT NULL THEN 'estimated_from_city_average'
+         WHEN s.la IS NOT NULL THEN 'estimated_from_state_average' END AS coordinate_source,
+    m.found_in_sources, c.zip_codes_in_city, s.cities_in_state
+  FROM missing m LEFT JOIN city c ON m.cn = c.cn AND m.st = c.st LEFT JOIN state s ON m.st = s.st)"""
+
+PRIMARY = f"""
+{STG_GEO},
+keyed AS (
+  SELECT geolocation_zip_code_prefix AS zip, city_key(geolocation_city_original) AS city_key,
+    geolocation_state AS state, count(*) AS points
+  FROM stg_geolocation WHERE geolocation_city_original IS NOT NULL AND geolocation_state IS NOT NULL
+  GROUP BY 1, 2, 3),
+zip_primary AS (
+  SELECT zip, arg_min(city_key, (-points, city_key, state)) AS city_key,
+    arg_min(state, (-points, city_key, state)) AS state, max(points) AS points, sum(points) AS zip_points,
+    count(*) AS pairs
+  FROM keyed GROUP BY zip)"""
+
+TEXT_REFERENCE_SQL: dict[str, str] = {
+    "stg_customers": f"WITH {STG_CUST} SELECT * FROM stg_customers",
+    "stg_geolocation": f"""WITH {STG_GEO}
+SELECT *, geolocation_zip_code_prefix || '_' || CAST(geolocation_lat AS VARCHAR) || '_'
+  || CAST(geolocation_lng AS VARCHAR) AS composite_geo_key FROM stg_geolocation""",
+    "stg_category_translations": """
+SELECT trim(product_category_name) AS product_category_name,
+  trim(upper(nfd(product_category_name))) AS product_category_name_normalized,
+  trim(product_category_name_english) AS product_category_name_english,
+  CAST(length(trim(product_category_name)) AS BIGINT) AS portuguese_name_length,
+  CAST(length(trim(product_category_name_english)) AS BIGINT) AS english_name_length
+FROM raw_category_translation
+WHERE product_category_name IS NOT NULL AND product_category_name_english IS NOT NULL""",
+    "zip_consolidated_points": f"""WITH {ZIP_POINTS}
+SELECT geolocation_zip_code_prefix, geolocation_city_normalized, geolocation_state, geolocation_city_original,
+  consolidated_lat, consolidated_lng, original_coordinate_count,
+  CAST(CASE WHEN consolidated_lat BETWEEN -35 AND 5 AND consolidated_lng BETWEEN -75 AND -30 THEN 1 ELSE 0 END
+       AS BIGINT) AS valid_brazil_coordinates
+FROM zip_points""",
+    "missing_zip_imputation": f"""WITH {MISSING}
+SELECT * FROM imputed WHERE consolidated_lat IS NOT NULL AND consolidated_lng IS NOT NULL""",
+    "canonical_city_names": """
+SELECT city_raw, city_key(city_raw) AS city_key FROM (
+  SELECT customer_city AS city_raw FROM raw_customers UNION SELECT seller_city FROM raw_sellers
+  UNION SELECT geolocation_city FROM raw_geolocation) WHERE city_raw IS NOT NULL""",
+    "zip_primary_location": f"WITH {PRIMARY} SELECT * FROM zip_primary",
+    "geo_consistency": f"""WITH {PRIMARY}, {STG_CUST},
+c AS (
+  SELECT c.customer_id, c.customer_zip_code_prefix AS zip, city_key(c.customer_city_original) AS customer_city_key,
+    c.customer_state, p.city_key AS primary_city_key, p.state AS primary_state
+  FROM stg_customers c JOIN zip_primary p ON c.customer_zip_code_prefix = p.zip)
+SELECT *, coalesce(customer_city_key <> primary_city_key, false) AS city_mismatch,
+  coalesce(customer_state <> primary_state, false) AS state_mismatch
+FROM c WHERE coalesce(customer_city_key <> primary_city_key, false) OR coalesce(customer_state <> primary_state, false)""",
+    "zip_dependency_conflicts": f"""WITH {STG_GEO}
+SELECT * FROM (
+  SELECT 'zip_city' AS kind, geolocation_zip_code_prefix AS key_value,
+    count(DISTINCT city_key(geolocation_city_original)) AS distinct_values
+  FROM stg_geolocation WHERE geolocation_city_original IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'zip_state', geolocation_zip_code_prefix, count(DISTINCT geolocation_state)
+  FROM stg_geolocation WHERE geolocation_state IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'category_english', trim(product_category_name), count(DISTINCT trim(product_category_name_english))
+  FROM raw_category_translation GROUP BY 2) WHERE distinct_values >= 2""",
+    "int_sellers_cleaned": f"""WITH {STG_SELL}
+SELECT seller_id, seller_zip_code_prefix, seller_city_original, seller_state AS seller_state_original,
+  trim(regexp_replace(title_case(coalesce(seller_city_normalized, '')), '\\s+', ' ', 'g')) AS seller_city_normalized,
+  seller_state AS seller_state_normalized, {REGION.format(s='seller_state')} AS seller_region,
+  'section_6_text_normalization_v1' AS cleaning_version
+FROM stg_sellers""",
+}
