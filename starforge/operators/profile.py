@@ -14,35 +14,52 @@ def _is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.NumericType)
 
 
+def _distinct_token(f: T.StructField) -> Column:
+    """Text that is equal exactly when two values are equal (numbers by value)."""
+    c = F.col(f"`{f.name}`")
+    if isinstance(f.dataType, T.FloatType | T.DoubleType):
+        c = c + F.lit(0.0)  # -0.0 and 0.0 are one value
+    return c.cast("string")
+
+
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs, exact distinct values, min, max (as text) and mean per column.
 
-    One aggregate pass per table; the single result row is unpivoted into one
-    row per column.
+    Two passes: one plain aggregate (counts, min, max, mean) and one exact
+    distinct count over the table unpivoted to (column, value) pairs, which
+    dedups map-side before its shuffle.  The two small results are combined
+    by column without a join.
     """
+    fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs += [
             F.count(c).alias(f"_nn{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
             F.min(c).cast("string").alias(f"_min{i}"),
             F.max(c).cast("string").alias(f"_max{i}"),
             (F.avg(c) if _is_numeric(f.dataType) else F.lit(None).cast("double")).alias(f"_avg{i}"),
         ]
-    one = df.agg(*aggs)
     rows = F.array(*[F.struct(
-        F.lit(f.name).alias("column_name"),
-        F.col(f"_nn{i}").alias("nn"), F.col(f"_d{i}").alias("d"),
-        F.col(f"_min{i}").alias("mn"), F.col(f"_max{i}").alias("mx"),
-        F.col(f"_avg{i}").cast("double").alias("avg")) for i, f in enumerate(df.schema.fields)])
-    return one.select(F.col("_rows"), F.explode(rows).alias("r")).select(
-        F.lit(table_name).alias("table_name"), F.col("r.column_name").alias("column_name"),
-        F.col("_rows").cast("long").alias("row_count"),
-        (F.col("_rows") - F.col("r.nn")).cast("long").alias("null_count"),
-        F.col("r.d").cast("long").alias("distinct_count"),
-        F.col("r.mn").alias("min_value"), F.col("r.mx").alias("max_value"),
-        F.col("r.avg").alias("mean_value"))
+        F.lit(i).alias("idx"), F.col(f"_nn{i}").alias("nn"), F.col(f"_min{i}").alias("mn"),
+        F.col(f"_max{i}").alias("mx"), F.col(f"_avg{i}").cast("double").alias("avg"))
+        for i, f in enumerate(fields)])
+    plain = df.agg(*aggs).select(F.col("_rows"), F.explode(rows).alias("r")).select(
+        F.col("r.idx").alias("idx"), F.col("_rows").cast("long").alias("rows"), F.col("r.nn").alias("nn"),
+        F.col("r.mn").alias("mn"), F.col("r.mx").alias("mx"), F.col("r.avg").alias("avg"),
+        F.lit(None).cast("long").alias("d"))
+    pairs = F.array(*[F.struct(F.lit(i).alias("idx"), _distinct_token(f).alias("v")) for i, f in enumerate(fields)])
+    distinct = (df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("v").isNotNull()).distinct()
+                .groupBy("idx").agg(F.count(F.lit(1)).alias("d")))
+    both = plain.unionByName(distinct, allowMissingColumns=True).groupBy("idx").agg(
+        F.max("rows").alias("rows"), F.max("nn").alias("nn"), F.max("mn").alias("mn"), F.max("mx").alias("mx"),
+        F.max("avg").alias("avg"), F.coalesce(F.max("d"), F.lit(0)).alias("d"))
+    names = F.array(*[F.lit(f.name) for f in fields])
+    return both.select(
+        F.lit(table_name).alias("table_name"), F.element_at(names, F.col("idx") + 1).alias("column_name"),
+        F.col("rows").cast("long").alias("row_count"), (F.col("rows") - F.col("nn")).cast("long").alias("null_count"),
+        F.col("d").cast("long").alias("distinct_count"), F.col("mn").alias("min_value"),
+        F.col("mx").alias("max_value"), F.col("avg").alias("mean_value"))
 
 
 def approx_distinct_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:

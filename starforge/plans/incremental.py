@@ -62,7 +62,7 @@ def upsert_batch(spark: SparkSession, fact_path: str, staging_path: str, batch_l
 def incremental_fact_merge(spark: SparkSession, models, fact_path: str | None = None,
                            batches: int = 4) -> DataFrame:
     """Apply the raw orders in ``batches`` arrival-ordered batches to the stored fact."""
-    raw_orders = models.raw_in_arrival_order("raw_orders")
+    raw_orders = models.raw_as_stored("raw_orders")
     total = raw_orders.count()
     batch_rows = max(1, math.ceil(total / max(1, batches)))
     tagged = arrival_batches(raw_orders, batch_rows)

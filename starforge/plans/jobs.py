@@ -358,7 +358,7 @@ def profile_columns(spark, root):
     from ..operators.profile import profile_columns as prof
     from ..sources.schemas import RAW_TABLES
     m = _models(spark, root)
-    return Q._union_all([prof(m.raw(t), t) for t in RAW_TABLES])
+    return Q._union_all([prof(m.raw_as_stored(t), t) for t in RAW_TABLES])
 
 
 def approx_distinct_profile(spark, root):
@@ -366,7 +366,7 @@ def approx_distinct_profile(spark, root):
     from ..operators.profile import approx_distinct_profile as prof
     from ..sources.schemas import RAW_TABLES
     m = _models(spark, root)
-    return Q._union_all([prof(m.raw(t), t) for t in RAW_TABLES])
+    return Q._union_all([prof(m.raw_as_stored(t), t) for t in RAW_TABLES])
 
 
 def customer_duplicate_summary(spark, root):

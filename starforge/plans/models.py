@@ -41,7 +41,7 @@ class Models:
             self._cache[key] = spread_small_splits(read_raw(self.spark, self.root, name))
         return self._cache[key]
 
-    def raw_in_arrival_order(self, name: str) -> DataFrame:
+    def raw_as_stored(self, name: str) -> DataFrame:
         """A raw table exactly as stored, its splits and rows in file (arrival) order."""
         return read_raw(self.spark, self.root, name)
 

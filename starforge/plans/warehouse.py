@@ -60,15 +60,20 @@ def build_warehouse(models: Models, warehouse: str) -> DataFrame:
     again (or after an interrupted run) leaves the same tables.  Each stored
     table is read back by the models that depend on it, cutting their lineage.
     """
-    spark = models.spark
-    counts = []
+    published = []
     for name, layer, kind, cluster in WAREHOUSE_MODELS:
         if kind == "view":
             df = sink_view(models.get(name), name)
         else:
             df = store_model(models, name, layer, cluster, warehouse)
-        counts.append((name, layer, kind, df.count()))
-    return spark.createDataFrame(counts, "model string, layer string, materialized string, row_count bigint")
+        published.append((name, layer, kind, df))
+    # All row counts in one job: one small aggregate per model, unioned.
+    counts = None
+    for name, layer, kind, df in published:
+        c = df.agg(F.lit(name).alias("model"), F.lit(layer).alias("layer"), F.lit(kind).alias("materialized"),
+                   F.count(F.lit(1)).cast("long").alias("row_count"))
+        counts = c if counts is None else counts.unionByName(c)
+    return counts
 
 
 def warehouse_table_list(spark: SparkSession) -> DataFrame:
