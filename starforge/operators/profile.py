@@ -62,14 +62,22 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
         F.col("mx").alias("max_value"), F.col("avg").alias("mean_value"))
 
 
-def approx_distinct_profile(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct-value estimates per column (relative std. error ``rsd``)."""
-    aggs = [F.approx_count_distinct(F.col(f"`{f.name}`"), rsd).alias(f"_a{i}") for i, f in enumerate(df.schema.fields)]
+def approx_distinct_profile(df: DataFrame, table_name: str, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct-value estimates per column from mergeable sketches.
+
+    Each column's exact-equality token (see ``profile_columns``) feeds a
+    DataSketches HLL sketch with 2^``lg_config_k`` buckets (relative standard
+    error about 1.04 / sqrt(2^k), 0.8% at k = 14); sketches combine map-side, so
+    the cost is one pass whatever the data's size or skew.
+    """
+    fields = df.schema.fields
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(_distinct_token(f), lg_config_k)).alias(f"_a{i}")
+            for i, f in enumerate(fields)]
     rows = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"_a{i}").cast("double").alias("v"))
-                     for i, f in enumerate(df.schema.fields)])
+                     for i, f in enumerate(fields)])
     return df.agg(*aggs).select(F.explode(rows).alias("r")).select(
         F.lit(table_name).alias("table_name"), F.col("r.column_name").alias("column_name"),
-        F.col("r.v").alias("approx_distinct"))
+        F.coalesce(F.col("r.v"), F.lit(0.0)).alias("approx_distinct"))
 
 
 def value_distribution(df: DataFrame, col: str, count_name: str = "count", share_name: str = "share") -> DataFrame:
