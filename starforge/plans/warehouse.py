@@ -86,6 +86,13 @@ def star_integrity_checks(models: Models) -> DataFrame:
 
     One row per check: check, subject, failures, evaluated, status.
     """
+    from ..session import checkpoint_root
+    checkpoint_root(models.spark)
+    # Each fact and dimension feeds several checks: store each once on the shared
+    # checkpoint folder so the checks read it instead of rebuilding its lineage.
+    for name in ("dim_customers", "dim_products", "dim_sellers", "dim_geolocation", "fact_order_items",
+                 "fact_order_items_conformed"):
+        models.put(name, models.get(name).checkpoint(eager=True))
     fact = models.get("fact_order_items")
     conformed = models.get("fact_order_items_conformed")
     results = []
