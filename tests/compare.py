@@ -42,7 +42,7 @@ def _key(row):
     out = []
     for v in row:
         if isinstance(v, float):
-            out.append((1, round(v, 3)))
+            out.append((1, round(v, 6)))
         elif v is None:
             out.append((0, ""))
         else:
