@@ -48,6 +48,7 @@ def positions_within_groups(df: DataFrame, groups: Sequence[str], order: Sequenc
               .withColumn("_loc", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_MASK))))
     keys = list(groups) + ["_pid"]
     segments = tagged.groupBy(*keys).agg(F.min("_loc").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # Without groups these windows run over one row per partition (a bounded table).
     earlier = (Window.partitionBy(*groups) if groups else Window.partitionBy()) \
         .orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*groups) if groups else Window.partitionBy()

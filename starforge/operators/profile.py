@@ -81,10 +81,14 @@ def approx_distinct_profile(df: DataFrame, table_name: str, lg_config_k: int = 1
 
 
 def value_distribution(df: DataFrame, col: str, count_name: str = "count", share_name: str = "share") -> DataFrame:
-    """Count and share of each value (NULL is a value of its own)."""
+    """Count and share of each value (NULL is a value of its own).
+
+    The table's row count is one scalar aggregate, so no window has to gather
+    the value counts into a single partition.
+    """
+    total = df.count()
     agg = df.groupBy(col).agg(F.count(F.lit(1)).cast("long").alias(count_name))
-    return agg.select(col, count_name, (F.col(count_name) / F.sum(count_name).over(Window.partitionBy()))
-                      .alias(share_name))
+    return agg.select(col, count_name, (F.col(count_name) / F.lit(total)).alias(share_name))
 
 
 def completeness_by_group(df: DataFrame, group: str, cols: dict[str, str], count_name: str = "rows") -> DataFrame:

@@ -103,9 +103,8 @@ def delivery_performance_by_state(int_orders: DataFrame, stg_customers: DataFram
 
 def order_status_distribution(raw_orders: DataFrame) -> DataFrame:
     """Count and share of orders per raw status text (case and spaces matter)."""
-    agg = raw_orders.groupBy("order_status").agg(F.count(F.lit(1)).cast("long").alias("order_count"))
-    total = F.sum("order_count").over(Window.partitionBy())
-    return agg.select("order_status", "order_count", (F.col("order_count") / total).alias("share"))
+    from ..operators.profile import value_distribution
+    return value_distribution(raw_orders, "order_status", "order_count", "share")
 
 
 def milestone_completeness_by_status(stg_orders: DataFrame) -> DataFrame:
