@@ -175,3 +175,17 @@ def sales_by_seller_state_month(conformed: DataFrame, seller_register: DataFrame
         F.count(F.lit(1)).cast("long").alias("items"),
         F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
         F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight"))
+
+
+def sales_by_dimension(lines: DataFrame, dims: list[str]) -> DataFrame:
+    """Orders, lines, revenue, freight and mean delivery days grouped by any mart columns.
+
+    ``lines`` is an item-level table such as the wide analytics mart (it needs
+    order_id, price, freight_value and total_delivery_days besides ``dims``).
+    """
+    return lines.groupBy(*dims).agg(
+        F.count_distinct("order_id").cast("long").alias("orders"),
+        F.count(F.lit(1)).cast("long").alias("items"),
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight"),
+        F.avg("total_delivery_days").alias("avg_delivery_days"))

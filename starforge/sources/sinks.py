@@ -89,3 +89,9 @@ def list_tables(spark: SparkSession, databases: Sequence[str]) -> DataFrame:
             if t.tableType not in ("VIEW", "TEMPORARY") and not t.isTemporary:
                 rows.append((db, t.name))
     return spark.createDataFrame(rows, "layer string, table_name string")
+
+
+def sink_clustered(df: DataFrame, path: str, cols: Sequence[str]) -> DataFrame:
+    """Fully replace a Parquet table at ``path`` with its rows co-located and sorted by ``cols``."""
+    cluster_rows(df, cols).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

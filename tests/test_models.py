@@ -122,3 +122,18 @@ def test_seller_register_upserts_match_aggregate(spark, odd):
     again = C.upsert_seller_batch(register, raw.where(F.col("_sdc_batched_at") == batches[-1]))
     assert sorted(tuple(r) for r in register.collect()) == want
     assert sorted(tuple(r) for r in again.collect()) == want
+
+
+def test_rebuild_is_idempotent_and_month_filter_prunes(spark, sf001, tmp_path):
+    from starforge.plans.warehouse import build_warehouse
+    first = {r.model: r.row_count for r in build_warehouse(Models(spark, sf001), str(tmp_path)).collect()}
+    again = {r.model: r.row_count for r in build_warehouse(Models(spark, sf001), str(tmp_path)).collect()}
+    assert first == again and len(first) == 25
+    fact = spark.table("marts_facts.fact_order_items")
+    assert fact.count() == first["fact_order_items"]
+    one_month = fact.where(F.col("purchase_month") == F.lit("2018-11-01").cast("date"))
+    plan = one_month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(purchase_month" in plan
+    from starforge.plans.warehouse import warehouse_table_list
+    tables = {(r.layer, r.table_name) for r in warehouse_table_list(spark).collect()}
+    assert len(tables) == 14 and ("marts_facts", "fact_order_items") in tables
