@@ -127,48 +127,50 @@ def run_checks(spark: SparkSession, model: str, df: DataFrame, checks: Sequence[
                tables: dict[str, DataFrame] | None = None, store_path: str | None = None) -> DataFrame:
     """Run a suite on one model: one row per check with failures and status.
 
-    With ``store_path`` each check's failing rows are stored as a table of its
-    own under ``store_path/<model>/<check_name>`` (replacing earlier results);
-    the counts are then read from the stored failures.
+    With ``store_path`` the failing rows of every check are written in one job
+    to ``store_path/<model>``, partitioned by check name (each check's rows are
+    a table of their own, replaced on every run); the counts are then read
+    from the stored failures.  Row-level checks tag each row once with the
+    checks it fails; set-level checks contribute their failing rows (the
+    model's columns, plus ``n_records`` for unique, accepted-values and
+    row-count checks).
     """
     row_checks = [c for c in checks if c.kind in ("not_null", "in_set", "between", "regex")]
     set_checks = [c for c in checks if c not in row_checks]
-    counts: dict[str, DataFrame] = {}
+    failures = []
     if row_checks:
-        if store_path:
-            tags = F.filter(F.array(*[F.when(row_fail_condition(c), F.lit(c.check_name)) for c in row_checks]),
-                            lambda x: x.isNotNull())
-            tagged = df.select("*", F.explode(tags).alias("check_name"))
-            target = f"{store_path.rstrip('/')}/{model}/row_checks"
-            (tagged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy("check_name").parquet(target))
-            stored = spark.read.schema(tagged.schema).parquet(target)
-            row_counts = stored.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
-        else:
-            row_counts = df.agg(*[F.count_if(row_fail_condition(c)).alias(c.check_name) for c in row_checks]) \
-                .select(F.explode(F.array(*[F.struct(F.lit(c.check_name).alias("check_name"),
-                                                     F.col(f"`{c.check_name}`").alias("failures"))
-                                            for c in row_checks])).alias("r")).select("r.*")
-        counts["_rows"] = row_counts
+        tags = F.filter(F.array(*[F.when(row_fail_condition(c), F.lit(c.check_name)) for c in row_checks]),
+                        lambda x: x.isNotNull())
+        failures.append(df.select("*", F.explode(tags).alias("check_name")))
     for c in set_checks:
-        fails = failures_for(c, df, tables)
-        if store_path:
-            target = f"{store_path.rstrip('/')}/{model}/{c.check_name}"
-            fails.write.mode("overwrite").parquet(target)
-            fails = spark.read.schema(fails.schema).parquet(target)
-        if c.kind == "row_count":
-            n = fails.agg(F.count(F.lit(1)).alias("failures"))
-        else:
-            n = fails.agg(F.count(F.lit(1)).alias("failures"))
-        counts[c.check_name] = n.select(F.lit(c.check_name).alias("check_name"), "failures")
+        failures.append(failures_for(c, df, tables).withColumn("check_name", F.lit(c.check_name)))
+    if store_path and failures:
+        merged = failures[0]
+        for f in failures[1:]:
+            merged = merged.unionByName(f, allowMissingColumns=True)
+        target = f"{store_path.rstrip('/')}/{model}"
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("check_name").parquet(target))
+        found = spark.read.schema(merged.schema).parquet(target).groupBy("check_name").agg(
+            F.count(F.lit(1)).alias("failures"))
+    elif failures:
+        found = None
+        if row_checks:
+            found = df.agg(*[F.count_if(row_fail_condition(c)).alias(c.check_name) for c in row_checks]).select(
+                F.explode(F.array(*[F.struct(F.lit(c.check_name).alias("check_name"),
+                                             F.col(f"`{c.check_name}`").alias("failures"))
+                                    for c in row_checks])).alias("r")).select("r.*")
+        for c in set_checks:
+            n = failures_for(c, df, tables).agg(F.lit(c.check_name).alias("check_name"),
+                                                F.count(F.lit(1)).alias("failures"))
+            found = n if found is None else found.unionByName(n)
+    else:
+        found = None
     spec = spark.createDataFrame([(c.check_name, c.severity, i) for i, c in enumerate(checks)],
                                  "check_name string, severity string, _ord int")
-    found = None
-    for df_ in counts.values():
-        found = df_ if found is None else found.unionByName(df_)
     res = spec.join(found, "check_name", "left") if found is not None else spec.withColumn("failures", F.lit(0))
-    failures = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
+    failures_col = F.coalesce(F.col("failures"), F.lit(0)).cast("long")
     return res.select(
-        "check_name", failures.alias("failures"),
-        F.when(failures == 0, F.lit("pass")).otherwise(F.col("severity")).alias("status"),
+        "check_name", failures_col.alias("failures"),
+        F.when(failures_col == 0, F.lit("pass")).otherwise(F.col("severity")).alias("status"),
         "_ord").orderBy("_ord").drop("_ord")

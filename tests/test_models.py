@@ -105,7 +105,7 @@ def test_suite_counts_equal_stored_failures(spark, sf001, tmp_path):
     items = m.get("stg_order_items")
     assert res["not_null_price"] == items.where(F.col("price").isNull()).count()
     assert res["in_set_valid_price"] == items.where(F.col("valid_price") != 1).count()
-    stored = spark.read.parquet(os.path.join(str(tmp_path), "stg_order_items", "row_checks"))
+    stored = spark.read.parquet(os.path.join(str(tmp_path), "stg_order_items"))
     assert stored.where(F.col("check_name") == "not_null_price").count() == res["not_null_price"]
 
 
