@@ -418,6 +418,118 @@ SELECT upper(trim(s.seller_state)) AS seller_state,
 FROM conformed f LEFT JOIN sellers_latest_batch s ON f.seller_id = s.seller_id
 GROUP BY 1, 2"""
 
+
+def _suite_sql(ctes: str, checks: list[tuple[str, str, str]]) -> str:
+    """One row per check: (name, severity, SQL giving its failure count)."""
+    rows = " UNION ALL ".join(
+        f"SELECT '{name}' AS check_name, CAST(({sql}) AS BIGINT) AS failures, '{sev}' AS severity"
+        for name, sev, sql in checks)
+    return (f"WITH {ctes}, r AS ({rows}) SELECT check_name, failures, "
+            f"CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status FROM r")
+
+
+def _nn(t, c):
+    return f"SELECT count(*) FROM {t} WHERE {c} IS NULL"
+
+
+def _uniq(t, c):
+    return f"SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+
+
+def _rel(t, c, p, f):
+    return f"SELECT count(*) FROM {t} WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {f} FROM {p} WHERE {f} IS NOT NULL)"
+
+
+def _between(t, c, lo, hi):
+    return f"SELECT count(*) FROM {t} WHERE NOT ({c} BETWEEN {lo} AND {hi})"
+
+
+def _in(t, c, values):
+    return f"SELECT count(*) FROM {t} WHERE {c} IS NULL OR {c} NOT IN ({values})"
+
+
+def _rows(t, lo, hi):
+    return f"SELECT CASE WHEN count(*) BETWEEN {lo} AND {hi} THEN 0 ELSE 1 END FROM {t}"
+
+
+_STATUSES = "'DELIVERED','SHIPPED','PROCESSING','UNAVAILABLE','CANCELED','CREATED','APPROVED','INVOICED'"
+_TYPES = "'CREDIT_CARD','BOLETO','VOUCHER','DEBIT_CARD'"
+
+ORACLE_SQL["tests_stg_orders"] = _suite_sql(f"{STG_ORDERS}, so AS (SELECT * FROM stg_orders_flagged)", [
+    ("unique_order_id", "error", _uniq("so", "order_id")),
+    ("not_null_order_id", "error", _nn("so", "order_id")),
+    ("not_null_customer_id", "error", _nn("so", "customer_id")),
+    ("relationships_customer_id", "error", _rel("so", "customer_id", "raw_customers", "customer_id")),
+    ("not_null_order_status", "error", _nn("so", "order_status")),
+    ("in_set_order_status", "error", _in("so", "order_status", _STATUSES)),
+    ("not_null_order_purchase_timestamp", "error", _nn("so", "order_purchase_timestamp")),
+    ("in_set_valid_approval_sequence", "error", _in("so", "valid_approval_sequence", "1")),
+    ("in_set_valid_carrier_sequence", "error", _in("so", "valid_carrier_sequence", "1")),
+    ("in_set_valid_delivery_sequence", "error", _in("so", "valid_delivery_sequence", "1")),
+    ("row_count", "error", _rows("so", 1000, 200000)),
+])
+
+ORACLE_SQL["tests_stg_order_items"] = _suite_sql(f"{STG_ORDERS}, {STG_ITEMS}, {STG_PRODUCTS}", [
+    ("unique_composite_key", "error", _uniq("stg_order_items", "composite_key")),
+    ("not_null_order_id", "error", _nn("stg_order_items", "order_id")),
+    ("relationships_order_id", "error", _rel("stg_order_items", "order_id", "stg_orders", "order_id")),
+    ("not_null_order_item_id", "error", _nn("stg_order_items", "order_item_id")),
+    ("not_null_product_id", "error", _nn("stg_order_items", "product_id")),
+    ("relationships_product_id", "error", _rel("stg_order_items", "product_id", "stg_products", "product_id")),
+    ("not_null_seller_id", "error", _nn("stg_order_items", "seller_id")),
+    ("relationships_seller_id", "error", _rel("stg_order_items", "seller_id", "raw_sellers", "seller_id")),
+    ("not_null_price", "error", _nn("stg_order_items", "price")),
+    ("between_price", "error", _between("stg_order_items", "price", 0.01, 10000)),
+    ("not_null_freight_value", "error", _nn("stg_order_items", "freight_value")),
+    ("between_freight_value", "error", _between("stg_order_items", "freight_value", 0, 1000)),
+    ("in_set_valid_price", "error", _in("stg_order_items", "valid_price", "1")),
+    ("in_set_valid_freight", "error", _in("stg_order_items", "valid_freight", "1")),
+    ("row_count", "error", _rows("stg_order_items", 1000, 200000)),
+])
+
+ORACLE_SQL["tests_stg_order_payments"] = _suite_sql(f"{STG_ORDERS}, {STG_PAYMENTS}", [
+    ("unique_composite_payment_key", "error", _uniq("stg_order_payments", "composite_payment_key")),
+    ("not_null_order_id", "error", _nn("stg_order_payments", "order_id")),
+    ("relationships_order_id", "error", _rel("stg_order_payments", "order_id", "stg_orders", "order_id")),
+    ("not_null_payment_sequential", "error", _nn("stg_order_payments", "payment_sequential")),
+    ("not_null_payment_value", "error", _nn("stg_order_payments", "payment_value")),
+    ("between_payment_value", "error", _between("stg_order_payments", "payment_value", 0.01, 10000)),
+    ("not_null_payment_installments", "error", _nn("stg_order_payments", "payment_installments")),
+    ("between_payment_installments", "error", _between("stg_order_payments", "payment_installments", 1, 24)),
+    ("not_null_payment_type", "error", _nn("stg_order_payments", "payment_type")),
+    ("in_set_payment_type", "error", _in("stg_order_payments", "payment_type", _TYPES)),
+    ("in_set_valid_payment_value", "error", _in("stg_order_payments", "valid_payment_value", "1")),
+    ("in_set_valid_installments", "error", _in("stg_order_payments", "valid_installments", "1")),
+])
+
+ORACLE_SQL["tests_stg_order_reviews"] = _suite_sql(f"{STG_ORDERS}, {STG_REVIEWS}", [
+    ("unique_review_id", "warn", _uniq("stg_order_reviews", "review_id")),
+    ("not_null_order_id", "error", _nn("stg_order_reviews", "order_id")),
+    ("relationships_order_id", "error", _rel("stg_order_reviews", "order_id", "stg_orders", "order_id")),
+    ("not_null_review_score", "error", _nn("stg_order_reviews", "review_score")),
+    ("between_review_score", "error", _between("stg_order_reviews", "review_score", 1, 5)),
+    ("in_set_valid_review_score", "error", _in("stg_order_reviews", "valid_review_score", "1")),
+    ("in_set_valid_answer_sequence", "error", _in("stg_order_reviews", "valid_answer_sequence", "1")),
+    ("between_title_length", "warn", _between("stg_order_reviews", "title_length", 0, 1000)),
+    ("between_message_length", "warn", _between("stg_order_reviews", "message_length", 0, 5000)),
+])
+
+ORACLE_SQL["tests_stg_products"] = _suite_sql(
+    f"{STG_PRODUCTS}, tr AS (SELECT trim(product_category_name) AS code FROM raw_category_translation "
+    f"WHERE product_category_name IS NOT NULL AND product_category_name_english IS NOT NULL)", [
+        ("unique_product_id", "error", _uniq("stg_products", "product_id")),
+        ("not_null_product_id", "error", _nn("stg_products", "product_id")),
+        ("not_null_product_category_name", "error", _nn("stg_products", "product_category_name")),
+        ("relationships_product_category_name", "error",
+         _rel("stg_products", "product_category_name", "tr", "code")),
+        ("between_product_photos_qty", "warn", _between("stg_products", "product_photos_qty", 0, 50)),
+        ("in_set_valid_weight", "error", _in("stg_products", "valid_weight", "1")),
+        ("in_set_valid_length", "error", _in("stg_products", "valid_length", "1")),
+        ("in_set_valid_height", "error", _in("stg_products", "valid_height", "1")),
+        ("in_set_valid_width", "error", _in("stg_products", "valid_width", "1")),
+        ("in_set_valid_photos_qty", "error", _in("stg_products", "valid_photos_qty", "1")),
+    ])
+
 # Queries whose result equals another query's reference statement.
 ORACLE_SQL["incremental_fact_merge"] = ORACLE_SQL["fact_order_items_conformed"]
 ORACLE_SQL["stream_stage_orders"] = ORACLE_SQL["stg_orders"]
