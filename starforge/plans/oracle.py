@@ -530,6 +530,74 @@ ORACLE_SQL["tests_stg_products"] = _suite_sql(
         ("in_set_valid_photos_qty", "error", _in("stg_products", "valid_photos_qty", "1")),
     ])
 
+_STATES = ("'AC','AL','AM','AP','BA','CE','DF','ES','GO','MA','MG','MS','MT','PA','PB','PE','PI','PR','RJ','RN',"
+           "'RO','RR','RS','SC','SE','SP','TO'")
+
+
+def _zip_regex(t, c):
+    return f"SELECT count(*) FROM {t} WHERE {c} IS NOT NULL AND NOT regexp_full_match({c}, '[0-9]{{5}}')"
+
+
+_SC = """sc AS (SELECT customer_id, customer_unique_id,
+  lpad(CAST(customer_zip_code_prefix AS VARCHAR), 5, '0')[1:5] AS customer_zip_code_prefix,
+  customer_city AS customer_city_normalized, upper(trim(customer_state)) AS customer_state FROM raw_customers)"""
+
+ORACLE_SQL["tests_stg_customers"] = _suite_sql(_SC, [
+    ("unique_customer_id", "error", _uniq("sc", "customer_id")),
+    ("not_null_customer_id", "error", _nn("sc", "customer_id")),
+    ("unique_customer_unique_id", "warn", _uniq("sc", "customer_unique_id")),
+    ("not_null_customer_zip_code_prefix", "error", _nn("sc", "customer_zip_code_prefix")),
+    ("regex_customer_zip_code_prefix", "error", _zip_regex("sc", "customer_zip_code_prefix")),
+    ("not_null_customer_city_normalized", "error", _nn("sc", "customer_city_normalized")),
+    ("not_null_customer_state", "error", _nn("sc", "customer_state")),
+    ("in_set_customer_state", "error", _in("sc", "customer_state", _STATES)),
+    ("row_count", "error", _rows("sc", 1000, 200000)),
+])
+
+_SG = """sg AS (SELECT lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0')[1:5] AS z, geolocation_lat AS la,
+  geolocation_lng AS ln, geolocation_city AS city, upper(trim(geolocation_state)) AS st,
+  lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0')[1:5] || '_' || CAST(geolocation_lat AS VARCHAR)
+    || '_' || CAST(geolocation_lng AS VARCHAR) AS k
+  FROM raw_geolocation WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_lat IS NOT NULL
+    AND geolocation_lng IS NOT NULL)"""
+
+ORACLE_SQL["tests_stg_geolocation"] = _suite_sql(_SG, [
+    ("not_null_geolocation_zip_code_prefix", "error", _nn("sg", "z")),
+    ("regex_geolocation_zip_code_prefix", "error", _zip_regex("sg", "z")),
+    ("not_null_geolocation_lat", "error", _nn("sg", "la")),
+    ("between_geolocation_lat", "error", _between("sg", "la", -35, 5)),
+    ("not_null_geolocation_lng", "error", _nn("sg", "ln")),
+    ("between_geolocation_lng", "error", _between("sg", "ln", -75, -30)),
+    ("not_null_geolocation_city_normalized", "error", _nn("sg", "city")),
+    ("not_null_geolocation_state", "error", _nn("sg", "st")),
+    ("in_set_geolocation_state", "error", _in("sg", "st", _STATES)),
+    ("unique_composite_geo_key", "error", _uniq("sg", "k")),
+])
+
+_SS = """ss AS (SELECT seller_id, lpad(CAST(seller_zip_code_prefix AS VARCHAR), 5, '0')[1:5] AS z,
+  seller_city AS city, upper(trim(seller_state)) AS st FROM raw_sellers)"""
+
+ORACLE_SQL["tests_stg_sellers"] = _suite_sql(_SS, [
+    ("unique_seller_id", "error", _uniq("ss", "seller_id")),
+    ("not_null_seller_id", "error", _nn("ss", "seller_id")),
+    ("not_null_seller_zip_code_prefix", "error", _nn("ss", "z")),
+    ("regex_seller_zip_code_prefix", "error", _zip_regex("ss", "z")),
+    ("not_null_seller_city_normalized", "error", _nn("ss", "city")),
+    ("not_null_seller_state", "error", _nn("ss", "st")),
+    ("in_set_seller_state", "error", _in("ss", "st", _STATES)),
+])
+
+_ST = """st AS (SELECT trim(product_category_name) AS code, trim(product_category_name_english) AS en
+  FROM raw_category_translation WHERE product_category_name IS NOT NULL AND product_category_name_english IS NOT NULL)"""
+
+ORACLE_SQL["tests_stg_category_translations"] = _suite_sql(_ST, [
+    ("not_null_product_category_name", "error", _nn("st", "code")),
+    ("unique_product_category_name", "error", _uniq("st", "code")),
+    ("not_null_product_category_name_english", "error", _nn("st", "en")),
+    ("between_portuguese_name_length", "error", _between("st", "length(code)", 1, 100)),
+    ("between_english_name_length", "error", _between("st", "length(en)", 1, 100)),
+])
+
 # Queries whose result equals another query's reference statement.
 ORACLE_SQL["incremental_fact_merge"] = ORACLE_SQL["fact_order_items_conformed"]
 ORACLE_SQL["stream_stage_orders"] = ORACLE_SQL["stg_orders"]
