@@ -1,4 +1,4 @@
-"""Model-level cases: payment repair, product clamps, order labels, suites and invariants."""
+"""Model-level cases on made-up rows and on the test tables: payment repair, product clamps, order labels, suites and invariants."""
 
 from __future__ import annotations
 

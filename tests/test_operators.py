@@ -1,4 +1,4 @@
-"""Operators against brute-force versions on small inputs built here, odd rows included."""
+"""Operators against brute-force versions on small made-up rows built here, odd rows included."""
 
 from __future__ import annotations
 
