@@ -22,46 +22,65 @@ def _distinct_token(f: T.StructField) -> Column:
     return c.cast("string")
 
 
-def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, NULLs, exact distinct values, min, max (as text) and mean per column.
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs, exact distinct values, min, max (as text) and mean per column of several tables.
 
-    Two passes: one plain aggregate (counts, min, max, mean) and one exact
-    distinct count over the table unpivoted to (column, value) pairs, which
-    dedups map-side before its shuffle.  The two small results are combined
-    by column without a join.
+    Two kinds of pass: one plain aggregate per table (counts, min, max, mean)
+    and one exact distinct count over all tables unpivoted together to
+    (table, column, value) triples, which dedups map-side before its single
+    shuffle.  The small results are combined by column without a join.
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [
-            F.count(c).alias(f"_nn{i}"),
-            F.min(c).cast("string").alias(f"_min{i}"),
-            F.max(c).cast("string").alias(f"_max{i}"),
-            (F.avg(c) if _is_numeric(f.dataType) else F.lit(None).cast("double")).alias(f"_avg{i}"),
-        ]
-    rows = F.array(*[F.struct(
-        F.lit(i).alias("idx"), F.col(f"_nn{i}").alias("nn"), F.col(f"_min{i}").alias("mn"),
-        F.col(f"_max{i}").alias("mx"), F.col(f"_avg{i}").cast("double").alias("avg"))
-        for i, f in enumerate(fields)])
-    plain = df.agg(*aggs).select(F.col("_rows"), F.explode(rows).alias("r")).select(
-        F.col("r.idx").alias("idx"), F.col("_rows").cast("long").alias("rows"), F.col("r.nn").alias("nn"),
-        F.col("r.mn").alias("mn"), F.col("r.mx").alias("mx"), F.col("r.avg").alias("avg"),
-        F.lit(None).cast("long").alias("d"))
-    pairs = F.array(*[F.struct(F.lit(i).alias("idx"), _distinct_token(f).alias("v")) for i, f in enumerate(fields)])
-    distinct = (df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("v").isNotNull()).distinct()
-                .groupBy("idx").agg(F.count(F.lit(1)).alias("d")))
-    both = plain.unionByName(distinct, allowMissingColumns=True).groupBy("idx").agg(
+    plains, pairs = [], []
+    names = []
+    for t_idx, (table_name, df) in enumerate(tables.items()):
+        fields = df.schema.fields
+        names.append([f.name for f in fields])
+        aggs = [F.count(F.lit(1)).alias("_rows")]
+        for i, f in enumerate(fields):
+            c = F.col(f"`{f.name}`")
+            aggs += [
+                F.count(c).alias(f"_nn{i}"),
+                F.min(c).cast("string").alias(f"_min{i}"),
+                F.max(c).cast("string").alias(f"_max{i}"),
+                (F.avg(c) if _is_numeric(f.dataType) else F.lit(None).cast("double")).alias(f"_avg{i}"),
+            ]
+        rows = F.array(*[F.struct(
+            F.lit(i).alias("idx"), F.col(f"_nn{i}").alias("nn"), F.col(f"_min{i}").alias("mn"),
+            F.col(f"_max{i}").alias("mx"), F.col(f"_avg{i}").cast("double").alias("avg"))
+            for i, f in enumerate(fields)])
+        plains.append(df.agg(*aggs).select(F.col("_rows"), F.explode(rows).alias("r")).select(
+            F.lit(t_idx).alias("tbl"), F.col("r.idx").alias("idx"), F.col("_rows").cast("long").alias("rows"),
+            F.col("r.nn").alias("nn"), F.col("r.mn").alias("mn"), F.col("r.mx").alias("mx"),
+            F.col("r.avg").alias("avg")))
+        tokens = F.array(*[F.struct(F.lit(i).alias("idx"), _distinct_token(f).alias("v"))
+                           for i, f in enumerate(fields)])
+        pairs.append(df.select(F.explode(tokens).alias("p")).select(F.lit(t_idx).alias("tbl"), "p.*"))
+    plain = plains[0]
+    for p in plains[1:]:
+        plain = plain.unionByName(p)
+    unpivoted = pairs[0]
+    for p in pairs[1:]:
+        unpivoted = unpivoted.unionByName(p)
+    distinct = (unpivoted.where(F.col("v").isNotNull()).distinct()
+                .groupBy("tbl", "idx").agg(F.count(F.lit(1)).alias("d")))
+    both = plain.unionByName(distinct, allowMissingColumns=True).groupBy("tbl", "idx").agg(
         F.max("rows").alias("rows"), F.max("nn").alias("nn"), F.max("mn").alias("mn"), F.max("mx").alias("mx"),
         F.max("avg").alias("avg"), F.coalesce(F.max("d"), F.lit(0)).alias("d"))
-    names = F.array(*[F.lit(f.name) for f in fields])
+    table_names = F.array(*[F.lit(t) for t in tables])
+    column_names = F.array(*[F.array(*[F.lit(n) for n in cols]) for cols in names])
     return both.select(
-        F.lit(table_name).alias("table_name"), F.element_at(names, F.col("idx") + 1).alias("column_name"),
+        F.element_at(table_names, F.col("tbl") + 1).alias("table_name"),
+        F.element_at(F.element_at(column_names, F.col("tbl") + 1), F.col("idx") + 1).alias("column_name"),
         F.col("rows").cast("long").alias("row_count"), (F.col("rows") - F.col("nn")).cast("long").alias("null_count"),
         F.col("d").cast("long").alias("distinct_count"), F.col("mn").alias("min_value"),
         F.col("mx").alias("max_value"), F.col("avg").alias("mean_value"))
 
 
+def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """Column profile of one table (see ``profile_tables``)."""
+    return profile_tables({table_name: df})
+
+
 def approx_distinct_profile(df: DataFrame, table_name: str, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog distinct-value estimates per column from mergeable sketches.
 
