@@ -74,3 +74,24 @@ def test_delivery_model_beats_median_baseline(spark, sf001):
     r = j.agg(F.avg(F.abs(F.col("predicted_days") - F.col("y"))).alias("mae"),
               F.avg(F.abs(F.lit(median) - F.col("y"))).alias("base")).first()
     assert r.mae <= 0.95 * r.base
+
+
+def test_reapplying_a_batch_changes_nothing(spark, odd, tmp_path):
+    from starforge.plans import conformed as C
+    from starforge.plans.incremental import MONTH, fact_schema, upsert_batch
+    from starforge.plans.staging import stg_orders
+    m = Models(spark, odd)
+    raw = m.raw_as_stored("raw_orders")
+    batch = raw.where(F.col("order_id") < "8")
+    parts = (m.get("stg_customers"), m.get("stg_order_payments"), m.get("stg_order_reviews"))
+    lines = C.conformed_lines(m.get("stg_order_items"), C.order_header(stg_orders(batch), *parts),
+                              m.get("sellers_latest_batch"))
+    ddl = fact_schema(spark, lines)
+    fact = str(tmp_path / "fact")
+    lines.limit(0).withColumn(MONTH, F.trunc("purchase_date", "month")).write.partitionBy(MONTH).parquet(fact)
+    upsert_batch(spark, fact, str(tmp_path / "s1"), lines, ddl)
+    once = rows_of_spark(spark.read.parquet(fact).drop(MONTH))
+    upsert_batch(spark, fact, str(tmp_path / "s2"), lines, ddl)
+    twice = rows_of_spark(spark.read.parquet(fact).drop(MONTH))
+    assert_same_rows(twice, once)
+    assert len(once) == lines.count()
