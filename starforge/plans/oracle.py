@@ -842,3 +842,53 @@ SELECT product_id, product_category_name AS product_category_name_original,
        ELSE 'excellent' END AS description_quality,
   'section_6_text_normalization_v1' AS cleaning_version
 FROM stg_products"""
+
+
+def _suite_rows(model: str) -> str:
+    body = ORACLE_SQL[f"tests_{model}"]
+    return f"SELECT '{model}' AS model, * FROM ({body})"
+
+
+ORACLE_SQL["check_pass_rates"] = "WITH r AS (" + " UNION ALL ".join(
+    _suite_rows(m) for m in ("stg_customers", "stg_geolocation", "stg_orders", "stg_order_items",
+                             "stg_order_payments", "stg_order_reviews", "stg_products", "stg_sellers",
+                             "stg_category_translations")) + """),
+k AS (SELECT *, regexp_extract(check_name,
+        '^(not_null|unique|relationships|in_set|between|regex|row_count|accepted_values)', 1) AS kind FROM r)
+SELECT model, kind, count(*) AS checks, count(*) FILTER (WHERE status = 'pass') AS passed,
+  count(*) FILTER (WHERE status = 'warn') AS warned, count(*) FILTER (WHERE status = 'error') AS failed,
+  count(*) FILTER (WHERE status = 'pass') / count(*) AS pass_rate
+FROM k GROUP BY GROUPING SETS ((model), (kind), ())"""
+
+ORACLE_SQL["customer_lifetime"] = f"""WITH {STG_CUSTOMER_STATES}, {STG_ORDERS}, {STG_ITEMS},
+stats AS (
+  SELECT c.customer_id, max(o.order_approved_at) AS last_order_date,
+    sum(coalesce(i.price, 0) + coalesce(i.freight_value, 0)) AS total_order_value
+  FROM raw_customers c LEFT JOIN stg_orders o ON c.customer_id = o.customer_id
+  LEFT JOIN stg_order_items i ON o.order_id = i.order_id GROUP BY c.customer_id),
+ranked AS (
+  SELECT c.customer_id, c.customer_unique_id, s.last_order_date, coalesce(s.total_order_value, 0) AS v,
+    (CASE WHEN c.customer_zip_code_prefix IS NOT NULL THEN 1 ELSE 0 END
+     + CASE WHEN c.customer_city IS NOT NULL THEN 1 ELSE 0 END
+     + CASE WHEN c.customer_state IS NOT NULL THEN 1 ELSE 0 END) AS complete
+  FROM raw_customers c LEFT JOIN stats s ON c.customer_id = s.customer_id),
+flagged AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY last_order_date DESC NULLS LAST,
+    complete DESC, v DESC, customer_id) = 1 AS is_master FROM ranked),
+lines AS (SELECT order_id, count(*) AS items, sum(coalesce(price, 0) + coalesce(freight_value, 0)) AS value
+          FROM stg_order_items GROUP BY order_id),
+person_orders AS (
+  SELECT coalesce(c.customer_unique_id, c.customer_id) AS person_key, o.order_id, o.order_purchase_timestamp,
+    l.items, l.value
+  FROM raw_customers c JOIN stg_orders o ON c.customer_id = o.customer_id LEFT JOIN lines l ON o.order_id = l.order_id),
+people AS (SELECT coalesce(customer_unique_id, customer_id) AS person_key, count(*) AS records
+           FROM raw_customers GROUP BY 1),
+masters AS (SELECT coalesce(customer_unique_id, customer_id) AS person_key, min(customer_id) AS master_customer_id
+            FROM flagged WHERE customer_unique_id IS NULL OR is_master GROUP BY 1),
+agg AS (SELECT person_key, count(DISTINCT order_id) AS orders, coalesce(sum(items), 0) AS items,
+          coalesce(sum(value), 0) AS total_value, min(order_purchase_timestamp) AS first_purchase,
+          max(order_purchase_timestamp) AS last_purchase FROM person_orders GROUP BY 1)
+SELECT p.person_key, m.master_customer_id, p.records, coalesce(a.orders, 0) AS orders,
+  coalesce(a.items, 0) AS items, CAST(coalesce(a.total_value, 0) AS DOUBLE) AS total_value,
+  a.first_purchase, a.last_purchase
+FROM people p LEFT JOIN masters m ON p.person_key = m.person_key LEFT JOIN agg a ON p.person_key = a.person_key"""
