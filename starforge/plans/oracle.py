@@ -892,3 +892,19 @@ SELECT p.person_key, m.master_customer_id, p.records, coalesce(a.orders, 0) AS o
   coalesce(a.items, 0) AS items, CAST(coalesce(a.total_value, 0) AS DOUBLE) AS total_value,
   a.first_purchase, a.last_purchase
 FROM people p LEFT JOIN masters m ON p.person_key = m.person_key LEFT JOIN agg a ON p.person_key = a.person_key"""
+
+ORACLE_SQL["sample_anomalies"] = f"""WITH {STG_ORDERS}, {STG_ITEMS}, {STG_PAYMENTS}, {STG_REVIEWS},
+flagged AS (
+  SELECT 'valid_approval_sequence' AS rule, order_id AS row_key FROM stg_orders_flagged
+    WHERE valid_approval_sequence = 0
+  UNION SELECT 'valid_price', composite_key FROM stg_order_items WHERE valid_price = 0
+  UNION SELECT 'valid_freight', composite_key FROM stg_order_items WHERE valid_freight = 0
+  UNION SELECT 'valid_payment_value', composite_payment_key FROM stg_order_payments WHERE valid_payment_value = 0
+  UNION SELECT 'valid_installments', composite_payment_key FROM stg_order_payments WHERE valid_installments = 0
+  UNION SELECT 'valid_review_score', concat_ws('_', review_id, order_id) FROM stg_order_reviews
+    WHERE valid_review_score = 0
+  UNION SELECT 'valid_answer_sequence', concat_ws('_', review_id, order_id) FROM stg_order_reviews
+    WHERE valid_answer_sequence = 0)
+SELECT rule, row_key FROM (
+  SELECT *, row_number() OVER (PARTITION BY rule ORDER BY md5(row_key), row_key) AS rn
+  FROM flagged WHERE row_key IS NOT NULL) WHERE rn <= 5"""
