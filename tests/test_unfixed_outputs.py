@@ -64,3 +64,19 @@ def test_geo_outliers_match_brute_force(spark, sf001):
     got = {(r.geolocation_zip_code_prefix, r.geolocation_city_normalized, r.geolocation_state)
            for r in jobs.geo_outlier_points(spark, sf001).collect()}
     assert got == want
+
+
+def test_churn_scores_rank_recent_buyers_lower(spark, sf001):
+    m = Models(spark, sf001)
+    scores = jobs.customer_churn_prediction(spark, sf001)
+    persons = m.get("stg_customers").select("customer_id", F.coalesce("customer_unique_id", "customer_id")
+                                            .alias("person_key"))
+    last = (m.get("stg_orders").join(persons, "customer_id").groupBy("person_key")
+            .agg(F.max("order_purchase_timestamp").alias("last")).where(F.col("last").isNotNull()))
+    rows = scores.join(last, "person_key").collect()
+    assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
+    rows.sort(key=lambda r: r.last)
+    q = len(rows) // 4
+    old = sum(r.churn_probability for r in rows[:q]) / q
+    recent = sum(r.churn_probability for r in rows[-q:]) / q
+    assert recent < old
