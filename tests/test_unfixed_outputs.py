@@ -80,3 +80,24 @@ def test_churn_scores_rank_recent_buyers_lower(spark, sf001):
     old = sum(r.churn_probability for r in rows[:q]) / q
     recent = sum(r.churn_probability for r in rows[-q:]) / q
     assert recent < old
+
+
+def test_mart_keeps_the_fact_grain(spark, sf001):
+    mart = jobs.mart_ecommerce_analytics(spark, sf001)
+    fact = Models(spark, sf001).get("fact_order_items_conformed")
+    n = mart.count()
+    assert n == fact.count() == mart.select("order_id", "order_item_id").distinct().count()
+
+
+def test_quality_gates_accuracy_and_uniqueness(spark, sf001):
+    import duckdb
+    gates = {r.dimension: r for r in jobs.quality_gates(spark, sf001).collect()}
+    assert set(gates) == {"completeness", "validity", "accuracy", "consistency", "uniqueness"}
+    con = duckdb.connect()
+    bad, total = con.execute(
+        f"SELECT count(*) FILTER (WHERE NOT (geolocation_lat BETWEEN -35 AND 5 AND geolocation_lng BETWEEN -75 AND -30)),"
+        f" count(*) FROM read_parquet('{sf001}/raw_geolocation.parquet')"
+        f" WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL").fetchone()
+    a = gates["accuracy"]
+    assert (a.issues, a.evaluated) == (bad, total) and abs(a.measured - (1 - bad / total)) < 1e-12
+    assert a.passed == (bad == 0)
