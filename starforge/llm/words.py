@@ -109,21 +109,25 @@ def spans(text: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
+def hash_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of ``values`` and its order; ranges ascend and do not overlap."""
+    power, inverse = _powers(max(PIECE_BYTES, len(values)))
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * power[:len(values)], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts])
+
+
 def hash_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of ``text``; spans are in order and do not overlap."""
+    """A 64-bit hash of each span of ``text``; spans ascend and do not overlap."""
     out = np.empty(len(starts), dtype=np.uint64)
     done = 0
     while done < len(starts):
         first = int(starts[done])
         upto = max(done + 1, int(np.searchsorted(ends, first + PIECE_BYTES, "right")))
-        last = int(ends[upto - 1])
-        power, inverse = _powers(max(PIECE_BYTES, last - first))
-        total = np.zeros(last - first + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUE[text[first:last]] * power[:last - first], out=total[1:])
-        a, b = starts[done:upto] - first, ends[done:upto] - first
-        out[done:upto] = (total[b] - total[a]) * inverse[a]
+        out[done:upto] = hash_ranges(_BYTE_VALUE[text[first:int(ends[upto - 1])]],
+                                     starts[done:upto] - first, ends[done:upto] - first)
         done = upto
-    return mix(out)
+    return out
 
 
 def words(column: pa.Array, inside: np.ndarray = LETTERS) -> Words:
