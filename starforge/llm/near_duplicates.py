@@ -40,7 +40,8 @@ from .sieve import make_sieve, passes
 
 WIDTH = 5
 PERCENT = 75
-COMMON_SHINGLES = 1 << 16
+SLOTS = 1 << 20
+_TO_SLOT = np.uint64(44)
 _SECOND, _THIRD = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
 
@@ -53,26 +54,28 @@ def _first(n: np.ndarray | int, percent: int) -> np.ndarray | int:
     return n - -(-percent * n // 100) + 1
 
 
-def _leading(found: w.Words, common: np.ndarray, percent: int) -> Iterator[np.ndarray]:
-    """Each row's first shingles in the first order."""
-    late = np.isin(found.hashes, common)
-    for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True):
-        own, last = found.hashes[a:b], late[a:b]
-        yield np.concatenate([own[~last], own[last]])[:_first(b - a, percent)] if b > a else own
+def _leading(own: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of one set in the first order."""
+    late = common[own >> _TO_SLOT]
+    ordered = np.concatenate([own[~late], own[late]]) if late.any() else own
+    return ordered[:_first(len(own), percent)] if len(own) else own
 
 
-def _common_shingles(texts: DataFrame, width: int) -> np.ndarray:
-    """Shingles that stand in many texts, by counts over all of them."""
+def _common_slots(texts: DataFrame, width: int) -> np.ndarray:
+    """Which of 2^20 slots of the hash range hold shingles that stand in many texts, by counts over all of them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, part in w.row_groups(batch.column(0)):
-                shingle, n = np.unique(_sets(part, width).hashes, return_counts=True)
-                often = n >= max(3, len(part) // 200)
-                yield pa.RecordBatch.from_arrays([pa.array(shingle[often].view(np.int64)), pa.array(n[often])], ["s", "n"])
+                found = w.shingles(w.words(part, w.VISIBLE), width).hashes
+                n = np.bincount((found >> _TO_SLOT).astype(np.int64), minlength=SLOTS)
+                often = np.flatnonzero(n > 6 * (1 + len(found) / SLOTS) + len(part) / 200)
+                yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(n[often])], ["slot", "n"])
 
-    top = texts.mapInArrow(count, "s long, n long").groupBy("s").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "s").limit(COMMON_SHINGLES).select("s").toArrow()
-    return np.sort(top.column(0).to_numpy().astype(np.int64).view(np.uint64))
+    top = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")) \
+        .orderBy(F.desc("n"), "slot").limit(SLOTS // 16).select("slot").toArrow()
+    common = np.zeros(SLOTS, bool)
+    common[top.column(0).to_numpy()] = True
+    return common
 
 
 def _longs(rows: list[np.ndarray]) -> pa.Array:
@@ -81,49 +84,77 @@ def _longs(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
 
 
-def _shingle_sets(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
-    """Stored table of id, mark (a hash of the text), n, node (equal for equal sets) and, where a partner is possible, shingles."""
-    texts = docs.select(text)
-    common = _common_shingles(texts, width)
-
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in w.row_groups(batch.column(0)):
-                rows = list(_leading(_sets(part, width), common, percent))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows).view(np.int64))], ["s"])
-
-    shared = texts.mapInArrow(lead, "s long").groupBy("s").agg(F.count("*").alias("n")).where("n > 1")
-    sieve = make_sieve(shared, "s")
+def _describe(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
+    """Stored table of id, mark (a hash of the text), n, node (equal for equal sets) and the leading shingles."""
+    common = _common_slots(docs.select(text), width)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in w.row_groups(batch.column(2)):
                 found = _sets(part, width)
+                lead = [_leading(found.hashes[a:b], common, percent)
+                        for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
                 n = found.counts()
-                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w.mix(found.hashes * _SECOND))])
-                node = w.mix(total[found.bounds[1:]] - total[found.bounds[:-1]] + n.astype(np.uint64)).view(np.int64)
-                maybe = [passes(sieve, first).any() for first in _leading(found, common, percent)]
-                kept = [found.hashes[a:b] if m else found.hashes[:0]
-                        for a, b, m in zip(found.bounds[:-1], found.bounds[1:], maybe, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(part)), batch.column(1).slice(row, len(part)), pa.array(n.astype(np.int64)), pa.array(node, mask=n == 0),
-                     _longs(kept)], ["doc_id", "mark", "n", "node", "shingles"])
+                    [batch.column(0).slice(row, len(part)), batch.column(1).slice(row, len(part)),
+                     pa.array(n.astype(np.int64)), pa.array(_nodes(found), mask=n == 0), _longs(lead)],
+                    ["doc_id", "mark", "n", "node", "lead"])
 
-    path = scratch_dir(docs.sparkSession, "shingles")
+    path = scratch_dir(docs.sparkSession, "leading_shingles")
     docs.select(doc_id, F.xxhash64(text), text).mapInArrow(
-        describe, f"doc_id {dict(docs.dtypes)[doc_id]}, mark long, n long, node long, shingles array<long>").write.parquet(path)
+        describe, f"doc_id {dict(docs.dtypes)[doc_id]}, mark long, n long, node long, lead array<long>").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
+def _nodes(found: w.Words) -> np.ndarray:
+    """A hash of each row's set."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w.mix(found.hashes * _SECOND))])
+    return w.mix(total[found.bounds[1:]] - total[found.bounds[:-1]] + found.counts().astype(np.uint64)).view(np.int64)
+
+
+def _shared(postings: DataFrame) -> DataFrame:
+    """Stored table of the shingles ``s`` that stand at several nodes."""
+    path = scratch_dir(postings.sparkSession, "shared_shingles")
+    (postings.groupBy("s").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b").select("s")
+     .write.parquet(path))
+    return postings.sparkSession.read.parquet(path)
+
+
+def _shingle_sets(docs: DataFrame, text: str, described: DataFrame, width: int) -> DataFrame:
+    """Stored table of node, n and all shingles of the texts that share a leading shingle with another one."""
+    shared = _shared(described.select("node", F.explode("lead").alias("s")))
+    sieve = make_sieve(shared, "s")
+
+    def sift(lead: pa.Array) -> pa.Array:
+        bounds, values = lead.offsets.to_numpy(), lead.values.to_numpy().view(np.uint64)
+        keep = np.concatenate([[0], np.cumsum(passes(sieve, values))])
+        return pa.ListArray.from_arrays(pa.array(keep[bounds].astype(np.int32)), pa.array(values[np.diff(keep) > 0].view(np.int64)))
+
+    partners = described.select("mark", F.explode(F.arrow_udf(sift, "array<long>")("lead")).alias("s")) \
+        .join(shared, "s", "left_semi").select("mark").distinct()
+    marks = make_sieve(partners, "mark")
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = batch.filter(pa.array(passes(marks, batch.column(0).to_numpy().view(np.uint64))))
+            for _, part in w.row_groups(some.column(1)):
+                found = _sets(part, width)
+                kept = pa.ListArray.from_arrays(pa.array(found.bounds.astype(np.int32)), pa.array(found.hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(_nodes(found)), pa.array(found.counts().astype(np.int64)), kept],
+                                                 ["node", "n", "shingles"])
+
+    path = scratch_dir(docs.sparkSession, "shingles")
+    docs.where(F.col(text).isNotNull()).select(F.xxhash64(text), text) \
+        .mapInArrow(shingle, "node long, n long, shingles array<long>").write.parquet(path)
+    return docs.sparkSession.read.parquet(path).where("n > 0")
+
+
 def _profiles(sets: DataFrame, percent: int) -> DataFrame:
     """Stored table of the nodes that may have partners: n, room, and the shingles of theirs that other nodes have.
 
     The shingles stand in the second order, and the first ``room`` of them must hold one of any partner's.
     """
-    some = sets.where(F.size("shingles") > 0)
-    shared = some.select("node", F.explode("shingles").alias("s")).groupBy("s") \
-        .agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
-    sieve = make_sieve(shared, "s")
+    sieve = make_sieve(_shared(sets.select("node", F.explode("shingles").alias("s"))), "s")
 
     def profile(shingles: pa.Array) -> pa.Array:
         bounds, values = shingles.offsets.to_numpy(), shingles.values.to_numpy().view(np.uint64)
@@ -134,7 +165,7 @@ def _profiles(sets: DataFrame, percent: int) -> DataFrame:
             kept.append(own[np.argsort(w.mix(own * _SECOND))] if room[-1] else own[:0])
         return pa.StructArray.from_arrays([pa.array(room, pa.int32()), _longs(kept)], ["room", "shingles"])
 
-    made = some.select("node", "n", F.arrow_udf(profile, "struct<room int, shingles array<long>>")("shingles").alias("p"))
+    made = sets.select("node", "n", F.arrow_udf(profile, "struct<room int, shingles array<long>>")("shingles").alias("p"))
     path = scratch_dir(sets.sparkSession, "profiles")
     made.where("p.room > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("p").alias("p")) \
         .select("node", "n", "p.*").write.parquet(path)
@@ -208,9 +239,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     where ids repeat; it is NULL for texts without words.
     """
     spark = docs.sparkSession
-    sets = _shingle_sets(docs, doc_id, text, width, percent)
-    groups = _groups(_profiles(sets, percent), percent).select(F.col("node").alias("_node"), "component")
-    rows = sets.select("doc_id", "n", "node", "mark")
+    described = _describe(docs, doc_id, text, width, percent)
+    groups = _groups(_profiles(_shingle_sets(docs, text, described, width), percent), percent).select(F.col("node").alias("_node"), "component")
+    rows = described.select("doc_id", "n", "node", "mark")
     path = scratch_dir(spark, "groups")
     (rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
      .join(groups, F.col("node") == F.col("_node"), "left")
