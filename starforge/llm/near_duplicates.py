@@ -5,8 +5,9 @@ similarity of at least 75 %.  Then, in any fixed order of all shingles, the two
 sets share one among their first n - ceil(0.75 n) + 1.  A pair is compared in
 full only if it passes this test under three different orders:
 
-1. by hash, with very common shingles last.  A text none of whose first
-   shingles is among another text's first ones has no partner at all;
+1. by hash, with common shingles last.  Every shingle that is taken beyond those
+   first ones must add another shared one, so 8 % more are taken: a text with
+   fewer than 1 + 0.08 n of them in other texts has no partner at all;
 2. shingles of a single remaining text first, the others by a second hash.
    Texts are candidates if they share one of these first shingles;
 3. as the second, by a third hash, tested on each candidate pair.
@@ -40,7 +41,9 @@ from .sieve import make_sieve, passes
 
 WIDTH = 5
 PERCENT = 75
+MORE_PERCENT = 8
 SLOTS = 1 << 20
+BLOCKS = 64
 _TO_SLOT = np.uint64(44)
 _SECOND, _THIRD = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
@@ -58,24 +61,38 @@ def _leading(own: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     """The first shingles of one set in the first order."""
     late = common[own >> _TO_SLOT]
     ordered = np.concatenate([own[~late], own[late]]) if late.any() else own
-    return ordered[:_first(len(own), percent)] if len(own) else own
+    return ordered[:_first(len(own), percent) + len(own) * MORE_PERCENT // 100] if len(own) else own
 
 
 def _common_slots(texts: DataFrame, width: int) -> np.ndarray:
-    """Which of 2^20 slots of the hash range hold shingles that stand in many texts, by counts over all of them."""
+    """Which of 2^20 slots of the hash range hold a shingle that many texts share, by counts over all texts.
+
+    A slot counts as common when it holds clearly more shingles than chance
+    puts there.  The tables of the tasks are added up block by block.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for _, part in w.row_groups(batch.column(0)):
                 found = w.shingles(w.words(part, w.VISIBLE), width).hashes
-                n = np.bincount((found >> _TO_SLOT).astype(np.int64), minlength=SLOTS)
-                often = np.flatnonzero(n > 6 * (1 + len(found) / SLOTS) + len(part) / 200)
-                yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(n[often])], ["slot", "n"])
-
-    top = texts.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "slot").limit(SLOTS // 16).select("slot").toArrow()
-    common = np.zeros(SLOTS, bool)
-    common[top.column(0).to_numpy()] = True
-    return common
+                total += np.bincount((found >> _TO_SLOT).astype(np.int64), minlength=SLOTS)
+        for block, counts in enumerate(total.reshape(BLOCKS, -1)):
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([counts.tobytes()])], ["block", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["counts"])
+        return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()])})
+
+    shape = "block long, counts binary"
+    parts = texts.mapInArrow(count, shape)
+    # In two steps, so that no task gets the tables of all tasks.
+    once = parts.groupBy("block", F.pmod(F.xxhash64("counts"), F.lit(BLOCKS))).applyInArrow(add, shape)
+    rows = once.groupBy("block").applyInArrow(add, shape).toArrow()
+    total = np.zeros((BLOCKS, SLOTS // BLOCKS), np.int64)
+    for block, counts in zip(rows["block"].to_pylist(), rows["counts"], strict=True):
+        total[block] = np.frombuffer(counts.as_py(), np.int64)
+    usual = float(np.median(total))
+    return total.ravel() > usual + 5 * np.sqrt(usual) + 5
 
 
 def _longs(rows: list[np.ndarray]) -> pa.Array:
@@ -121,7 +138,7 @@ def _shared(postings: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, text: str, described: DataFrame, width: int) -> DataFrame:
-    """Stored table of node, n and all shingles of the texts that share a leading shingle with another one."""
+    """Stored table of node, n and all shingles of the texts that share enough leading shingles with others."""
     shared = _shared(described.select("node", F.explode("lead").alias("s")))
     sieve = make_sieve(shared, "s")
 
@@ -130,8 +147,9 @@ def _shingle_sets(docs: DataFrame, text: str, described: DataFrame, width: int)
         keep = np.concatenate([[0], np.cumsum(passes(sieve, values))])
         return pa.ListArray.from_arrays(pa.array(keep[bounds].astype(np.int32)), pa.array(values[np.diff(keep) > 0].view(np.int64)))
 
-    partners = described.select("mark", F.explode(F.arrow_udf(sift, "array<long>")("lead")).alias("s")) \
-        .join(shared, "s", "left_semi").select("mark").distinct()
+    partners = described.select("mark", "n", F.explode(F.arrow_udf(sift, "array<long>")("lead")).alias("s")) \
+        .join(shared, "s", "left_semi").groupBy("mark", "n").agg(F.count("*").alias("found")) \
+        .where(100 * (F.col("found") - 1) >= MORE_PERCENT * F.col("n") - 99)
     marks = make_sieve(partners, "mark")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +217,7 @@ def _groups(profiles: DataFrame, percent: int) -> DataFrame:
 
     left = store(profiles.select("node", "n", F.explode(F.slice("shingles", F.lit(1), F.col("room"))).alias("s"))
                  .withColumn("component", F.col("node")), "postings")
-    labels, picks = None, 1
+    labels, tested, picks = None, None, 1
     while True:
         open_ = left.groupBy("s").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
         left = store(left.join(open_.select(F.col("s").alias("_s")), F.col("s") == F.col("_s"), "left_semi"), "postings")
@@ -215,9 +233,11 @@ def _groups(profiles: DataFrame, percent: int) -> DataFrame:
                       .select(F.least("node", "node2").alias("x"), F.greatest("node", "node2").alias("y"),
                               F.least("component", "component2").alias("p"), F.greatest("component", "component2").alias("q"))
                       .distinct(), "pairs")
+        fresh = pairs if tested is None else pairs.join(tested, ["x", "y"], "left_anti")
+        tested = pairs.select("x", "y") if tested is None else tested.union(pairs.select("x", "y"))
         other = profiles.select(F.col("node").alias("y"), F.col("n").alias("n2"), F.col("room").alias("room2"),
                                 F.col("shingles").alias("shingles2"))
-        links = pairs.join(profiles, F.col("x") == F.col("node")).join(other, "y").where(_linked(percent)).select("p", "q")
+        links = fresh.join(profiles, F.col("x") == F.col("node")).join(other, "y").where(_linked(percent)).select("p", "q")
         merged = store(component_labels(links, "p", "q"), "merged")
         renamed = merged.select(F.col("node").alias("_from"), F.col("component").alias("_to"))
         now = F.coalesce("_to", "component")
@@ -227,7 +247,7 @@ def _groups(profiles: DataFrame, percent: int) -> DataFrame:
         done = chosen.select("_s", "node2")
         left = left.join(done, (F.col("s") == F.col("_s")) & (F.col("node") == F.col("node2")), "left_anti") \
             .join(renamed, F.col("component") == F.col("_from"), "left").select("node", "n", "s", now.alias("component"))
-        picks *= 4
+        picks *= 8
     return labels if labels is not None else profiles.select("node", F.col("node").alias("component")).limit(0)
 
 
