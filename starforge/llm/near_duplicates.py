@@ -215,7 +215,7 @@ def _groups(profiles: DataFrame, percent: int) -> DataFrame:
         table.write.parquet(path)
         return spark.read.parquet(path)
 
-    left = store(profiles.select("node", "n", F.explode(F.slice("shingles", F.lit(1), F.col("room"))).alias("s"))
+    left = store(profiles.select("node", "n", F.size("shingles").alias("c"), F.explode(F.slice("shingles", F.lit(1), F.col("room"))).alias("s"))
                  .withColumn("component", F.col("node")), "postings")
     labels, tested, picks = None, None, 1
     while True:
@@ -225,11 +225,13 @@ def _groups(profiles: DataFrame, percent: int) -> DataFrame:
             break
         # Texts of the groups with the largest labels: a group that has grown tends to have a small one.
         chosen = store(left.groupBy("s", F.pmod(F.xxhash64("node"), F.lit(picks)).alias("slot"))
-                       .agg(F.max(F.struct("component", "node", "n")).alias("x"))
+                       .agg(F.max(F.struct("component", "node", "n", "c")).alias("x"))
                        .select(F.col("s").alias("_s"), F.col("x.component").alias("component2"), F.col("x.node").alias("node2"),
-                               F.col("x.n").alias("n2")), "chosen")
+                               F.col("x.n").alias("n2"), F.col("x.c").alias("c2")), "chosen")
+        # Two sets have no more in common than either has in common with all others.
+        most = F.least("c", "c2")
         pairs = store(left.join(chosen, (F.col("s") == F.col("_s")) & (F.col("component") != F.col("component2"))
-                                & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")))
+                                & (100 * most >= percent * (F.col("n") + F.col("n2") - most)))
                       .select(F.least("node", "node2").alias("x"), F.greatest("node", "node2").alias("y"),
                               F.least("component", "component2").alias("p"), F.greatest("component", "component2").alias("q"))
                       .distinct(), "pairs")
@@ -246,7 +248,7 @@ def _groups(profiles: DataFrame, percent: int) -> DataFrame:
                        .union(merged.join(labels, "node", "left_anti").select("node", "component")), "labels")
         done = chosen.select("_s", "node2")
         left = left.join(done, (F.col("s") == F.col("_s")) & (F.col("node") == F.col("node2")), "left_anti") \
-            .join(renamed, F.col("component") == F.col("_from"), "left").select("node", "n", "s", now.alias("component"))
+            .join(renamed, F.col("component") == F.col("_from"), "left").select("node", "n", "c", "s", now.alias("component"))
         picks *= 8
     return labels if labels is not None else profiles.select("node", F.col("node").alias("component")).limit(0)
 
