@@ -16,32 +16,38 @@ from starforge.llm.line_dedup import drop_repeated_lines
 from starforge.llm.mixing import mix_documents
 from starforge.llm.near_duplicates import keep_one_per_group
 from starforge.llm.quality import drop_low_quality
+from starforge.llm.words import use_small_batches
 from starforge.session import scratch_dir
 from starforge.sources.raw import table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    use_small_batches(spark)
     return drop_low_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that an earlier document already has; wholly repeated ones go."""
+    use_small_batches(spark)
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    use_small_batches(spark)
     return keep_one_per_group(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
+    use_small_batches(spark)
     return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the final mix, once per epoch that takes them."""
+    use_small_batches(spark)
     return mix_documents(docs)
 
 

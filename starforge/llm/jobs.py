@@ -21,10 +21,12 @@ from . import (
     toxicity,
     url_filter,
     vector_search,
+    words,
 )
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    words.use_small_batches(spark)
     return spark.read.parquet(table_path(root, name))
 
 

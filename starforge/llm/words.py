@@ -15,6 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 PIECE_BYTES = 1 << 20
 GROUP_BYTES = 1 << 20
@@ -25,6 +26,12 @@ _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _PLACE_VALUE = _RNG.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python a few megabytes at a time, so that workers stay small beside the executor's heap."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def _table(separators: list[tuple[int, int]]) -> np.ndarray:
     inside = np.ones(256, dtype=bool)
     for first, last in separators:
