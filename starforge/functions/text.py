@@ -77,7 +77,7 @@ def title_case(c, delimiters: str = TITLE_CASE_DELIMITERS) -> Column:
     and the markers are taken out again.
     """
     cls = "".join("\\" + ch if ch in "[]\\^-" else ch for ch in delimiters)
-    marked = F.regexp_replace(F.lower(_col(c)), f"([\\s{cls}])", "$1" + _WORD_MARK.replace("\\", "\\\\"))
+    marked = F.regexp_replace(F.lower(_col(c)), f"(?U)([\\s{cls}])", "$1" + _WORD_MARK.replace("\\", "\\\\"))
     return F.replace(F.initcap(marked), F.lit(_WORD_MARK), F.lit(""))
 
 

@@ -3,8 +3,8 @@
 Matching uses deletion neighbourhoods: two keys within edit distance k share
 a variant obtained by deleting at most k characters from each, so keys are
 joined only on shared (block, variant) values, and the candidates are then
-verified with the exact Levenshtein distance.  Components are found by
-iterative minimum-label propagation over the match graph.
+verified with the exact Levenshtein distance.  Components of the match graph
+are labelled by their smallest key.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from .components import component_labels
 
 
 def _deletions(s: Column) -> Column:
@@ -56,26 +56,14 @@ def near_duplicate_pairs(keys: DataFrame, block: Sequence[str], key: str, max_di
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, block: Sequence[str], key: str,
-                         src: str, dst: str, max_rounds: int = 100) -> DataFrame:
+                         src: str, dst: str) -> DataFrame:
     """Label every node with the smallest key of its component (within its block).
 
     ``nodes`` has block columns and ``key``; ``edges`` has block columns, ``src``
-    and ``dst``.  Each round every node takes the minimum label among itself and
-    its neighbours; rounds stop when no label changes (at most the graph's
-    diameter).  Lineage is cut with a checkpoint each round.
+    and ``dst``.
     """
-    checkpoint_root(nodes.sparkSession)
-    both = edges.select(*block, F.col(src).alias("_from"), F.col(dst).alias("_to")).unionByName(
-        edges.select(*block, F.col(dst).alias("_from"), F.col(src).alias("_to"))).distinct()
-    labels = nodes.select(*block, key, F.col(key).alias("_label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        sent = (both.join(labels.withColumnRenamed(key, "_from"), list(block) + ["_from"], "inner")
-                .select(*block, F.col("_to").alias(key), "_label"))
-        merged = labels.unionByName(sent).groupBy(*block, key).agg(F.min("_label").alias("_label"))
-        merged = merged.checkpoint(eager=True)
-        changed = (merged.join(labels.withColumnRenamed("_label", "_old"), list(block) + [key], "inner")
-                   .where(F.col("_label") != F.col("_old")).limit(1).count())
-        labels = merged
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("_label", "component")
+    ends = [F.struct(*block, F.col(c).alias(key)).alias(n) for c, n in ((src, "_from"), (dst, "_to"))]
+    labels = component_labels(edges.select(*ends), "_from", "_to")
+    return (nodes.select(*block, key, F.struct(*block, key).alias("_node")).distinct()
+            .join(labels, F.col("_node") == F.col("node"), "left")
+            .select(*block, key, F.coalesce(F.col("component")[key], F.col(key)).alias("component")))

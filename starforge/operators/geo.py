@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.flags import flag, in_box
-from .keys import positions_within_groups
-from .stats import EXACT_GROUP_LIMIT, _guard_condition, hot_guard_keys, sorted_group_quantiles
+from .stats import group_quantiles
 
 BRAZIL_LAT = (-35.0, 5.0)
 BRAZIL_LNG = (-75.0, -30.0)
@@ -18,56 +17,24 @@ BRAZIL_LNG = (-75.0, -30.0)
 def consolidate_points(points: DataFrame, groups: Sequence[str], lat: str, lng: str, label: str,
                        lat_name: str = "consolidated_lat", lng_name: str = "consolidated_lng",
                        count_name: str = "original_coordinate_count",
-                       label_name: str | None = None, guard: Sequence[str] | None = None,
-                       limit: int = EXACT_GROUP_LIMIT) -> DataFrame:
+                       label_name: str | None = None) -> DataFrame:
     """One median point per group.
 
     The exact median of ``lat`` and of ``lng`` (taken separately, repeated points
     counting), the group's row count, and ``label`` of a row at the smallest
-    (lat, lng).  Ordinary groups take one aggregate pass; groups under a
-    ``guard`` key (e.g. the zip) holding more rows than the exact-aggregate
-    limit are numbered with a range-partitioned sort instead, so a zip that
-    holds a large share of all points is spread over many tasks.
+    (lat, lng).
     """
     label_name = label_name or label
-    guard = list(guard or groups)
-    rows = points.select(*groups, lat, lng, label)
-    hot = hot_guard_keys(rows, guard, limit)
-    cold = rows.where(~_guard_condition(guard, hot)) if hot else rows
-    parts = [cold.groupBy(*groups).agg(
+    out = points.groupBy(*groups).agg(
         F.min(F.struct(lat, lng, F.col(label).alias("_v"))).getField("_v").alias(label_name),
-        F.percentile(F.col(lat), F.lit(0.5)).alias(lat_name),
-        F.percentile(F.col(lng), F.lit(0.5)).alias(lng_name),
-        F.count(F.lit(1)).cast("long").alias(count_name))]
-    if hot:
-        hot_rows = rows.where(_guard_condition(guard, hot))
-        parts.append(_sorted_consolidation(hot_rows, groups, lat, lng, label, lat_name, lng_name, count_name,
-                                           label_name))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        F.count(F.lit(1)).cast("long").alias(count_name))
+    for column, name in ((lat, lat_name), (lng, lng_name)):
+        own = {g: f"_{name}_{k}" for k, g in enumerate(groups)}
+        medians = group_quantiles(points, groups, column, {name: 0.5}).withColumnsRenamed(own)
+        out = out.join(medians, [F.col(g).eqNullSafe(F.col(n)) for g, n in own.items()], "left").drop(*own.values())
     return out.select(*groups, label_name, lat_name, lng_name, count_name)
 
 
-def _sorted_consolidation(rows: DataFrame, groups, lat, lng, label, lat_name, lng_name, count_name,
-                          label_name) -> DataFrame:
-    pos = positions_within_groups(rows, groups, [F.col(lat).asc(), F.col(lng).asc(), F.col(label).asc()],
-                                  name="_pos", size_name="_n")
-    lo = F.floor((F.col("_n") - 1) / 2) + 1
-    hi = F.ceil((F.col("_n") - 1) / 2) + 1
-    picked = pos.where((F.col("_pos") == 1) | (F.col("_pos") == lo) | (F.col("_pos") == hi))
-    by_lat = picked.groupBy(*groups).agg(
-        ((F.max(F.when(F.col("_pos") == lo, F.col(lat))) + F.max(F.when(F.col("_pos") == hi, F.col(lat)))) / 2)
-        .alias(lat_name),
-        F.max("_n").cast("long").alias(count_name),
-        F.max(F.when(F.col("_pos") == 1, F.struct(F.col(label).alias("v")))).getField("v").alias(label_name),
-    )
-    by_lng = sorted_group_quantiles(rows, groups, lng, {lng_name: 0.5})
-    renamed = by_lng.select(*[F.col(g).alias(f"_m_{g}") for g in groups], lng_name)
-    cond = [by_lat[g].eqNullSafe(renamed[f"_m_{g}"]) for g in groups]
-    return by_lat.join(renamed, cond, "left").select(*groups, label_name, lat_name, lng_name, count_name)
-
-
 def repair_coordinates(points: DataFrame, lat: str, lng: str,
                        lat_range=BRAZIL_LAT, lng_range=BRAZIL_LNG) -> DataFrame:
     """Repair points outside the box: sign errors first, then lost decimal points.

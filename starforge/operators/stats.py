@@ -1,12 +1,10 @@
 """Exact and approximate order statistics per group.
 
-Exact quantiles run on Spark's ``percentile`` aggregate, which keeps a group's
-distinct values in one hash map.  That is right for ordinary groups but not
-for a hot one (a key holding a large share of all rows), so groups are first
-checked against a size limit on a cheap guard key; rows of oversized guard
-keys take a sort-based path instead, where rows are numbered inside their
-group by a range-partitioned sort (see ``keys``) that spreads one group over
-many tasks, and only the rows at the ranks a quantile needs are kept.
+Exact quantiles count the rows of each (group, value), so repeated values cost
+nothing further, and find the values at the wanted ranks from running totals.
+The counts are range-partitioned by group and value, and each partition adds up
+its own part of a group, so a group with most of the rows is spread over many
+tasks like any other data.
 """
 
 from __future__ import annotations
@@ -14,33 +12,10 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .keys import positions_within_groups
-
-# Largest number of rows a guard key may hold before its groups leave the
-# hash-map aggregate for the sort-based path.
-EXACT_GROUP_LIMIT = 2_000_000
-
-
-def hot_guard_keys(df: DataFrame, guard: Sequence[str], limit: int = EXACT_GROUP_LIMIT) -> list[tuple]:
-    """Guard-key values holding more than ``limit`` rows.
-
-    At most (rows / limit) values can qualify, so the list is bounded.
-    """
-    sizes = df.groupBy(*guard).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit)
-    return [tuple(r[g] for g in guard) for r in sizes.collect()]
-
-
-def _guard_condition(guard: Sequence[str], keys: list[tuple]) -> Column:
-    cond = F.lit(False)
-    for key in keys:
-        match = F.lit(True)
-        for g, v in zip(guard, key):
-            match = match & F.col(g).eqNullSafe(F.lit(v))
-        cond = cond | match
-    return cond
+from ..session import checkpoint_root
 
 
 def _interpolate(lo_v: Column, hi_v: Column, n: Column, p: float) -> Column:
@@ -50,62 +25,49 @@ def _interpolate(lo_v: Column, hi_v: Column, n: Column, p: float) -> Column:
     return lo_v + (h - F.floor(h)) * (hi_v - lo_v)
 
 
-def sorted_group_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float],
-                           count_name: str | None = None) -> DataFrame:
-    """Exact quantiles by numbering rows inside groups (hot-group safe)."""
-    vals = df.select(*groups, value).where(F.col(value).isNotNull())
-    pos = positions_within_groups(vals, groups, [F.col(value).asc()], name="_pos", size_name="_n")
-    needed = F.lit(False)
-    for p in probs.values():
-        h = (F.col("_n") - 1) * F.lit(p)
-        needed = needed | (F.col("_pos") == F.floor(h) + 1) | (F.col("_pos") == F.ceil(h) + 1)
-    aggs = [F.max("_n").alias("_n")]
-    for k, p in probs.items():
-        h = (F.col("_n") - 1) * F.lit(p)
-        aggs.append(F.max(F.when(F.col("_pos") == F.floor(h) + 1, F.col(value))).alias(f"_{k}_lo"))
-        aggs.append(F.max(F.when(F.col("_pos") == F.ceil(h) + 1, F.col(value))).alias(f"_{k}_hi"))
-    agg = pos.where(needed).groupBy(*groups).agg(*aggs)
-    cols = [F.col(g) for g in groups]
-    cols += [_interpolate(F.col(f"_{k}_lo"), F.col(f"_{k}_hi"), F.col("_n"), p).alias(k) for k, p in probs.items()]
-    if count_name:
-        cols.append(F.col("_n").cast("long").alias(count_name))
-    return agg.select(*cols)
+def ranked_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Distinct non-NULL values per group with the ranks they hold.
+
+    Returns the groups, ``value``, ``_before`` and ``_upto`` (rows with smaller,
+    and with smaller or equal values) and ``_n`` (all rows of the group).
+    """
+    checkpoint_root(df.sparkSession)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("_rows"))
+    ranged = counts.repartitionByRange(*groups, value).withColumn("_part", F.spark_partition_id()).checkpoint()
+    parts = ranged.groupBy(*groups, "_part").agg(F.sum("_rows").alias("_own"))
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    names = {g: f"_group{k}" for k, g in enumerate([*groups, "_part"])}
+    parts = parts.withColumns({"_earlier": F.coalesce(F.sum("_own").over(earlier), F.lit(0)),
+                               "_n": F.sum("_own").over(whole)}).drop("_own").withColumnsRenamed(names)
+    match = [F.col(g).eqNullSafe(F.col(n)) for g, n in names.items()]
+    running = F.sum("_rows").over(Window.partitionBy(*groups, "_part").orderBy(value))
+    return (ranged.withColumn("_running", running).join(parts, match)
+            .withColumn("_upto", F.col("_earlier") + F.col("_running"))
+            .select(*groups, value, (F.col("_upto") - F.col("_rows")).alias("_before"), "_upto", "_n"))
 
 
 def group_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float],
-                    count_name: str | None = None, guard: Sequence[str] | None = None,
-                    limit: int = EXACT_GROUP_LIMIT) -> DataFrame:
+                    count_name: str | None = None) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly between ranks.
 
     For fraction p over n sorted non-NULL values the result is
     x[lo] + (h - lo) (x[hi] - x[lo]) with h = (n - 1) p (0-based ranks); the
-    median of an even count is the mean of the two middle values.  ``guard``
-    names a coarser key (a subset of, or implied by, ``groups``) whose sizes
-    are checked first; it defaults to ``groups``.
+    median of an even count is the mean of the two middle values.  Groups
+    without a value are left out.
     """
-    guard = list(guard or groups)
-    hot = hot_guard_keys(df, guard, limit) if groups else [()]
-    vals = df.select(*groups, value).where(F.col(value).isNotNull())
-    parts = []
-    if groups:
-        cold = vals.where(~_guard_condition(guard, hot)) if hot else vals
-        agg = [F.percentile(F.col(value), F.lit(p)).alias(k) for k, p in probs.items()]
-        if count_name:
-            agg.append(F.count(F.lit(1)).cast("long").alias(count_name))
-        parts.append(cold.groupBy(*groups).agg(*agg))
-    if hot:
-        hot_rows = vals.where(_guard_condition(guard, hot)) if groups else vals
-        parts.append(sorted_group_quantiles(hot_rows, groups, value, probs, count_name))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def group_median(df: DataFrame, groups: Sequence[str], value: str, name: str | None = None,
-                 count_name: str | None = None, guard: Sequence[str] | None = None) -> DataFrame:
-    """Exact interpolated median of ``value`` per group (repeated values count)."""
-    return group_quantiles(df, groups, value, {name or value: 0.5}, count_name=count_name, guard=guard)
+    aggs = [F.max("_n").alias("_n")]
+    for k, p in probs.items():
+        h = (F.col("_n") - 1) * F.lit(p)
+        for side, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            held = (F.col("_before") <= rank) & (rank < F.col("_upto"))
+            aggs.append(F.max(F.when(held, F.col(value))).alias(f"_{k}_{side}"))
+    found = ranked_values(df, groups, value).groupBy(*groups).agg(*aggs)
+    cols = [F.col(g) for g in groups]
+    cols += [_interpolate(F.col(f"_{k}_lo"), F.col(f"_{k}_hi"), F.col("_n"), p).alias(k) for k, p in probs.items()]
+    if count_name:
+        cols.append(F.col("_n").cast("long").alias(count_name))
+    return found.select(*cols)
 
 
 def approx_group_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: dict[str, float],

@@ -54,7 +54,7 @@ def upsert_batch(spark: SparkSession, fact_path: str, staging_path: str, batch_l
     kept = touched.join(new.select(*KEY), KEY, "left_anti")
     merged = kept.unionByName(new)
     merged.write.mode("overwrite").parquet(staging_path + "/merged")
-    (spark.read.parquet(staging_path + "/merged").repartition(MONTH)
+    (spark.read.parquet(staging_path + "/merged").repartitionByRange(MONTH, "order_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(fact_path))
 

@@ -196,7 +196,7 @@ def fact_order_items_conformed(spark, root):
     m = _models(spark, root)
     path = scratch_dir(spark, "fact_conformed")
     df = m.get("fact_order_items_conformed")
-    return sink_partitioned(df, path, "purchase_date").select(*C.CONFORMED_COLUMNS)
+    return sink_partitioned(df, path, "purchase_date", "order_id").select(*C.CONFORMED_COLUMNS)
 
 
 def translate_categories(spark, root):

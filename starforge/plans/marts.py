@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import labels as L
 from ..functions.dates import date_key, date_names, date_parts, date_spine
 from ..functions.flags import flag, safe_percentage
+from ..functions.text import pad_code
 from ..operators.keys import surrogate_key
 
 
@@ -152,11 +153,13 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
 
 
 def fact_order_items(items: DataFrame, orders: DataFrame, payments: DataFrame, customers: DataFrame,
-                     products: DataFrame, sellers: DataFrame, geo: DataFrame, run_ts: Column) -> DataFrame:
+                     products: DataFrame, sellers: DataFrame, geo: DataFrame, latest_sellers: DataFrame,
+                     run_ts: Column) -> DataFrame:
     """Order-line fact with dimension keys, date keys, payment rollups and labels.
 
-    Keeps the source model's grain: re-sent sellers and zips with several
-    (city, state) rows multiply lines (the conformed fact has the true grain).
+    One row per order line whose order, customer, product and seller are known.
+    A zip with several (city, state) rows gives its first geolocation key, and a
+    seller sent in several batches the key of its latest row.
     """
     header = orders.select(
         "order_id", "customer_id",
@@ -173,12 +176,18 @@ def fact_order_items(items: DataFrame, orders: DataFrame, payments: DataFrame, c
     header = header.join(payment_rollup(payments), "order_id", "left")
     cust = customers.select("customer_id", "customer_sk", F.col("customer_zip_code_prefix").alias("_czip"))
     header = header.join(cust, "customer_id", "inner")
-    geo_keys = geo.select(F.col("geolocation_zip_code_prefix").alias("_czip"), "geolocation_sk")
+    geo_keys = geo.groupBy(F.col("geolocation_zip_code_prefix").alias("_czip")) \
+        .agg(F.min("geolocation_sk").alias("geolocation_sk"))
     header = header.join(geo_keys, "_czip", "left")
+    current = latest_sellers.select(F.col("seller_id").alias("_latest"),
+                                    pad_code("seller_zip_code_prefix").alias("_latest_zip"))
+    at_latest = F.col("seller_zip_code_prefix").eqNullSafe(F.col("_latest_zip"))
+    seller_keys = sellers.join(current, F.col("seller_id") == F.col("_latest"), "left") \
+        .groupBy("seller_id").agg(F.min_by("seller_sk", F.struct(~at_latest, "seller_sk")).alias("seller_sk"))
     lines = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     f = (lines.join(header, "order_id", "inner")
          .join(products.select("product_id", "product_sk"), "product_id", "inner")
-         .join(sellers.select("seller_id", "seller_sk"), "seller_id", "inner"))
+         .join(seller_keys, "seller_id", "inner"))
     rows = f.select(
         "customer_sk", "product_sk", "seller_sk", "geolocation_sk",
         "order_purchase_date_sk", "order_approved_date_sk", "order_shipped_date_sk",
@@ -192,4 +201,4 @@ def fact_order_items(items: DataFrame, orders: DataFrame, payments: DataFrame, c
         L.delivery_speed_category("delivery_days").alias("delivery_performance_category"),
         L.approval_speed_category("approval_delay_hours").alias("approval_speed_category"),
         run_ts.alias("created_at"))
-    return surrogate_key(rows, ["order_id", "order_item_id", "geolocation_sk", "seller_sk"], "fact_order_item_sk")
+    return surrogate_key(rows, ["order_id", "order_item_id"], "fact_order_item_sk")

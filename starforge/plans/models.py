@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.raw import read_raw, spread_small_splits
+from ..sources.raw import read_raw
 from . import conformed as C
 from . import intermediate as I
 from . import marts as M
@@ -35,10 +35,10 @@ class Models:
         return F.lit(self.run_time).cast("timestamp")
 
     def raw(self, name: str) -> DataFrame:
-        """A raw table with its declared schema, spread over all cores when read as few splits."""
+        """A raw table with its declared schema."""
         key = f"raw:{name}"
         if key not in self._cache:
-            self._cache[key] = spread_small_splits(read_raw(self.spark, self.root, name))
+            self._cache[key] = read_raw(self.spark, self.root, name)
         return self._cache[key]
 
     def raw_as_stored(self, name: str) -> DataFrame:
@@ -142,7 +142,7 @@ class Models:
         return M.fact_order_items(self.get("stg_order_items"), self.get("int_orders_enriched"),
                                   self.get("int_payments_cleaned"), self.get("dim_customers"),
                                   self.get("dim_products"), self.get("dim_sellers"),
-                                  self.get("dim_geolocation"), self.ts)
+                                  self.get("dim_geolocation"), self.get("sellers_latest_batch"), self.ts)
 
     # conformed star
     def _build_sellers_latest_batch(self):

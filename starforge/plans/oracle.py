@@ -643,35 +643,6 @@ zip_points AS (
     count(*) AS original_coordinate_count
   FROM stg_geolocation GROUP BY 1, 2, 3)"""
 
-MISSING = f"""
-{ZIP_POINTS}, {STG_CUST}, {STG_SELL},
-both_sides AS (
-  SELECT customer_zip_code_prefix AS z, customer_city_normalized AS cn, customer_city_original AS co,
-    customer_state AS st, 'customer' AS src FROM stg_customers
-  UNION ALL
-  SELECT seller_zip_code_prefix, seller_city_normalized, seller_city_original, seller_state, 'seller'
-  FROM stg_sellers),
-missing AS (
-  SELECT z, cn, co, st, string_agg(DISTINCT src, ',' ORDER BY src) AS found_in_sources
-  FROM both_sides b WHERE NOT EXISTS (SELECT 1 FROM zip_points p WHERE p.geolocation_zip_code_prefix = b.z)
-  GROUP BY z, cn, co, st),
-city AS (
-  SELECT geolocation_city_normalized AS cn, geolocation_state AS st, avg(consolidated_lat) AS la,
-    avg(consolidated_lng) AS ln, count(*) AS zip_codes_in_city
-  FROM zip_points GROUP BY 1, 2 HAVING count(*) >= 3),
-state AS (
-  SELECT geolocation_state AS st, avg(consolidated_lat) AS la, avg(consolidated_lng) AS ln,
-    count(DISTINCT geolocation_city_normalized) AS cities_in_state
-  FROM zip_points GROUP BY 1),
-imputed AS (
-  SELECT m.z AS geolocation_zip_code_prefix, m.cn AS geolocation_city_normalized,
-    m.co AS geolocation_city_original, m.st AS geolocation_state,
-    coalesce(c.la, s.la) AS consolidated_lat, coalesce(c.ln, s.ln) AS consolidated_lng,
-    CASE WHEN c.la IS NOT NULL THEN 'estimated_from_city_average'
-         WHEN s.la IS NOT NULL THEN 'estimated_from_state_average' END AS coordinate_source,
-    m.found_in_sources, c.zip_codes_in_city, s.cities_in_state
-  FROM missing m LEFT JOIN city c ON m.cn = c.cn AND m.st = c.st LEFT JOIN state s ON m.st = s.st)"""
-
 PRIMARY = f"""
 {STG_GEO},
 keyed AS (
@@ -704,8 +675,6 @@ SELECT geolocation_zip_code_prefix, geolocation_city_normalized, geolocation_sta
   CAST(CASE WHEN consolidated_lat BETWEEN -35 AND 5 AND consolidated_lng BETWEEN -75 AND -30 THEN 1 ELSE 0 END
        AS BIGINT) AS valid_brazil_coordinates
 FROM zip_points""",
-    "missing_zip_imputation": f"""WITH {MISSING}
-SELECT * FROM imputed WHERE consolidated_lat IS NOT NULL AND consolidated_lng IS NOT NULL""",
     "canonical_city_names": """
 SELECT city_raw, city_key(city_raw) AS city_key FROM (
   SELECT customer_city AS city_raw FROM raw_customers UNION SELECT seller_city FROM raw_sellers
@@ -738,77 +707,6 @@ SELECT seller_id, seller_zip_code_prefix, seller_city_original, seller_state AS
 FROM stg_sellers""",
 }
 
-CUSTOMERS_CLEANED = f"""
-{STG_CUST}, {STG_ORDERS}, {STG_ITEMS},
-stats AS (
-  SELECT c.customer_id, max(o.order_approved_at) AS last_order_date, count(o.order_id) AS total_orders,
-    sum(coalesce(i.price, 0) + coalesce(i.freight_value, 0)) AS total_order_value
-  FROM stg_customers c LEFT JOIN stg_orders o ON c.customer_id = o.customer_id
-  LEFT JOIN stg_order_items i ON o.order_id = i.order_id GROUP BY c.customer_id),
-ranked AS (
-  SELECT c.*, s.last_order_date, coalesce(s.total_orders, 0) AS total_orders,
-    coalesce(s.total_order_value, 0) AS total_order_value,
-    (CASE WHEN c.customer_zip_code_prefix IS NOT NULL THEN 1 ELSE 0 END
-     + CASE WHEN c.customer_city_original IS NOT NULL THEN 1 ELSE 0 END
-     + CASE WHEN c.customer_state IS NOT NULL THEN 1 ELSE 0 END) AS complete_fields_count
-  FROM stg_customers c LEFT JOIN stats s ON c.customer_id = s.customer_id),
-customers_cleaned AS (
-  SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city_original,
-    customer_state AS customer_state_original,
-    trim(regexp_replace(title_case(coalesce(customer_city_original, '')), '\\s+', ' ', 'g'))
-      AS customer_city_normalized,
-    trim(regexp_replace(upper(coalesce(customer_state, '')), '\\s+', ' ', 'g')) AS customer_state_normalized,
-    {REGION.format(s='customer_state')} AS customer_region,
-    CAST(total_orders AS BIGINT) AS total_orders, CAST(total_order_value AS DOUBLE) AS total_order_value,
-    last_order_date, CAST(complete_fields_count AS BIGINT) AS complete_fields_count,
-    row_number() OVER (PARTITION BY customer_unique_id ORDER BY last_order_date DESC NULLS LAST,
-      complete_fields_count DESC, total_order_value DESC, customer_id) = 1 AS is_master_customer,
-    count(*) OVER (PARTITION BY customer_unique_id) AS duplicate_count
-  FROM ranked)"""
-
-TEXT_REFERENCE_SQL["int_customers_cleaned"] = f"""WITH {CUSTOMERS_CLEANED}
-SELECT *, 'section_6_deduplication_v1' AS cleaning_version FROM customers_cleaned"""
-
-TEXT_REFERENCE_SQL["customer_lifetime"] = f"""WITH {CUSTOMERS_CLEANED},
-lines AS (SELECT order_id, count(*) AS items, sum(coalesce(price, 0) + coalesce(freight_value, 0)) AS value
-          FROM stg_order_items GROUP BY order_id),
-person_orders AS (
-  SELECT coalesce(c.customer_unique_id, c.customer_id) AS person_key, o.order_id, o.order_purchase_timestamp,
-    l.items, l.value
-  FROM stg_customers c JOIN stg_orders o ON c.customer_id = o.customer_id LEFT JOIN lines l ON o.order_id = l.order_id),
-people AS (SELECT coalesce(customer_unique_id, customer_id) AS person_key, count(*) AS records
-           FROM stg_customers GROUP BY 1),
-masters AS (SELECT coalesce(customer_unique_id, customer_id) AS person_key, min(customer_id) AS master_customer_id
-            FROM customers_cleaned WHERE customer_unique_id IS NULL OR is_master_customer GROUP BY 1),
-agg AS (SELECT person_key, count(DISTINCT order_id) AS orders, coalesce(sum(items), 0) AS items,
-          coalesce(sum(value), 0) AS total_value, min(order_purchase_timestamp) AS first_purchase,
-          max(order_purchase_timestamp) AS last_purchase FROM person_orders GROUP BY 1)
-SELECT p.person_key, m.master_customer_id, p.records, coalesce(a.orders, 0) AS orders,
-  coalesce(a.items, 0) AS items, CAST(coalesce(a.total_value, 0) AS DOUBLE) AS total_value,
-  a.first_purchase, a.last_purchase
-FROM people p LEFT JOIN masters m ON p.person_key = m.person_key LEFT JOIN agg a ON p.person_key = a.person_key"""
-
-TEXT_REFERENCE_SQL["int_geolocation_consolidated"] = f"""WITH {MISSING},
-unioned AS (
-  SELECT geolocation_zip_code_prefix, geolocation_city_normalized, geolocation_city_original, geolocation_state,
-    consolidated_lat, consolidated_lng, original_coordinate_count, 'existing_consolidated' AS coordinate_source,
-    CAST(NULL AS VARCHAR) AS found_in_sources, CAST(NULL AS BIGINT) AS zip_codes_in_city,
-    CAST(NULL AS BIGINT) AS cities_in_state
-  FROM zip_points
-  UNION ALL
-  SELECT geolocation_zip_code_prefix, geolocation_city_normalized, geolocation_city_original, geolocation_state,
-    consolidated_lat, consolidated_lng, 1, coordinate_source, found_in_sources, zip_codes_in_city, cities_in_state
-  FROM imputed WHERE consolidated_lat IS NOT NULL AND consolidated_lng IS NOT NULL)
-SELECT *, CAST(CASE WHEN consolidated_lat BETWEEN -35 AND 5 AND consolidated_lng BETWEEN -75 AND -30 THEN 1 ELSE 0
-                    END AS BIGINT) AS valid_brazil_coordinates,
-  CASE coordinate_source WHEN 'existing_consolidated' THEN 'high' WHEN 'estimated_from_city_average' THEN 'medium'
-       WHEN 'estimated_from_state_average' THEN 'low' ELSE 'none' END AS coordinate_confidence,
-  CASE coordinate_source WHEN 'existing_consolidated' THEN 'Exact Location'
-       WHEN 'estimated_from_city_average' THEN 'City Center Estimate'
-       WHEN 'estimated_from_state_average' THEN 'State Center Estimate' ELSE 'No Coordinates' END
-    AS location_accuracy_description
-FROM unioned"""
-
 TEXT_REFERENCE_SQL["stg_sellers"] = f"""WITH {STG_SELL}
 SELECT seller_id, seller_zip_code_prefix, seller_city_normalized, seller_city_original, seller_state,
   _sdc_batched_at,
@@ -860,39 +758,6 @@ SELECT model, kind, count(*) AS checks, count(*) FILTER (WHERE status = 'pass')
   count(*) FILTER (WHERE status = 'pass') / count(*) AS pass_rate
 FROM k GROUP BY GROUPING SETS ((model), (kind), ())"""
 
-ORACLE_SQL["customer_lifetime"] = f"""WITH {STG_CUSTOMER_STATES}, {STG_ORDERS}, {STG_ITEMS},
-stats AS (
-  SELECT c.customer_id, max(o.order_approved_at) AS last_order_date,
-    sum(coalesce(i.price, 0) + coalesce(i.freight_value, 0)) AS total_order_value
-  FROM raw_customers c LEFT JOIN stg_orders o ON c.customer_id = o.customer_id
-  LEFT JOIN stg_order_items i ON o.order_id = i.order_id GROUP BY c.customer_id),
-ranked AS (
-  SELECT c.customer_id, c.customer_unique_id, s.last_order_date, coalesce(s.total_order_value, 0) AS v,
-    (CASE WHEN c.customer_zip_code_prefix IS NOT NULL THEN 1 ELSE 0 END
-     + CASE WHEN c.customer_city IS NOT NULL THEN 1 ELSE 0 END
-     + CASE WHEN c.customer_state IS NOT NULL THEN 1 ELSE 0 END) AS complete
-  FROM raw_customers c LEFT JOIN stats s ON c.customer_id = s.customer_id),
-flagged AS (
-  SELECT *, row_number() OVER (PARTITION BY customer_unique_id ORDER BY last_order_date DESC NULLS LAST,
-    complete DESC, v DESC, customer_id) = 1 AS is_master FROM ranked),
-lines AS (SELECT order_id, count(*) AS items, sum(coalesce(price, 0) + coalesce(freight_value, 0)) AS value
-          FROM stg_order_items GROUP BY order_id),
-person_orders AS (
-  SELECT coalesce(c.customer_unique_id, c.customer_id) AS person_key, o.order_id, o.order_purchase_timestamp,
-    l.items, l.value
-  FROM raw_customers c JOIN stg_orders o ON c.customer_id = o.customer_id LEFT JOIN lines l ON o.order_id = l.order_id),
-people AS (SELECT coalesce(customer_unique_id, customer_id) AS person_key, count(*) AS records
-           FROM raw_customers GROUP BY 1),
-masters AS (SELECT coalesce(customer_unique_id, customer_id) AS person_key, min(customer_id) AS master_customer_id
-            FROM flagged WHERE customer_unique_id IS NULL OR is_master GROUP BY 1),
-agg AS (SELECT person_key, count(DISTINCT order_id) AS orders, coalesce(sum(items), 0) AS items,
-          coalesce(sum(value), 0) AS total_value, min(order_purchase_timestamp) AS first_purchase,
-          max(order_purchase_timestamp) AS last_purchase FROM person_orders GROUP BY 1)
-SELECT p.person_key, m.master_customer_id, p.records, coalesce(a.orders, 0) AS orders,
-  coalesce(a.items, 0) AS items, CAST(coalesce(a.total_value, 0) AS DOUBLE) AS total_value,
-  a.first_purchase, a.last_purchase
-FROM people p LEFT JOIN masters m ON p.person_key = m.person_key LEFT JOIN agg a ON p.person_key = a.person_key"""
-
 ORACLE_SQL["sample_anomalies"] = f"""WITH {STG_ORDERS}, {STG_ITEMS}, {STG_PAYMENTS}, {STG_REVIEWS},
 flagged AS (
   SELECT 'valid_approval_sequence' AS rule, order_id AS row_key FROM stg_orders_flagged

@@ -20,21 +20,3 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
         raise KeyError(f"unknown raw table {name!r}")
     return spark.read.schema(RAW_DDL[name]).parquet(table_path(root, name))
 
-
-def source_scan(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Resolve a logical source name and read the requested columns."""
-    df = read_raw(spark, root, name)
-    return df.select(*columns) if columns else df
-
-
-def spread_small_splits(df: DataFrame) -> DataFrame:
-    """Spread a source read as fewer splits than the cluster has cores.
-
-    A table stored as one or a few large row groups is scanned by as many
-    tasks, which leaves text normalisation and parsing on a handful of cores.
-    When the scan has fewer partitions than the default parallelism, rows are
-    spread round-robin over all cores.  A large source arrives as many splits
-    and is returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)

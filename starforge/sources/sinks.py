@@ -20,65 +20,55 @@ def ensure_layer(spark: SparkSession, layer: str, warehouse: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{warehouse.rstrip('/')}/{layer}'")
 
 
-def cluster_rows(df: DataFrame, cols: Sequence[str], by_range: bool = False) -> DataFrame:
-    """Co-locate rows by ``cols`` and sort each file by them.
+def cluster_rows(df: DataFrame, cols: Sequence[str], unique: str) -> DataFrame:
+    """Give each file a contiguous range of ``cols`` and sort it by them.
 
-    Hash partitioning puts equal keys in one file without a sampling pass;
-    ``by_range`` gives each file a contiguous key range instead, which keeps
-    the file count low when the leading column is also a directory partition.
+    The ``unique`` key ends the range key, so rows that share all of ``cols``
+    still spread over as many tasks as their number asks for.
     """
-    exprs = [F.col(c).asc_nulls_first() for c in cols]
-    spread = df.repartitionByRange(*exprs) if by_range else df.repartition(*[F.col(c) for c in cols])
-    return spread.sortWithinPartitions(*exprs)
+    exprs = [F.col(c).asc_nulls_first() for c in [*cols, unique]]
+    return df.repartitionByRange(*exprs).sortWithinPartitions(*exprs)
 
 
 def sink_table(df: DataFrame, layer: str, name: str, warehouse: str,
                cluster_by: Sequence[str] | None = None, partition_by: str | None = None) -> DataFrame:
     """Fully replace table ``layer.name`` and return the stored table.
 
-    ``cluster_by`` range-partitions and sorts rows before writing;
+    The rows are written under ``warehouse`` and then registered in the catalog,
+    so a folder left by an earlier or interrupted run is simply replaced.  The
+    first column is the unique key that ends the range key of ``cluster_by``.
     ``partition_by`` names a column that becomes the directory partition (a
     NULL value gets its own partition directory).
     """
     spark = df.sparkSession
     ensure_layer(spark, layer, warehouse)
-    out = df
+    keys = ([partition_by] if partition_by else []) + list(cluster_by or [])
+    out = cluster_rows(df, keys, df.columns[0]) if keys else df
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    path = f"{warehouse.rstrip('/')}/{layer}/{name}"
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    table = f"`{layer}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     if partition_by:
-        keys = [partition_by] + list(cluster_by or [])
-        out = cluster_rows(out, keys, by_range=True)
-    elif cluster_by:
-        out = cluster_rows(out, cluster_by)
-    writer = out.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.saveAsTable(f"`{layer}`.`{name}`")
-    return spark.table(f"`{layer}`.`{name}`")
+        spark.catalog.recoverPartitions(table)
+    return spark.table(table)
 
 
-def sink_partitioned(df: DataFrame, path: str, date_col: str, grain: str = "month",
-                     partition_col: str = "purchase_month", cluster_by: Sequence[str] | None = None) -> DataFrame:
+def sink_partitioned(df: DataFrame, path: str, date_col: str, unique: str, grain: str = "month",
+                     partition_col: str = "purchase_month") -> DataFrame:
     """Write ``df`` partitioned by the month (or year) of ``date_col`` to ``path``.
 
-    With dynamic partition overwrite only the partitions present in ``df`` are
-    replaced.  Returns the stored rows.
+    Within a month rows are spread by ``unique``.  With dynamic partition
+    overwrite only the partitions present in ``df`` are replaced.  Returns the
+    stored rows.
     """
     unit = {"month": "month", "year": "year"}[grain]
     keyed = df.withColumn(partition_col, F.trunc(F.col(date_col), unit))
-    ordered = cluster_rows(keyed, [partition_col] + list(cluster_by or []), by_range=True)
-    ordered.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    cluster_rows(keyed, [partition_col], unique).write.mode("overwrite").partitionBy(partition_col).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def store_failures(failures: dict[str, DataFrame], path: str) -> dict[str, str]:
-    """Persist each check's failing rows as its own Parquet table, replacing earlier results."""
-    written = {}
-    for name, df in failures.items():
-        target = f"{path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
-        written[name] = target
-    return written
-
-
 def list_tables(spark: SparkSession, databases: Sequence[str]) -> DataFrame:
     """Stored base tables of the given catalog databases (views left out)."""
     rows = []
@@ -90,8 +80,3 @@ def list_tables(spark: SparkSession, databases: Sequence[str]) -> DataFrame:
                 rows.append((db, t.name))
     return spark.createDataFrame(rows, "layer string, table_name string")
 
-
-def sink_clustered(df: DataFrame, path: str, cols: Sequence[str]) -> DataFrame:
-    """Fully replace a Parquet table at ``path`` with its rows co-located and sorted by ``cols``."""
-    cluster_rows(df, cols).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -8,10 +8,11 @@ import statistics
 from pyspark.sql import functions as F
 
 from starforge.operators.entities import duplicate_summary, select_master
+from starforge.functions.text import title_case
 from starforge.operators.fuzzy import connected_components, near_duplicate_pairs
 from starforge.operators.geo import consolidate_points, repair_coordinates
 from starforge.operators.keys import positions_within_groups, surrogate_key
-from starforge.operators.stats import group_quantiles, sorted_group_quantiles
+from starforge.operators.stats import group_quantiles
 
 
 def _levenshtein(a: str, b: str) -> int:
@@ -26,7 +27,7 @@ def _levenshtein(a: str, b: str) -> int:
 
 def test_surrogate_key_is_dense_and_ordered(spark):
     rnd = random.Random(3)
-    ids = [rnd.choice(["a", "b", "c"]) + str(rnd.randint(0, 40)) if rnd.random() > 0.1 else None
+    ids = [rnd.choice("aaaaaaaabc") + str(rnd.randint(0, 40)) if rnd.random() > 0.1 else None
            for _ in range(500)]
     ids += ["hot"] * 300  # one key holding a large share of rows
     df = spark.createDataFrame([(i, k) for i, k in enumerate(ids)], "rid int, k string")
@@ -52,38 +53,33 @@ def test_positions_within_groups_with_hot_and_null_groups(spark):
         assert {n for _, _, n in rows} == {len(rows)}
 
 
-def test_exact_quantiles_both_paths_match_brute_force(spark):
+def test_exact_quantiles_match_brute_force(spark):
     rnd = random.Random(7)
-    data = [(rnd.choice(["a", "b", "c"]), float(rnd.randint(0, 30))) for _ in range(700)]
+    data = [(rnd.choice("aaaaaaaabc"), float(rnd.randint(0, 30))) for _ in range(700)]
     data += [("a", None), (None, 4.0), (None, 8.0)]
     df = spark.createDataFrame(data, "g string, v double")
     probs = {"q1": 0.25, "med": 0.5, "q3": 0.75}
-    fast = {r.g: r for r in group_quantiles(df, ["g"], "v", probs, count_name="n").collect()}
-    slow = {r.g: r for r in sorted_group_quantiles(df, ["g"], "v", probs, count_name="n").collect()}
-    guarded = {r.g: r for r in group_quantiles(df, ["g"], "v", probs, count_name="n", limit=100).collect()}
+    found = {r.g: r for r in group_quantiles(df, ["g"], "v", probs, count_name="n").collect()}
     for g in {d[0] for d in data}:
         vals = sorted(v for k, v in data if k == g and v is not None)
         for name, p in probs.items():
             h = (len(vals) - 1) * p
             lo, hi = int(h), min(int(h) + 1, len(vals) - 1)
             want = vals[lo] + (h - lo) * (vals[hi] - vals[lo])
-            for res in (fast, slow, guarded):
-                assert abs(res[g][name] - want) < 1e-9
-        assert fast[g].n == slow[g].n == guarded[g].n == len(vals)
+            assert abs(found[g][name] - want) < 1e-9
+        assert found[g].n == len(vals)
 
 
-def test_consolidate_points_fixture_and_hot_path(spark):
+def test_consolidate_points(spark):
     pts = [("01001", "alfa", -23.0, -46.0), ("01001", "alfa", -22.0, -49.0), ("01001", "alfa", -20.0, -47.0),
            ("01001", "alfa", -10.0, -48.0), ("01002", "alfa", -22.0, -46.5), ("01003", "alfa", -23.0, -47.0),
            ("01003", "álfa", -26.0, -51.0), ("01001", "alfa", -22.0, -49.0)]
     df = spark.createDataFrame(pts, "zip string, city string, lat double, lng double")
-    for limit in (10_000, 2):
-        out = {(r.zip, r.city): r for r in consolidate_points(df, ["zip", "city"], "lat", "lng", "city",
-                                                              label_name="label", guard=["zip"],
-                                                              limit=limit).collect()}
-        r = out[("01001", "alfa")]
-        assert (r.consolidated_lat, r.consolidated_lng, r.original_coordinate_count) == (-22.0, -48.0, 5)
-        assert len(out) == 4
+    out = {(r.zip, r.city): r for r in consolidate_points(df, ["zip", "city"], "lat", "lng", "city",
+                                                          label_name="label").collect()}
+    r = out[("01001", "alfa")]
+    assert (r.consolidated_lat, r.consolidated_lng, r.original_coordinate_count) == (-22.0, -48.0, 5)
+    assert len(out) == 4
 
 
 def test_repair_coordinates(spark):
@@ -186,3 +182,17 @@ def test_relational_helpers(spark):
                                ("o2", dt.date(2020, 1, 1), None, dt.date(2020, 1, 3))],
                               "id string, a date, b date, c date")
     assert [r.id for r in check_column_order(t, "id", ["a", "b", "c"]).collect()] == ["o1"]
+
+
+def test_long_chain_is_one_component(spark):
+    nodes = spark.range(400).select(F.lit("x").alias("s"), F.format_string("%03d", "id").alias("k"))
+    edges = spark.range(399).select(F.lit("x").alias("s"), F.format_string("%03d", "id").alias("a"),
+                                    F.format_string("%03d", F.col("id") + 1).alias("b"))
+    found = connected_components(nodes, edges, ["s"], "k", "a", "b")
+    assert found.count() == 400
+    assert [r.component for r in found.select("component").distinct().collect()] == ["000"]
+
+
+def test_title_case_after_no_break_space(spark):
+    row = spark.createDataFrame([("são paulo",)], "c string").select(title_case("c")).first()
+    assert row[0] == "São Paulo"
