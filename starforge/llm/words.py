@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-PIECE_BYTES = 1 << 20
-GROUP_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
+GROUP_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RNG = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_VALUE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
