@@ -1,158 +1,19 @@
-"""General relational building blocks: typed projection, key filters, joins that
-attach aggregates, anti-joins, hierarchical imputation, first-per-group,
-bag union and defaults."""
+"""Rows without a match, and the sources that name a key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project_cast(df: DataFrame, spec: Sequence[tuple[str, str, str]], strict: bool = True) -> DataFrame:
-    """Select, rename and cast: each entry is (source column, target name, type).
-
-    ``strict`` casts fail on bad values (ANSI); otherwise they give NULL.
-    """
-    cast = (lambda c, t: F.col(c).cast(t)) if strict else (lambda c, t: F.col(c).try_cast(t))
-    return df.select(*[cast(src, typ).alias(dst) for src, dst, typ in spec])
-
-
-def require_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a NULL in any required column (pushed down to the scan)."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
-def filter_valid(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep rows where ``predicate`` is true; NULL is rejected."""
-    return df.where(F.coalesce(predicate, F.lit(False)))
-
-
-def join_left_chain(parent: DataFrame, children: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
-    """Left-join each child on its key in turn, keeping parents without children."""
-    out = parent
-    for child, key in children:
-        out = out.join(child, key, "left")
-    return out
-
-
-def join_aggregate(df: DataFrame, child: DataFrame, key: str | Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """Aggregate ``child`` per key first, then attach its totals (one row per key, no fan-out)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.join(child.groupBy(*keys).agg(*aggs), keys, "left")
-
-
 def missing_keys(df: DataFrame, lookup: DataFrame, on: str, lookup_on: str | None = None) -> DataFrame:
     """Distinct rows of ``df`` whose key the lookup lacks; a NULL key counts as missing."""
     keys = lookup.select(F.col(lookup_on or on).alias("_lookup_key")).distinct()
     return df.join(keys, df[on] == keys["_lookup_key"], "left_anti").distinct()
 
 
-def impute_hierarchical(missing: DataFrame, levels: Sequence[tuple[str, DataFrame, Sequence[str]]],
-                        values: Sequence[str], source_name: str = "estimate_source",
-                        drop_unresolved: bool = True) -> DataFrame:
-    """Fill ``values`` from the first level whose keys match, and record which.
-
-    ``levels`` lists (label, estimates, keys) from the most to the least
-    specific; each estimates table has the keys and the value columns.  Rows no
-    level can fill are dropped unless ``drop_unresolved`` is false.
-    """
-    out = missing
-    for i, (_, est, keys) in enumerate(levels):
-        renamed = est.select(*[F.col(k).alias(f"_l{i}_{k}") for k in keys],
-                             *[F.col(v).alias(f"_l{i}_{v}") for v in values])
-        cond = None
-        for k in keys:
-            c = out[k] == renamed[f"_l{i}_{k}"]
-            cond = c if cond is None else cond & c
-        out = out.join(renamed, cond, "left").drop(*[f"_l{i}_{k}" for k in keys])
-    filled = {v: F.coalesce(*[F.col(f"_l{i}_{v}") for i in range(len(levels))]) for v in values}
-    source = None
-    for i, (label, _, _) in enumerate(levels):
-        hit = F.col(f"_l{i}_{values[0]}").isNotNull()
-        source = F.when(hit, F.lit(label)) if source is None else source.when(hit, F.lit(label))
-    res = out.select(*[c for c in missing.columns if c not in values],
-                     *[filled[v].alias(v) for v in values], source.alias(source_name))
-    return res.where(F.col(source_name).isNotNull()) if drop_unresolved else res
-
-
-def lookup_keys(fact: DataFrame, dims: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
-    """Attach surrogate keys: each entry is (dimension, business key, surrogate key, 'inner'|'left')."""
-    out = fact
-    for dim, bkey, skey, how in dims:
-        out = out.join(dim.select(bkey, skey), bkey, how)
-    return out
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Remove exact duplicates (over ``cols`` when given)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def collect_sources(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
     """Comma-joined sorted distinct values of ``col`` per key."""
     return df.groupBy(*keys).agg(F.array_join(F.sort_array(F.collect_set(col)), ",").alias(name or col))
-
-
-def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per group: the one with the smallest ``order`` values.
-
-    A ``min(struct)`` aggregate, combined map-side, instead of a window.
-    """
-    rest = [c for c in df.columns if c not in keys]
-    best = F.min(F.struct(*[F.col(o) for o in order], *[F.col(c).alias(f"_v_{c}") for c in rest]))
-    agg = df.groupBy(*keys).agg(best.alias("_b"))
-    return agg.select(*keys, *[F.col(f"_b._v_{c}").alias(c) for c in rest])
-
-
-def sort_rows(df: DataFrame, order: Sequence[tuple[str, str]]) -> DataFrame:
-    """Multi-key sort with a direction per key (NULLs first ascending, last descending)."""
-    exprs = [F.col(c).asc_nulls_first() if d == "asc" else F.col(c).desc_nulls_last() for c, d in order]
-    return df.orderBy(*exprs)
-
-
-def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Bag union by column name, padding absent columns with NULL."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
-def fill_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
-    """Replace NULLs by per-column defaults (COALESCE)."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
-def repair_values(df: DataFrame, col: str, invalid: Column, replacement: Column, flag_name: str | None = None,
-                  ) -> DataFrame:
-    """Keep the original, add the corrected value and a flag of the repair."""
-    return df.withColumns({
-        f"{col}_original": F.col(col),
-        f"{col}_corrected": F.when(invalid, replacement).otherwise(F.col(col)),
-        flag_name or f"invalid_{col}": F.coalesce(invalid, F.lit(False)),
-    })
-
-
-def audit_columns(df: DataFrame, run_ts: Column | None = None, **tags: str) -> DataFrame:
-    """Add a run timestamp (default: now) and literal tags such as a version or source model."""
-    cols = {"audit_timestamp": run_ts if run_ts is not None else F.current_timestamp()}
-    cols.update({k: F.lit(v) for k, v in tags.items()})
-    return df.withColumns(cols)
-
-
-def check_column_order(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Rows where a later column precedes an earlier one; NULLs break nothing.
-
-    Adds one boolean per adjacent pair, named '<later>_before_<earlier>'.
-    """
-    pairs = {f"{b}_before_{a}": F.coalesce(F.col(b) < F.col(a), F.lit(False)) for a, b in zip(cols, cols[1:])}
-    out = df.select(key, *[c.alias(n) for n, c in pairs.items()])
-    bad = F.lit(False)
-    for n in pairs:
-        bad = bad | F.col(n)
-    return out.where(bad)

@@ -355,10 +355,10 @@ def geo_consistency(spark, root):
 # Profiling and quality
 def profile_columns(spark, root):
     """Exact per-column profile of the nine raw tables."""
-    from ..operators.profile import profile_columns as prof
+    from ..operators.profile import profile_tables
     from ..sources.schemas import RAW_TABLES
     m = _models(spark, root)
-    return Q._union_all([prof(m.raw_as_stored(t), t) for t in RAW_TABLES])
+    return profile_tables({t: m.raw_as_stored(t) for t in RAW_TABLES})
 
 
 def approx_distinct_profile(spark, root):

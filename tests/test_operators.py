@@ -12,6 +12,7 @@ from starforge.functions.text import title_case
 from starforge.operators.fuzzy import connected_components, near_duplicate_pairs
 from starforge.operators.geo import consolidate_points, repair_coordinates
 from starforge.operators.keys import positions_within_groups, surrogate_key
+from starforge.operators.relational import missing_keys
 from starforge.operators.stats import group_quantiles
 
 
@@ -157,31 +158,10 @@ def test_connected_components_match_union_find(spark):
                    ("X", "f"): "f", ("X", "g"): "f", ("X", "h"): "h", ("Y", "a"): "a", ("Y", "b"): "a"}
 
 
-def test_relational_helpers(spark):
-    from starforge.operators.relational import (check_column_order, first_per_group, impute_hierarchical,
-                                                missing_keys, project_cast, union_all)
-    df = spark.createDataFrame([("a", "1.5", 2), ("a", "x", 1), ("b", None, 3), (None, "2", 4), ("a", "x", 1)],
-                               "k string, v string, o int")
-    assert [r.v for r in project_cast(df, [("v", "v", "double")], strict=False).collect()] == \
-        [1.5, None, None, 2.0, None]
-    firsts = {r.k: (r.v, r.o) for r in first_per_group(df, ["k"], ["o"]).collect()}
-    assert firsts == {"a": ("x", 1), "b": (None, 3), None: ("2", 4)}
+def test_missing_keys(spark):
+    df = spark.createDataFrame([("a", 2), ("b", 3), (None, 4)], "k string, o int")
     lookup = spark.createDataFrame([("a",)], "k string")
-    assert sorted((tuple(r) for r in missing_keys(df, lookup, "k").collect()), key=str) == \
-        sorted([("b", None, 3), (None, "2", 4)], key=str)
-    u = union_all([df.select("k"), df.select("o")])
-    assert u.count() == 10 and set(u.columns) == {"k", "o"}
-    miss = spark.createDataFrame([("c1", "SP"), ("c2", "SP"), ("c3", "XX"), (None, "SP")], "city string, st string")
-    city = spark.createDataFrame([("c1", "SP", 1.0)], "city string, st string, lat double")
-    state = spark.createDataFrame([("SP", 5.0)], "st string, lat double")
-    got = {r.city: (r.lat, r.src) for r in impute_hierarchical(
-        miss, [("city", city, ["city", "st"]), ("state", state, ["st"])], ["lat"], "src").collect()}
-    assert got == {"c1": (1.0, "city"), "c2": (5.0, "state"), None: (5.0, "state")}
-    import datetime as dt
-    t = spark.createDataFrame([("o1", dt.date(2020, 1, 2), dt.date(2020, 1, 1), None),
-                               ("o2", dt.date(2020, 1, 1), None, dt.date(2020, 1, 3))],
-                              "id string, a date, b date, c date")
-    assert [r.id for r in check_column_order(t, "id", ["a", "b", "c"]).collect()] == ["o1"]
+    assert sorted((tuple(r) for r in missing_keys(df, lookup, "k").collect()), key=str) == [("b", 3), (None, 4)]
 
 
 def test_long_chain_is_one_component(spark):
