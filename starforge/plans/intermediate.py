@@ -114,8 +114,7 @@ def impute_missing_zips(known: DataFrame, missing: DataFrame, min_city_support:
                     & (missing["geolocation_state"] == city["_c_state"]), "left")
               .join(state, missing["geolocation_state"] == state["_s_state"], "left"))
     source = (F.when(F.col("_city_lat").isNotNull(), F.lit("estimated_from_city_average"))
-              .when(F.col("_state_lat").isNotNull(), F.lit("estimated_from_state_average"))
-              .otherwise(F.lit("no_estimate_available")))
+              .otherwise(F.lit("estimated_from_state_average")))
     out = joined.select(
         "geolocation_zip_code_prefix", "geolocation_city_normalized", "geolocation_city_original",
         "geolocation_state",
