@@ -8,16 +8,16 @@ full only if it passes this test under three different orders:
 1. by hash, with common shingles last.  Every shingle that is taken beyond those
    first ones must add another shared one, so 8 % more are taken: a text with
    fewer than 1 + 0.08 n of them in other texts has no partner at all;
-2. shingles of a single remaining text first, the others by a second hash.
+2. shingles of a single remaining text first, common ones last, by a second hash.
    Texts are candidates if they share one of these first shingles;
 3. as the second, by a third hash, tested on each candidate pair.
 
 Linked texts need not be compared with each other again, since only the groups
-count.  In each round every shingle picks a few of its texts, from the groups
-that are furthest from joined, and compares them with the texts of other groups;
-they are then done with that shingle.  Rounds end when no shingle has texts of
-different groups left, so every link that matters is found, while a group of
-thousands of copies takes about as many comparisons as it has texts.
+count.  First every shingle compares one of its texts with the others, which
+joins most copies at about one comparison a text.  Where a shingle still has
+texts of different groups, these are packed into blocks, and blocks of different
+groups are compared as a whole, so that every link that matters is found without
+a row for each pair of texts.
 
 Words are runs of visible characters with A-Z lower-cased.  A text of fewer
 words is one shingle; NULL texts and texts without words have none and form
@@ -28,6 +28,7 @@ A row without an id takes part, but a group is named by its smallest id.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,7 @@ PERCENT = 75
 MORE_PERCENT = 8
 SLOTS = 1 << 20
 BLOCKS = 64
+BLOCK_SHINGLES = 1 << 15
 _TO_SLOT = np.uint64(44)
 _SECOND, _THIRD = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
@@ -101,10 +103,8 @@ def _longs(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values))
 
 
-def _describe(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
+def _describe(docs: DataFrame, doc_id: str, text: str, width: int, percent: int, common: np.ndarray) -> DataFrame:
     """Stored table of id, mark (a hash of the text), n, node (equal for equal sets) and the leading shingles."""
-    common = _common_slots(docs.select(text), width)
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in w.row_groups(batch.column(2)):
@@ -167,7 +167,7 @@ def _shingle_sets(docs: DataFrame, text: str, described: DataFrame, width: int)
     return docs.sparkSession.read.parquet(path).where("n > 0")
 
 
-def _profiles(sets: DataFrame, percent: int) -> DataFrame:
+def _profiles(sets: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
     """Stored table of the nodes that may have partners: n, room, and the shingles of theirs that other nodes have.
 
     The shingles stand in the second order, and the first ``room`` of them must hold one of any partner's.
@@ -180,7 +180,7 @@ def _profiles(sets: DataFrame, percent: int) -> DataFrame:
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             own = values[a:b][passes(sieve, values[a:b])]
             room.append(max(0, _first(int(b - a), percent) - (int(b - a) - len(own))))
-            kept.append(own[np.argsort(w.mix(own * _SECOND))] if room[-1] else own[:0])
+            kept.append(own[np.lexsort((w.mix(own * _SECOND), common[own >> _TO_SLOT]))] if room[-1] else own[:0])
         return pa.StructArray.from_arrays([pa.array(room, pa.int32()), _longs(kept)], ["room", "shingles"])
 
     made = sets.select("node", "n", F.arrow_udf(profile, "struct<room int, shingles array<long>>")("shingles").alias("p"))
@@ -206,51 +206,135 @@ def _linked(percent: int) -> Column:
     return F.arrow_udf(compare, "boolean")("n", "room", "shingles", "n2", "room2", "shingles2")
 
 
-def _groups(profiles: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of the nodes with links."""
+class _Block(NamedTuple):
+    """Texts of one block: component, n and the shingles of each, and which of these lead in the two orders."""
+
+    component: np.ndarray
+    n: np.ndarray
+    shingles: np.ndarray
+    bounds: np.ndarray
+    leads: tuple[np.ndarray, np.ndarray]
+
+
+def _unpack(texts: pa.ListScalar) -> _Block:
+    component, n, room, sets = texts.values.flatten()
+    lengths = sets.value_lengths().to_numpy()
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    shingles = sets.flatten().to_numpy().view(np.uint64)
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    leads_second = np.arange(len(shingles)) - bounds[row] < room.to_numpy()[row]
+    leads_third = np.empty(len(shingles), bool)
+    leads_third[np.lexsort((w.mix(shingles * _THIRD), row))] = leads_second
+    return _Block(component.to_numpy(), n.to_numpy(), shingles, bounds, (leads_second, leads_third))
+
+
+def _joined(left: _Block, right: _Block, percent: int) -> list[tuple[int, int]]:
+    """Pairs of components that links between the texts of two blocks join, without redundant ones."""
+    codes = np.unique(np.concatenate([left.shingles, right.shingles]), return_inverse=True)[1]
+    ours, theirs = codes[:len(left.shingles)], codes[len(left.shingles):]
+    names, label = np.unique(np.concatenate([left.component, right.component]), return_inverse=True)
+    own, other = label[:len(left.n)], label[len(left.n):]
+    root, starts, found = np.arange(len(names)), right.bounds[:-1], []
+
+    def in_common(row: int, lead: int | None) -> np.ndarray:
+        a, b = left.bounds[row:row + 2]
+        marked = np.zeros(len(codes), bool)
+        marked[ours[a:b] if lead is None else ours[a:b][left.leads[lead][a:b]]] = True
+        hit = marked[theirs] if lead is None else marked[theirs] & right.leads[lead]
+        return np.add.reduceat(hit, starts, dtype=np.int64)
+
+    for row, size in enumerate(left.n):
+        # Two sets have no more in common than either has in common with all others.
+        most = np.minimum(np.diff(right.bounds), left.bounds[row + 1] - left.bounds[row])
+        maybe = (root[other] != root[own[row]]) & (100 * most >= percent * (size + right.n - most))
+        for lead in (0, 1):
+            if maybe.any():
+                maybe &= in_common(row, lead) > 0
+        if maybe.any():
+            both = in_common(row, None)
+            for k in np.unique(root[other[maybe & (100 * both >= percent * (size + right.n - both))]]):
+                found.append((int(names[root[own[row]]]), int(names[k])))
+                root[root == k] = root[own[row]]
+    return found
+
+
+def _links_in_blocks(postings: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """(p, q): components joined by links among the texts of ``postings``, whose shingles travel in blocks.
+
+    A block holds texts of one component or, for texts on their own, texts whose
+    most common leading shingle is the same.  Blocks that share a leading shingle
+    are compared, so a text is sent once per block and not once per candidate.
+    """
     spark = profiles.sparkSession
+    common = postings.groupBy(F.col("s").alias("_s")).agg(F.count("*").alias("k"))
+    texts = postings.join(common, F.col("s") == F.col("_s")).groupBy(F.col("node").alias("_node"), "component") \
+        .agg(F.max(F.struct("k", "s"))["s"].alias("top"))
+    several = texts.groupBy(F.col("component").alias("one")).agg(F.count("*").alias("_k")).where("_k > 1").select("one")
+    texts = texts.join(several, F.col("component") == F.col("one"), "left").join(profiles, F.col("_node") == F.col("node")) \
+        .withColumn("home", F.struct("one", F.when(F.col("one").isNull(), F.col("top")).alias("top")))
+    texts = _store(texts.select("node", "n", "room", "shingles", "component", "one", F.xxhash64("home").alias("home")), "texts")
+    parts = texts.groupBy(F.col("home").alias("_home")) \
+        .agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("parts"))
+    texts = texts.join(parts, F.col("home") == F.col("_home")) \
+        .withColumn("block", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")))
+    blocks = _store(texts.groupBy("block").agg(F.collect_list(F.struct("component", "n", "room", "shingles")).alias("texts")), "blocks")
+    places = _store(postings.select("s", F.col("node").alias("_node"))
+                    .join(texts.select("node", "block", "one"), F.col("_node") == F.col("node"))
+                    .select("s", "block", "one").distinct(), "places")
+    others = places.toDF("_s", "block2", "one2")
+    near = places.join(others, (F.col("s") == F.col("_s")) & (F.col("block") <= F.col("block2"))
+                       & F.coalesce(F.col("one") != F.col("one2"), F.lit(True))).select("block", "block2").distinct() \
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block", "block2")
+
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        links = [_joined(_unpack(a), _unpack(b), percent) for a, b in zip(left, right, strict=True)]
+        return pa.array([[{"p": p, "q": q} for p, q in row] for row in links],
+                        pa.list_(pa.struct([("p", pa.int64()), ("q", pa.int64())])))
+
+    pairs = near.join(blocks, "block").join(blocks.toDF("block2", "texts2"), "block2")
+    links = pairs.select(F.explode(F.arrow_udf(compare, "array<struct<p long, q long>>")("texts", "texts2")).alias("link"))
+    return _store(links.select("link.*"), "links")
+
+
+def _store(table: DataFrame, name: str) -> DataFrame:
+    path = scratch_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _open(postings: DataFrame) -> DataFrame:
+    """Stored postings of the shingles that stand in several components."""
+    spread = postings.groupBy(F.col("s").alias("_s")).agg(F.min("component").alias("lo"), F.max("component").alias("hi")) \
+        .where("lo < hi").select("_s")
+    return _store(postings.join(spread, F.col("s") == F.col("_s"), "left_semi"), "postings")
 
-    def store(table: DataFrame, name: str) -> DataFrame:
-        path = scratch_dir(spark, name)
-        table.write.parquet(path)
-        return spark.read.parquet(path)
-
-    left = store(profiles.select("node", "n", F.size("shingles").alias("c"), F.explode(F.slice("shingles", F.lit(1), F.col("room"))).alias("s"))
-                 .withColumn("component", F.col("node")), "postings")
-    labels, tested, picks = None, None, 1
-    while True:
-        open_ = left.groupBy("s").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        left = store(left.join(open_.select(F.col("s").alias("_s")), F.col("s") == F.col("_s"), "left_semi"), "postings")
-        if left.isEmpty():
-            break
-        # Texts of the groups with the largest labels: a group that has grown tends to have a small one.
-        chosen = store(left.groupBy("s", F.pmod(F.xxhash64("node"), F.lit(picks)).alias("slot"))
-                       .agg(F.max(F.struct("component", "node", "n", "c")).alias("x"))
-                       .select(F.col("s").alias("_s"), F.col("x.component").alias("component2"), F.col("x.node").alias("node2"),
-                               F.col("x.n").alias("n2"), F.col("x.c").alias("c2")), "chosen")
-        # Two sets have no more in common than either has in common with all others.
-        most = F.least("c", "c2")
-        pairs = store(left.join(chosen, (F.col("s") == F.col("_s")) & (F.col("component") != F.col("component2"))
-                                & (100 * most >= percent * (F.col("n") + F.col("n2") - most)))
-                      .select(F.least("node", "node2").alias("x"), F.greatest("node", "node2").alias("y"),
-                              F.least("component", "component2").alias("p"), F.greatest("component", "component2").alias("q"))
-                      .distinct(), "pairs")
-        fresh = pairs if tested is None else pairs.join(tested, ["x", "y"], "left_anti")
-        tested = pairs.select("x", "y") if tested is None else tested.union(pairs.select("x", "y"))
-        other = profiles.select(F.col("node").alias("y"), F.col("n").alias("n2"), F.col("room").alias("room2"),
-                                F.col("shingles").alias("shingles2"))
-        links = fresh.join(profiles, F.col("x") == F.col("node")).join(other, "y").where(_linked(percent)).select("p", "q")
-        merged = store(component_labels(links, "p", "q"), "merged")
-        renamed = merged.select(F.col("node").alias("_from"), F.col("component").alias("_to"))
-        now = F.coalesce("_to", "component")
-        labels = store(merged if labels is None else labels.join(renamed, F.col("component") == F.col("_from"), "left")
-                       .select("node", now.alias("component"))
-                       .union(merged.join(labels, "node", "left_anti").select("node", "component")), "labels")
-        done = chosen.select("_s", "node2")
-        left = left.join(done, (F.col("s") == F.col("_s")) & (F.col("node") == F.col("node2")), "left_anti") \
-            .join(renamed, F.col("component") == F.col("_from"), "left").select("node", "n", "c", "s", now.alias("component"))
-        picks *= 8
-    return labels if labels is not None else profiles.select("node", F.col("node").alias("component")).limit(0)
+
+def _groups(profiles: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the nodes with links."""
+    left = _open(profiles.select("node", "n", F.size("shingles").alias("c"),
+                                 F.explode(F.slice("shingles", F.lit(1), F.col("room"))).alias("s"))
+                 .withColumn("component", F.col("node")))
+    chosen = left.groupBy(F.col("s").alias("_s")).agg(F.max(F.struct("node", "n", "c")).alias("x")) \
+        .select("_s", F.col("x.node").alias("node2"), F.col("x.n").alias("n2"), F.col("x.c").alias("c2"))
+    # Two sets have no more in common than either has in common with all others.
+    most = F.least("c", "c2")
+    pairs = left.join(chosen, (F.col("s") == F.col("_s")) & (F.col("node") != F.col("node2"))
+                      & (100 * most >= percent * (F.col("n") + F.col("n2") - most))) \
+        .select(F.least("node", "node2").alias("x"), F.greatest("node", "node2").alias("y")).distinct()
+    other = profiles.select(F.col("node").alias("y"), F.col("n").alias("n2"), F.col("room").alias("room2"),
+                            F.col("shingles").alias("shingles2"))
+    links = pairs.join(profiles, F.col("x") == F.col("node")).join(other, "y").where(_linked(percent)).select("x", "y")
+    labels = _store(component_labels(links, "x", "y"), "labels")
+    named = labels.select(F.col("node").alias("_node"), F.col("component").alias("_to"))
+    left = _open(left.join(named, F.col("node") == F.col("_node"), "left")
+                 .select("node", "s", F.coalesce("_to", "component").alias("component")))
+    if left.isEmpty():
+        return labels
+    merged = _store(component_labels(_links_in_blocks(left, profiles, percent), "p", "q"), "merged")
+    renamed = merged.select(F.col("node").alias("_from"), F.col("component").alias("_to"))
+    return labels.join(renamed, F.col("component") == F.col("_from"), "left") \
+        .select("node", F.coalesce("_to", "component").alias("component")) \
+        .union(merged.join(labels, "node", "left_anti").select("node", "component"))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH,
@@ -261,8 +345,10 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     where ids repeat; it is NULL for texts without words.
     """
     spark = docs.sparkSession
-    described = _describe(docs, doc_id, text, width, percent)
-    groups = _groups(_profiles(_shingle_sets(docs, text, described, width), percent), percent).select(F.col("node").alias("_node"), "component")
+    common = _common_slots(docs.select(text), width)
+    described = _describe(docs, doc_id, text, width, percent, common)
+    profiles = _profiles(_shingle_sets(docs, text, described, width), percent, common)
+    groups = _groups(profiles, percent).select(F.col("node").alias("_node"), "component")
     rows = described.select("doc_id", "n", "node", "mark")
     path = scratch_dir(spark, "groups")
     (rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))

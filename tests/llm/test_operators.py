@@ -76,6 +76,20 @@ def test_near_duplicate_groups(spark):
     assert near_duplicates.keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_copies_that_differ_too_much_stay_apart(spark):
+    # Many made-up copies of one text, most of them 55 to 85 % alike, with a passage that other texts have too.
+    rnd = random.Random(11)
+    base, passage = prose(rnd, 150).split(), prose(rnd, 40)
+    texts = [f"{prose(rnd, 80)} {passage}" for _ in range(20)]
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(rnd.randrange(1, 7)):
+            copy[rnd.randrange(len(copy))] = f"edit{rnd.randrange(9)}"
+        texts.append(" ".join(copy) + (f" {passage}" if rnd.random() < 0.3 else ""))
+    got = [tuple(r)[:3] for r in near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()]
+    assert sorted(got) == sorted(brute.groups(list(enumerate(texts))))
+
+
 def test_benchmark_passages(spark):
     rnd = random.Random(5)
     items = [(1, prose(rnd, 25)), (2, "short item"), (3, None), (4, ""), (5, "w1 w1 w1 w1 w1 w1 w1 w1 w1 w1 w1")]
