@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
+from collections import Counter
 
 _LOW = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -40,3 +42,21 @@ def groups(rows: list[tuple]) -> list[tuple]:
         if name is not None:
             least[root(k)] = min(name, least.get(root(k), name))
     return [(name, len(s), least.get(root(k)) if s else name) for k, ((name, _), s) in enumerate(zip(rows, sets, strict=True))]
+
+
+def domain_losses(texts: list, target: list, smoothing: float) -> list[tuple]:
+    """Mean loss of each text under bigram models of ``target`` and of the texts themselves."""
+    closed = [[[*letters(t), None] if letters(t) else [] for t in corpus] for corpus in (target, texts)]
+    single = [Counter(x for own in corpus for x in own) for corpus in closed]
+    pairs = [Counter(p for own in corpus for p in zip([None, *own], own, strict=False)) for corpus in closed]
+    seen, size = min(s.total() for s in single), len(single[0] | single[1])
+    out = []
+    for own in closed[1]:
+        loss = [0.0, 0.0]
+        for before, word in zip([None, *own], own, strict=False):
+            for k in (0, 1):
+                scale = seen / single[k].total()
+                share = (single[k][word] * scale + 1) / (seen + size)
+                loss[k] -= math.log((pairs[k][before, word] * scale + smoothing * share) / (single[k][before] * scale + smoothing))
+        out.append(tuple(x / max(len(own), 1) for x in loss))
+    return out

@@ -233,3 +233,19 @@ def test_domain_scores_prefer_the_target(spark):
     rows = {r.doc_id: r for r in domain_scores.domain_scores(documents(spark, texts), target, ["doc_id"]).collect()}
     assert [rows[k].score for k in range(3)] == [0, 0, 0]
     assert min(rows[k].score for k in range(3, 13)) > max(rows[k].score for k in range(13, 103))
+
+
+@pytest.mark.parametrize("sent_values", [0, 300, 1 << 20])
+def test_domain_scores_know_every_word(spark, sent_values):
+    rnd = random.Random(17)
+    target = [prose(rnd, 30, 3000) for _ in range(60)] + ["w1 rare0 w2"]
+    texts = [*ODD, *[prose(rnd, 30, 3000) for _ in range(100)], "w1 rare0 w2", "w1 rare1 w2", "w1 rare0 w2"]
+    rows = {r.doc_id: r for r in domain_scores.domain_scores(
+        documents(spark, texts), spark.createDataFrame([(t,) for t in target], "text string"), ["doc_id"],
+        sent_values=sent_values).collect()}
+    want = brute.domain_losses(texts, target, domain_scores.SMOOTHING)
+    assert len(rows) == len(texts)
+    for k, losses in enumerate(want):
+        assert rows[k].n_words == len(brute.letters(texts[k]))
+        assert (rows[k].target_loss, rows[k].background_loss) == pytest.approx(losses, abs=1e-4)
+    assert rows[len(texts) - 3].score > rows[len(texts) - 2].score
