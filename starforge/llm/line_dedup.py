@@ -1,9 +1,10 @@
 """Removing passages that already stand elsewhere, by windows of three lines.
 
 Lines are compared by their words, without regard to case and spacing; lines
-without words do not count.  A line of more than 24 words is taken as several,
-ended by words that a hash picks (about every eighth), so that a long passage
-is found wherever a line breaks.  Every three consecutive lines form a window.
+without words do not count.  A line of more than 24 words is taken as several:
+of every 12 consecutive words, the one with the smallest hash ends a piece.  So
+pieces have 12 words at most, and two lines that share 48 words or more share a
+window wherever the passage stands in them.  Every three consecutive lines form a window.
 A window that stands at several places stays at the first one (the smallest
 document id, then the earliest line) and its lines are removed at the others.
 Lines that also belong to the first place of some repeated window stay, so each
@@ -32,7 +33,7 @@ from .sieve import make_sieve, passes
 
 WINDOW = 3
 LONG_LINE = 24
-WORDS_PER_PIECE = 8
+MOST_PIECE_WORDS = 12
 
 
 class _Lines(NamedTuple):
@@ -44,6 +45,17 @@ class _Lines(NamedTuple):
     window_bounds: np.ndarray
 
 
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` values, the place of its smallest one, the last of equals."""
+    at, size = np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        a, b = at[:-step], at[step:]
+        at = np.where(values[b] <= values[a], b, a)
+        size += step
+    return at
+
+
 def _lines(data: np.ndarray, bounds: np.ndarray) -> _Lines:
     starts, ends = w.spans(data, bounds, w.VISIBLE)
     if not len(starts):
@@ -56,8 +68,12 @@ def _lines(data: np.ndarray, bounds: np.ndarray) -> _Lines:
     first[rows[rows < len(starts)]] = True
     edges = np.flatnonzero(first)
     size = np.diff(np.append(edges, len(starts)))
-    soft = np.repeat(size > LONG_LINE, size) & (hashes % np.uint64(WORDS_PER_PIECE) == 0)
-    first[1:] |= soft[:-1]
+    long = np.repeat(size > LONG_LINE, size)
+    words, line = hashes[long], np.repeat(np.arange(len(size)), size)[long]
+    if len(words):
+        inside = line[:len(line) - MOST_PIECE_WORDS + 1] == line[MOST_PIECE_WORDS - 1:]
+        last = np.flatnonzero(long)[_smallest(words, MOST_PIECE_WORDS)[inside]]
+        first[last[last + 1 < len(first)] + 1] = True
     edges = np.flatnonzero(first)
     lines = w.hash_ranges(hashes, edges, np.append(edges[1:], len(starts)))
     of_row = np.searchsorted(edges, rows)

@@ -249,3 +249,15 @@ def test_domain_scores_know_every_word(spark, sent_values):
         assert rows[k].n_words == len(brute.letters(texts[k]))
         assert (rows[k].target_loss, rows[k].background_loss) == pytest.approx(losses, abs=1e-4)
     assert rows[len(texts) - 3].score > rows[len(texts) - 2].score
+
+
+def test_passages_inside_long_lines_are_found(spark):
+    rnd = random.Random(19)
+    texts = {}
+    for k in range(150):
+        passage = " ".join(f"p{k}x{n}" for n in range(50))
+        for copy in (k, 1000 + k):
+            texts[copy] = " ".join([*(f"a{copy}x{n}" for n in range(rnd.randrange(1, 30))), passage,
+                                    *(f"b{copy}x{n}" for n in range(rnd.randrange(1, 30)))])
+    rows = line_dedup.remove_repeated_lines(documents(spark, list(texts.values()), list(texts))).collect()
+    assert all(r.lines.n_removed == 0 if r.doc_id < 1000 else r.lines.n_removed >= 3 for r in rows)
