@@ -7,8 +7,9 @@ pieces have 12 words at most, and two lines that share 48 words or more share a
 window wherever the passage stands in them.  Every three consecutive lines form a window.
 A window that stands at several places stays at the first one (the smallest
 document id, then the earliest line) and its lines are removed at the others.
-Lines that also belong to the first place of some repeated window stay, so each
-repeated window remains somewhere in full.
+Where windows repeat inside one document, the lines of their first place there
+stay, unless an earlier document has them too.  So every line remains at the
+first place of its windows.
 
 Texts of fewer than three lines have no windows and stay as they are, as do
 NULL and empty texts.  Rows that share an id are not compared with each other,
@@ -110,19 +111,17 @@ def _cut(text: pa.Array, seen: pa.Array, own: pa.Array) -> pa.Array:
         for k in range(len(part)):
             a, b = found.bounds[k], found.bounds[k + 1]
             windows = found.windows[found.window_bounds[k]:found.window_bounds[k + 1]]
-            drop, stay = np.zeros(b - a + 1, np.int64), np.zeros(b - a + 1, np.int64)
+            earlier, twice, stay = np.zeros((3, b - a + 1), np.int64)
             mine = own[row + k].values
             elsewhere = seen[row + k].values
             if len(windows) and (mine is not None and len(mine) or elsewhere is not None and len(elsewhere)):
-                again = np.isin(windows, elsewhere.to_numpy().view(np.uint64))
+                before = np.flatnonzero(np.isin(windows, elsewhere.to_numpy().view(np.uint64)))
                 here = np.flatnonzero(np.isin(windows, mine.to_numpy().view(np.uint64)))
                 _, at = np.unique(windows[here], return_index=True)
-                again[here] = True
-                again[here[at]] = False
-                for mark, places in ((drop, np.flatnonzero(again)), (stay, here[at])):
+                for mark, places in ((earlier, before), (twice, np.delete(here, at)), (stay, here[at])):
                     np.add.at(mark, places, 1)
                     np.add.at(mark, places + WINDOW, -1)
-            gone = (np.cumsum(drop[:-1]) > 0) & (np.cumsum(stay[:-1]) == 0)
+            gone = (np.cumsum(earlier[:-1]) > 0) | (np.cumsum(twice[:-1]) > 0) & (np.cumsum(stay[:-1]) == 0)
             n_lines.append(int(b - a))
             removed.append(int(gone.sum()))
             whole = data[bounds[k]:bounds[k + 1]]

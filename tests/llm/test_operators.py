@@ -261,3 +261,10 @@ def test_passages_inside_long_lines_are_found(spark):
                                     *(f"b{copy}x{n}" for n in range(rnd.randrange(1, 30)))])
     rows = line_dedup.remove_repeated_lines(documents(spark, list(texts.values()), list(texts))).collect()
     assert all(r.lines.n_removed == 0 if r.doc_id < 1000 else r.lines.n_removed >= 3 for r in rows)
+
+
+def test_copied_surroundings_do_not_keep_a_repeated_passage(spark):
+    passage = "one two\nthree four\nfive six\n"
+    texts = [passage, f"a\nb\n{passage}c\nd\n", f"a\nb\n{passage}c\nd\n"]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert got == {0: passage, 1: "a\nb\nc\nd\n", 2: ""}
