@@ -8,8 +8,10 @@ A benchmark item is looked up window by window: the places of the window's
 rarest word (counted over the whole corpus) give candidate starts, which are
 intersected with the offset-adjusted places of its other words, rarest first.
 
-The benchmark is sent to every task.  Its size is checked: an item set of more
-than ``most_item_words`` words is refused, to be searched in several calls.
+The benchmark is searched in blocks of whole items, of about ``most_item_words``
+words each.  A block is sent to every task and looked up in the same stored
+postings; what several blocks find in a document is then put together.  Only the
+distinct words of the whole benchmark are held at once.
 
 NULL and empty texts have no words and match nothing.  Repeated documents are
 judged alike.  Items that repeat an id count as one item; a NULL id is kept as
@@ -22,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +39,11 @@ MOST_CANDIDATES = 1 << 20
 class Windows:
     """Windows of benchmark items: term numbers, their order from rarest to most common, and the item of each."""
 
-    def __init__(self, ids: list, texts: list, width: int):
+    def __init__(self, ids: list, texts: list, width: int, vocabulary: np.ndarray):
         found = w.words(pa.array(texts, pa.string()))
         self.ids = ids
-        self.vocabulary, terms = np.unique(found.hashes, return_inverse=True)
+        self.vocabulary = vocabulary
+        terms = np.searchsorted(vocabulary, found.hashes)
         counts = found.counts()
         made = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
         first = np.concatenate([[0], np.cumsum(made)])
@@ -57,7 +61,21 @@ class Windows:
         self.order = np.argsort(often, axis=1, kind="stable").astype(np.int8)
 
 
+def _item_blocks(items: DataFrame, most_chars: int) -> Iterator[tuple[list, list]]:
+    """Ids and texts of consecutive items: up to ``most_chars`` characters, or one longer item."""
+    ids, texts, size = [], [], 0
+    for name, text in items.toLocalIterator():
+        if ids and size + len(text or "") > most_chars:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+        ids.append(name)
+        texts.append(text)
+        size += len(text or "")
+    yield ids, texts
+
+
 def _index_segments(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 40
     for batch in batches:
         for row, texts in w.row_groups(batch.column(0)):
             found = w.words(texts)
@@ -71,8 +89,9 @@ def _index_segments(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -
                        pa.array([present.astype(np.int32)], pa.list_(pa.int32())),
                        pa.array([counts.astype(np.int32)], pa.list_(pa.int32())),
                        pa.array([place[order].tobytes()], pa.binary())]
-            for k in range(1, batch.num_columns):
-                own = batch.column(k).slice(row, len(texts))
+            numbers = pa.array(np.arange(number, number + len(texts)))
+            number += len(texts)
+            for own in (numbers, *(batch.column(k).slice(row, len(texts)) for k in range(1, batch.num_columns))):
                 columns.append(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), own))
             yield pa.RecordBatch.from_arrays(columns, [f"c{k}" for k in range(len(columns))])
 
@@ -174,6 +193,22 @@ def _match_segments(batches: Iterator[pa.RecordBatch], win: Windows, slack: int
                 [f"c{k}" for k in range(len(own) + 3)])
 
 
+def _put_together(found: list[DataFrame]) -> DataFrame:
+    """The rows of the first result with the phrases of all, and the words inside any exact phrase counted anew."""
+    phrases = found[0].select("row", "phrases")
+    for other in found[1:]:
+        phrases = phrases.union(other.select("row", "phrases"))
+    merged = (phrases.where(F.size("phrases") > 0).groupBy("row").agg(F.flatten(F.collect_list("phrases")).alias("p"))
+              .select("row", F.expr("array_sort(transform(p, x -> struct(x.start, x.length, x.item_id, x.exact)))").alias("p"))
+              .select("row", F.expr("transform(p, x -> struct(x.item_id, x.start, x.length, x.exact))").alias("_phrases"),
+                      F.expr("""aggregate(filter(p, x -> x.exact), struct(0L as upto, 0L as n), (a, x) -> struct(
+                                    greatest(a.upto, x.start + x.length) as upto,
+                                    a.n + greatest(0L, x.start + x.length - greatest(a.upto, x.start)) as n), a -> a.n)""")
+                      .alias("_hit")))
+    return (found[0].join(merged, "row", "left").withColumn("n_hit", F.coalesce("_hit", F.lit(0).cast("long")))
+            .withColumn("phrases", F.coalesce("_phrases", "phrases")).drop("_hit", "_phrases"))
+
+
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, keys: list[str], text: str = "text",
                             item_id: str = "item_id", item_text: str = "text", width: int = WINDOW,
                             slack: int | None = 2, most_item_words: int = MOST_ITEM_WORDS) -> DataFrame:
@@ -188,30 +223,41 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, keys: list[str],
     """
     spark = docs.sparkSession
     some = items.select(F.col(item_id).cast("string"), F.col(item_text))
-    size = some.agg(F.sum(F.length(item_text))).first()[0] or 0
-    if size > 8 * most_item_words:
-        raise ValueError(f"the benchmark has {size} characters; search it in parts of {8 * most_item_words} at most")
-    table = some.toArrow()
-    win = Windows(table.column(0).to_pylist(), table.column(1).to_pylist(), width)
+    vocabulary, n_blocks = np.zeros(0, np.uint64), 0
+    for _, texts in _item_blocks(some, 8 * most_item_words):
+        vocabulary = np.union1d(vocabulary, w.words(pa.array(texts, pa.string())).hashes)
+        n_blocks += 1
     types = dict(docs.dtypes)
     listed = "".join(f", k{n} array<{types[k]}>" for n, k in enumerate(keys))
     path = scratch_dir(spark, "postings")
-    vocabulary = win.vocabulary
     (docs.select(text, *keys)
      .mapInArrow(lambda b: _index_segments(b, vocabulary),
-                 f"bounds binary, terms array<int>, counts array<int>, places binary{listed}")
+                 f"bounds binary, terms array<int>, counts array<int>, places binary, row array<long>{listed}")
      .write.parquet(path))
     index = spark.read.parquet(path)
     frequency = np.zeros(len(vocabulary), np.int64)
     counted = (index.select(F.explode(F.arrays_zip("terms", "counts")).alias("x"))
                .groupBy("x.terms").agg(F.sum("x.counts").alias("n")).toArrow())
     frequency[counted.column(0).to_numpy()] = counted.column(1).to_numpy()
-    win.rarest_first(frequency)
     shown = "".join(f"k{n} {types[k]}, " for n, k in enumerate(keys))
-    found = index.mapInArrow(lambda b: _match_segments(b, win, slack),
-                             shown + "n_words long, n_hit long, phrases array<struct<item_id string, start long, "
-                                     "length long, exact boolean>>")
-    return found.withColumnsRenamed({f"k{n}": k for n, k in enumerate(keys)})
+
+    def search(ids: list, texts: list) -> DataFrame:
+        win = Windows(ids, texts, width, vocabulary)
+        win.rarest_first(frequency)
+        return index.mapInArrow(lambda b: _match_segments(b, win, slack),
+                                f"row long, {shown}n_words long, n_hit long, phrases array<struct<item_id string, "
+                                "start long, length long, exact boolean>>")
+
+    found = []
+    for ids, texts in _item_blocks(some, 8 * most_item_words):
+        part = search(ids, texts)
+        if n_blocks > 1:
+            path = scratch_dir(spark, "benchmark_phrases")
+            (part.where(F.size("phrases") > 0) if found else part).write.parquet(path)
+            part = spark.read.parquet(path)
+        found.append(part)
+    whole = _put_together(found) if len(found) > 1 else found[0]
+    return whole.drop("row").withColumnsRenamed({f"k{n}": k for n, k in enumerate(keys)})
 
 
 def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -268,3 +268,14 @@ def test_copied_surroundings_do_not_keep_a_repeated_passage(spark):
     texts = [passage, f"a\nb\n{passage}c\nd\n", f"a\nb\n{passage}c\nd\n"]
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
     assert got == {0: passage, 1: "a\nb\nc\nd\n", 2: ""}
+
+
+def test_large_benchmarks_are_searched_in_blocks(spark):
+    rnd = random.Random(23)
+    texts = [prose(rnd, 300) for _ in range(30)]
+    items = [(k, " ".join(texts[k % 20].split()[3 * k:3 * k + 30])) for k in range(60)] + [(60, None), (61, "w1 w2"), (3, "w5")]
+    docs, table = documents(spark, [*ODD, *texts]), spark.createDataFrame(items, "item_id long, text string")
+    once, parts = ({r.doc_id: (r.n_words, r.n_hit, sorted(r.phrases)) for r in decontamination.find_benchmark_passages(
+        docs, table, ["doc_id"], most_item_words=most).collect()} for most in (1000000, 50))
+    assert len(once) == len(ODD) + 30 and sum(n for _, n, _ in once.values()) > 1000
+    assert parts == once
