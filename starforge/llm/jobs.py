@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.raw import table_path
 from . import (
+    collocations,
     decontamination,
     domain_scores,
     licenses,
@@ -18,6 +19,7 @@ from . import (
     mixing,
     near_duplicates,
     quality,
+    substring_dedup,
     toxicity,
     url_filter,
     vector_search,
@@ -78,3 +80,13 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     return vector_search.nearest_embeddings(_read(spark, root, "embeddings"))
+
+
+def copied_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document an earlier one has word for word, and a digest of the rest."""
+    return substring_dedup.documents_without_copied_passages(_read(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return collocations.collocations(_read(spark, root, "documents"))

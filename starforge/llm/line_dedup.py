@@ -46,17 +46,6 @@ class _Lines(NamedTuple):
     window_bounds: np.ndarray
 
 
-def _smallest(values: np.ndarray, width: int) -> np.ndarray:
-    """For each run of ``width`` values, the place of its smallest one, the last of equals."""
-    at, size = np.arange(len(values)), 1
-    while size < width:
-        step = min(size, width - size)
-        a, b = at[:-step], at[step:]
-        at = np.where(values[b] <= values[a], b, a)
-        size += step
-    return at
-
-
 def _lines(data: np.ndarray, bounds: np.ndarray) -> _Lines:
     starts, ends = w.spans(data, bounds, w.VISIBLE)
     if not len(starts):
@@ -73,7 +62,7 @@ def _lines(data: np.ndarray, bounds: np.ndarray) -> _Lines:
     words, line = hashes[long], np.repeat(np.arange(len(size)), size)[long]
     if len(words):
         inside = line[:len(line) - MOST_PIECE_WORDS + 1] == line[MOST_PIECE_WORDS - 1:]
-        last = np.flatnonzero(long)[_smallest(words, MOST_PIECE_WORDS)[inside]]
+        last = np.flatnonzero(long)[w.smallest(words, MOST_PIECE_WORDS)[inside]]
         first[last[last + 1 < len(first)] + 1] = True
     edges = np.flatnonzero(first)
     lines = w.hash_ranges(hashes, edges, np.append(edges[1:], len(starts)))

@@ -22,6 +22,7 @@ GROUP_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RNG = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_VALUE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_EXACT_VALUE = _BYTE_VALUE.copy()
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _PLACE_VALUE = _RNG.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -43,6 +44,8 @@ def _table(separators: list[tuple[int, int]]) -> np.ndarray:
 LETTERS = _table([(0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)])
 # Everything but ASCII white space: [^\x20\x09-\x0D]+
 VISIBLE = _table([(0x20, 0x20), (0x09, 0x0D)])
+# The same without the marks that end a clause: [^\x20\x09-\x0D.,;:!?]+
+CLAUSE = _table([(0x20, 0x20), (0x09, 0x0D), *((ord(c), ord(c)) for c in ".,;:!?")])
 
 
 class Words(NamedTuple):
@@ -124,24 +127,25 @@ def hash_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * inverse[starts])
 
 
-def hash_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of ``text``; spans ascend and do not overlap."""
+def hash_spans(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of each span of ``text``; spans ascend and do not overlap.  Without ``fold``, A-Z differ from a-z."""
+    values = _BYTE_VALUE if fold else _EXACT_VALUE
     out = np.empty(len(starts), dtype=np.uint64)
     done = 0
     while done < len(starts):
         first = int(starts[done])
         upto = max(done + 1, int(np.searchsorted(ends, first + PIECE_BYTES, "right")))
-        out[done:upto] = hash_ranges(_BYTE_VALUE[text[first:int(ends[upto - 1])]],
+        out[done:upto] = hash_ranges(values[text[first:int(ends[upto - 1])]],
                                      starts[done:upto] - first, ends[done:upto] - first)
         done = upto
     return out
 
 
-def words(column: pa.Array, inside: np.ndarray = LETTERS) -> Words:
+def words(column: pa.Array, inside: np.ndarray = LETTERS, fold: bool = True) -> Words:
     """The words of each row of a text column, as hashes."""
     text, bounds = buffers(column)
     starts, ends = spans(text, bounds, inside)
-    return Words(hash_spans(text, starts, ends), np.searchsorted(starts, bounds))
+    return Words(hash_spans(text, starts, ends, fold), np.searchsorted(starts, bounds))
 
 
 def hash_phrase(phrase: str, inside: np.ndarray = LETTERS) -> np.ndarray:
@@ -158,6 +162,17 @@ def runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` values, the place of its smallest one, the last of equals."""
+    at, size = np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        a, b = at[:-step], at[step:]
+        at = np.where(values[b] <= values[a], b, a)
+        size += step
+    return at
+
+
 def shingles(found: Words, width: int) -> Words:
     """Hashes of all runs of ``width`` words of each row; a shorter row that has words is one run."""
     counts = found.counts()
