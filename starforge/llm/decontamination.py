@@ -281,8 +281,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") ->
     The verdict depends on the text alone, so rows are matched by two hashes
     of it; a NULL text is always kept.
     """
-    marks = [F.xxhash64(text), F.xxhash64(F.lit(1), text)]
-    marked = docs.select(text, marks[0].alias("_mark"), marks[1].alias("_second"))
-    bad = (find_benchmark_passages(marked, items, ["_mark", "_second"], text=text, slack=None)
-           .where("n_hit > 0").select(F.col("_mark").alias("_bad"), F.col("_second").alias("_bad2")).distinct())
-    return docs.join(bad, (marks[0] == F.col("_bad")) & (marks[1] == F.col("_bad2")), "left_anti")
+    marks = [F.xxhash64(text).alias("_mark"), F.xxhash64(F.lit(1), text).alias("_second")]
+    bad = (find_benchmark_passages(docs.select(text, *marks), items, ["_mark", "_second"], text=text, slack=None)
+           .where("n_hit > 0").select("_mark", "_second").distinct())
+    return docs.select(F.struct(*docs.columns).alias("row"), *marks).join(bad, ["_mark", "_second"], "left_anti").select("row.*")

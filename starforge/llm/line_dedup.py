@@ -38,9 +38,13 @@ MOST_PIECE_WORDS = 12
 
 
 class _Lines(NamedTuple):
-    """Lines of a slice of texts: their first bytes, the bounds of each row's lines, and each row's windows."""
+    """Lines of a slice of texts: their first bytes, the bounds of each row's lines, and each row's windows.
+
+    ``opens`` tells which of them start a line of the text and are not a later piece of it.
+    """
 
     starts: np.ndarray
+    opens: np.ndarray
     bounds: np.ndarray
     windows: np.ndarray
     window_bounds: np.ndarray
@@ -50,12 +54,13 @@ def _lines(data: np.ndarray, bounds: np.ndarray) -> _Lines:
     starts, ends = w.spans(data, bounds, w.VISIBLE)
     if not len(starts):
         none = np.zeros(len(bounds), np.int64)
-        return _Lines(starts, none, np.zeros(0, np.uint64), none)
+        return _Lines(starts, starts > 0, none, np.zeros(0, np.uint64), none)
     hashes = w.hash_spans(data, starts, ends)
     breaks = np.concatenate([[0], np.cumsum(data == 10)])
     first = np.concatenate([[True], breaks[starts[1:]] > breaks[ends[:-1]]])
     rows = np.searchsorted(starts, bounds)
     first[rows[rows < len(starts)]] = True
+    opens = first.copy()
     edges = np.flatnonzero(first)
     size = np.diff(np.append(edges, len(starts)))
     long = np.repeat(size > LONG_LINE, size)
@@ -71,7 +76,7 @@ def _lines(data: np.ndarray, bounds: np.ndarray) -> _Lines:
     n = np.maximum(np.diff(of_row) - WINDOW + 1, 0)
     window_bounds = np.concatenate([[0], np.cumsum(n)])
     place = np.arange(window_bounds[-1]) - np.repeat(window_bounds[:-1] - of_row[:-1], n)
-    return _Lines(starts[edges], of_row, every[place], window_bounds)
+    return _Lines(starts[edges], opens[edges], of_row, every[place], window_bounds)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], sieve: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -88,6 +93,13 @@ def _windows(batches: Iterator[pa.RecordBatch], sieve: np.ndarray | None) -> Ite
             yield pa.RecordBatch.from_arrays([pa.array(windows.view(np.int64)), pa.array(of)], ["window", "key"])
 
 
+def _breaks_to_keep(gone: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """The removed pieces that end a line of which an earlier piece stays."""
+    line = np.cumsum(opens)
+    stays = np.bincount(line[~gone], minlength=len(gone) + 2) > 0
+    return np.flatnonzero(gone & np.append(opens[1:], True) & stays[line])
+
+
 def _cut(text: pa.Array, seen: pa.Array, own: pa.Array) -> pa.Array:
     """Each text without the lines that repeat, and how many lines it had and lost.
 
@@ -118,6 +130,9 @@ def _cut(text: pa.Array, seen: pa.Array, own: pa.Array) -> pa.Array:
                 edges = np.append(found.starts[a:b], bounds[k + 1]) - bounds[k]
                 keep = np.ones(len(whole), bool)
                 keep[edges[0]:] = np.repeat(~gone, np.diff(edges))
+                for piece in _breaks_to_keep(gone, found.opens[a:b]):
+                    start, end = edges[piece:piece + 2]
+                    keep[start:end] = np.cumsum(whole[start:end] == 10) > 0
                 whole = whole[keep]
             texts.append(whole.tobytes().decode("utf-8", "replace"))
     return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(n_lines, pa.int64()),
@@ -129,10 +144,7 @@ def _key(doc_id: str, text: str) -> Column:
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """All rows and columns of ``docs``, with shortened texts, and a struct ``lines`` of n_lines and n_removed.
-
-    A column named ``lines`` is replaced.
-    """
+    """(row, cut): every row of ``docs`` as a struct, and its shortened text with n_lines and n_removed."""
     spark = docs.sparkSession
     pairs = docs.where(F.col(text).isNotNull()).select(_key(doc_id, text).alias("key"), text)
     path = scratch_dir(spark, "repeated_windows")
@@ -149,17 +161,18 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     joined = row.join(per_text, F.col("_id") == F.col("_key"), "left")
     cut = F.arrow_udf(_cut, "struct<text string, n_lines long, n_removed long>")
     none = F.array().cast("array<long>")
-    done = joined.select("_row", cut(F.col("_row")[text], F.coalesce("_seen", none), F.coalesce("_own", none)).alias("_cut"))
-    kept = [F.when(F.col("_row")[c].isNotNull(), F.col("_cut.text")).alias(c) if c == text else F.col("_row")[c].alias(c)
-            for c in docs.columns if c != "lines"]
-    return done.select(*kept, F.struct("_cut.n_lines", "_cut.n_removed").alias("lines"))
+    return joined.select(F.col("_row").alias("row"), cut(F.col("_row")[text], F.coalesce("_seen", none), F.coalesce("_own", none))
+                         .alias("cut"))
 
 
 def documents_without_repeats(docs: DataFrame) -> DataFrame:
     """Every document's shortened text, with its numbers of lines and of lines removed."""
-    return remove_repeated_lines(docs.select("doc_id", "text")).select("doc_id", "text", "lines.*")
+    return remove_repeated_lines(docs.select("doc_id", "text")).select(
+        "row.doc_id", F.when(F.col("row.text").isNotNull(), F.col("cut.text")).alias("text"), "cut.n_lines", "cut.n_removed")
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """Documents with shortened texts; one whose every line stands elsewhere is dropped."""
-    return remove_repeated_lines(docs).where("lines.n_removed = 0 or lines.n_removed < lines.n_lines").select(*docs.columns)
+    kept = remove_repeated_lines(docs, text=text).where("cut.n_removed = 0 or cut.n_removed < cut.n_lines")
+    shortened = F.when(F.col("row")[text].isNotNull(), F.col("cut.text"))
+    return kept.select(*[(shortened if c == text else F.col("row")[c]).alias(c) for c in docs.columns])

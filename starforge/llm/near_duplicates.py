@@ -377,8 +377,9 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         .where("_size > 1")
     marked = members.join(first, F.col("group") == F.col("_group")).where((order != F.col("_first")) | (F.col("n") > 1)) \
         .select(F.col("doc_id").alias("_id"), F.col("text_mark").alias("_mark"), (order == F.col("_first")).alias("_stays"))
-    joined = docs.join(marked, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_mark")), "left")
-    once = joined.where(F.col("_mark").isNull()).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("_own_id"), F.xxhash64(text).alias("_own_mark"))
+    joined = rows.join(marked, F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_mark") == F.col("_mark")), "left")
+    once = joined.where(F.col("_mark").isNull()).select("row.*")
     if marked.where("_stays").isEmpty():
         return once
-    return once.union(joined.where("_stays").dropDuplicates(["_id", "_mark"]).select(*docs.columns))
+    return once.union(joined.where("_stays").dropDuplicates(["_id", "_mark"]).select("row.*"))

@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-PIECE_BYTES = 1 << 18
-GROUP_BYTES = 1 << 19
+PIECE_BYTES = 1 << 16
+GROUP_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15 | 1
 _RNG = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_VALUE = _RNG.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -28,9 +28,12 @@ _PLACE_VALUE = _RNG.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + n
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Hand whole texts to Python a few megabytes at a time, so that workers stay small beside the executor's heap."""
+    """Read, hand to Python and write whole texts a few megabytes at a time, so that executors need little memory."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", "256")
+    spark.conf.set("parquet.block.size", str(16 << 20))
+    spark.conf.set("parquet.page.size", str(256 << 10))
 
 
 def _table(separators: list[tuple[int, int]]) -> np.ndarray:

@@ -145,7 +145,7 @@ def test_repeated_lines(spark):
     texts = {1: "aa\n" + part + "bb", 2: part + part + "tail", 3: "x\n" + part, 4: "q\n" * 6, 5: None, 6: "", 7: "few\nlines",
              8: "start here\n" + passage + "\nthe end", 9: "another start\n" + passage + "\nother end", 10: "clean\ntext\nof\nits own"}
     docs = documents(spark, list(texts.values()), list(texts)).withColumn("lines", F.lit("old"))
-    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    got = {r.doc_id: r for r in line_dedup.documents_without_repeats(docs).collect()}
     assert got[1].text == texts[1] and got[2].text == "tail" and got[3].text == "x\n" and got[4].text == "q\nq\nq\n"
     assert all(got[k].text == texts[k] for k in (5, 6, 7, 8, 10))
     assert got[9].text == "another start\nother end"
@@ -259,14 +259,34 @@ def test_passages_inside_long_lines_are_found(spark):
         for copy in (k, 1000 + k):
             texts[copy] = " ".join([*(f"a{copy}x{n}" for n in range(rnd.randrange(1, 30))), passage,
                                     *(f"b{copy}x{n}" for n in range(rnd.randrange(1, 30)))])
-    rows = line_dedup.remove_repeated_lines(documents(spark, list(texts.values()), list(texts))).collect()
-    assert all(r.lines.n_removed == 0 if r.doc_id < 1000 else r.lines.n_removed >= 3 for r in rows)
+    rows = line_dedup.documents_without_repeats(documents(spark, list(texts.values()), list(texts))).collect()
+    assert all(r.n_removed == 0 if r.doc_id < 1000 else r.n_removed >= 3 for r in rows)
+
+
+def test_the_next_line_stays_apart_when_the_end_of_a_long_line_goes(spark):
+    passage, start = (" ".join(f"{c}{k}" for k in range(60)) for c in "ps")
+    texts = [passage, f"{start} {passage}\nnext line\n\nlast"]
+    got = {r.doc_id: r for r in line_dedup.documents_without_repeats(documents(spark, texts)).collect()}
+    assert got[1].n_removed >= 3 and got[1].text.startswith(start)
+    assert got[1].text.split("\n")[1:] == ["next line", "", "last"]
+
+
+def test_columns_of_any_name_pass_through(spark):
+    rnd = random.Random(2)
+    texts = [prose(rnd, 60) for _ in range(4)]
+    docs = documents(spark, [*texts, texts[0], None]).selectExpr(
+        "*", *(f"'{k}' as {name}" for k, name in enumerate(["lines", "row", "cut", "_bad", "_id", "_mark", "_second", "_row", "key"])))
+    items = spark.createDataFrame([(1, texts[1])], "item_id long, text string")
+    for kept, ids in ((line_dedup.drop_repeated_lines(docs), {0, 1, 2, 3, 5}), (near_duplicates.keep_one_per_group(docs), {0, 1, 2, 3, 5}),
+                      (decontamination.drop_contaminated(docs, items), {0, 2, 3, 4, 5})):
+        assert kept.columns == docs.columns
+        assert sorted(map(tuple, kept.collect())) == [tuple(r) for r in docs.orderBy("doc_id").collect() if r.doc_id in ids]
 
 
 def test_copied_surroundings_do_not_keep_a_repeated_passage(spark):
     passage = "one two\nthree four\nfive six\n"
     texts = [passage, f"a\nb\n{passage}c\nd\n", f"a\nb\n{passage}c\nd\n"]
-    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    got = {r.doc_id: r.text for r in line_dedup.documents_without_repeats(documents(spark, texts)).collect()}
     assert got == {0: passage, 1: "a\nb\nc\nd\n", 2: ""}
 
 
