@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.flags import flag, in_box
@@ -64,7 +64,7 @@ def repair_coordinates(points: DataFrame, lat: str, lng: str,
     })
 
 
-def valid_box_flag(lat, lng) -> "F.Column":
+def valid_box_flag(lat, lng) -> Column:
     """1 inside the country box, else 0."""
     return flag(in_box(lat, lng, BRAZIL_LAT, BRAZIL_LNG))
 
@@ -82,3 +82,13 @@ def state_centroids(points: DataFrame, state: str, city: str, lat: str, lng: str
     """Unweighted mean point per state and the number of its distinct (non-NULL) cities."""
     return points.groupBy(state).agg(F.avg(lat).alias(lat), F.avg(lng).alias(lng),
                                      F.count_distinct(city).alias(count_name))
+
+
+def haversine_km(lat1, lng1, lat2, lng2) -> Column:
+    """Great-circle distance on a sphere of radius 6371 km."""
+    lat1, lng1, lat2, lng2 = (F.col(c) if isinstance(c, str) else c for c in (lat1, lng1, lat2, lng2))
+    r = F.lit(6371.0)
+    dlat = F.radians(lat2 - lat1)
+    dlng = F.radians(lng2 - lng1)
+    a = F.sin(dlat / 2) ** 2 + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(dlng / 2) ** 2
+    return 2 * r * F.asin(F.sqrt(a))

@@ -77,6 +77,12 @@ def order_header(stg_orders: DataFrame, stg_customers: DataFrame, stg_payments:
         .join(latest_review, "order_id", "left"))
 
 
+def sales_lines(stg_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """The lines of the conformed fact with only their own columns, the order's customer and purchase date."""
+    orders = stg_orders.select("order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("purchase_date"))
+    return stg_items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value").join(orders, "order_id")
+
+
 def conformed_lines(stg_items: DataFrame, header: DataFrame, seller_register: DataFrame) -> DataFrame:
     """Attach order headers and current seller zips to order lines (inner on order)."""
     seller_zip = seller_register.select("seller_id", pad_code("seller_zip_code_prefix").alias("seller_zip"))
@@ -119,19 +125,13 @@ def translate_categories(stg_products: DataFrame, stg_translations: DataFrame) -
         F.coalesce(F.col("_names") >= 2, F.lit(False)).alias("translation_conflict"))
 
 
-def customer_lifetime(stg_customers: DataFrame, customers_cleaned: DataFrame, stg_orders: DataFrame,
-                      stg_items: DataFrame) -> DataFrame:
-    """One row per person with all orders of all records credited to the master.
+def person_totals(stg_customers: DataFrame, stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
+    """Records, orders, items, value and purchase times of each person.
 
     A record without a person id is its own person (keyed by its customer_id).
     """
     person = F.coalesce(F.col("customer_unique_id"), F.col("customer_id"))
     records = stg_customers.select("customer_id", person.alias("person_key"))
-    masters = customers_cleaned.select(
-        "customer_id", F.coalesce("customer_unique_id", "customer_id").alias("_pk"),
-        F.when(F.col("customer_unique_id").isNull() | F.col("is_master_customer"), F.col("customer_id"))
-        .alias("_master"))
-    master_per_person = masters.groupBy("_pk").agg(F.min("_master").alias("master_customer_id"))
     lines = stg_items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_items"),
         F.sum(F.coalesce("price", F.lit(0.0)) + F.coalesce("freight_value", F.lit(0.0))).alias("_value"))
@@ -140,13 +140,24 @@ def customer_lifetime(stg_customers: DataFrame, customers_cleaned: DataFrame, st
         F.count(F.lit(1)).alias("_orders"), F.sum(F.coalesce("_items", F.lit(0))).alias("_items"),
         F.sum(F.coalesce("_value", F.lit(0.0))).alias("_value"),
         F.min("order_purchase_timestamp").alias("_first"), F.max("order_purchase_timestamp").alias("_last"))
-    per_person = (records.join(per_record, "customer_id", "left")
-                  .groupBy("person_key")
-                  .agg(F.count(F.lit(1)).alias("records"),
-                       F.sum(F.coalesce("_orders", F.lit(0))).alias("orders"),
-                       F.sum(F.coalesce("_items", F.lit(0))).alias("items"),
-                       F.sum(F.coalesce("_value", F.lit(0.0))).alias("total_value"),
-                       F.min("_first").alias("first_purchase"), F.max("_last").alias("last_purchase")))
+    return (records.join(per_record, "customer_id", "left")
+            .groupBy("person_key")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.sum(F.coalesce("_orders", F.lit(0))).alias("orders"),
+                 F.sum(F.coalesce("_items", F.lit(0))).alias("items"),
+                 F.sum(F.coalesce("_value", F.lit(0.0))).alias("total_value"),
+                 F.min("_first").alias("first_purchase"), F.max("_last").alias("last_purchase")))
+
+
+def customer_lifetime(stg_customers: DataFrame, customers_cleaned: DataFrame, stg_orders: DataFrame,
+                      stg_items: DataFrame) -> DataFrame:
+    """One row per person with all orders of all records credited to the master."""
+    masters = customers_cleaned.select(
+        "customer_id", F.coalesce("customer_unique_id", "customer_id").alias("_pk"),
+        F.when(F.col("customer_unique_id").isNull() | F.col("is_master_customer"), F.col("customer_id"))
+        .alias("_master"))
+    master_per_person = masters.groupBy("_pk").agg(F.min("_master").alias("master_customer_id"))
+    per_person = person_totals(stg_customers, stg_orders, stg_items)
     out = per_person.join(master_per_person, per_person["person_key"] == master_per_person["_pk"], "left")
     return out.select(
         "person_key", "master_customer_id",

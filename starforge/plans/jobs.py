@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from ..session import apply_job_conf, scratch_dir
 from ..sources.sinks import sink_table, sink_view
 from . import conformed as C
+from . import customers as P
 from . import geography as G
 from . import quality as Q
 from . import reports as R
+from . import trends as T
 from . import warehouse as W
 from .models import Models
 from .quality import run_suite
@@ -203,19 +205,23 @@ def translate_categories(spark, root):
     return _models(spark, root).get("translate_categories")
 
 
+def _sales_lines(m: Models) -> DataFrame:
+    return C.sales_lines(m.get("stg_order_items"), m.get("stg_orders"))
+
+
 def revenue_by_region_month(spark, root):
     m = _models(spark, root)
-    return R.revenue_by_region_month(m.get("fact_order_items_conformed"), m.get("stg_customers"))
+    return R.revenue_by_region_month(_sales_lines(m), m.get("stg_customers"))
 
 
 def sales_by_category(spark, root):
     m = _models(spark, root)
-    return R.sales_by_category(m.get("fact_order_items_conformed"), m.get("translate_categories"))
+    return R.sales_by_category(_sales_lines(m), m.get("translate_categories"))
 
 
 def seller_performance(spark, root):
     m = _models(spark, root)
-    return R.seller_performance(m.get("fact_order_items_conformed"), m.get("int_orders_enriched"),
+    return R.seller_performance(_sales_lines(m), m.get("int_orders_enriched"),
                                 m.get("stg_order_reviews"))
 
 
@@ -500,4 +506,94 @@ def geo_outlier_points(spark, root):
 def sales_by_seller_state_month(spark, root):
     """Orders, lines, revenue and freight by seller state and purchase month."""
     m = _models(spark, root)
-    return R.sales_by_seller_state_month(m.get("fact_order_items_conformed"), m.get("sellers_latest_batch"))
+    return R.sales_by_seller_state_month(_sales_lines(m), m.get("sellers_latest_batch"))
+
+
+def experience_by_region_category_month(spark, root):
+    """Delivery time and review score by customer region, product category and purchase month."""
+    m = _models(spark, root)
+    return R.experience_by_region_category_month(
+        _sales_lines(m), m.get("stg_customers"), m.get("translate_categories"), m.get("int_orders_enriched"),
+        m.get("stg_order_reviews"))
+
+
+def delivery_routes(spark, root):
+    """Distance, freight, delivery time and punctuality from seller state to customer state."""
+    from ..functions.flags import in_box
+    from ..operators.geo import BRAZIL_LAT, BRAZIL_LNG
+    from ..operators.stats import group_quantiles
+    m = _models(spark, root)
+    inside = m.get("stg_geolocation").where(in_box("geolocation_lat", "geolocation_lng", BRAZIL_LAT, BRAZIL_LNG))
+    lat, lng = (group_quantiles(inside, ["geolocation_zip_code_prefix"], f"geolocation_{c}", {c: 0.5}) for c in ("lat", "lng"))
+    points = lat.join(lng, "geolocation_zip_code_prefix").withColumnRenamed("geolocation_zip_code_prefix", "zip")
+    return R.delivery_routes(_sales_lines(m), m.get("stg_customers"), m.get("sellers_latest_batch"),
+                             m.get("int_orders_enriched"), points)
+
+
+def review_response_times(spark, root):
+    """Hours from a review's creation to its answer per score and month."""
+    return R.review_response_times(_models(spark, root).get("stg_order_reviews"))
+
+
+# Persons
+def product_recommendations(spark, root):
+    """For each product, the five others most often bought by the same persons."""
+    m = _models(spark, root)
+    return P.product_recommendations(P.bought_products(m.get("stg_order_items"), m.get("stg_orders"), m.get("stg_customers")))
+
+
+def _person_totals(m: Models) -> DataFrame:
+    return C.person_totals(m.get("stg_customers"), m.get("stg_orders"), m.get("stg_order_items"))
+
+
+def customer_segments(spark, root):
+    """Persons in four groups by how recently, how often and for how much they bought."""
+    return P.customer_segments(_person_totals(_models(spark, root)))
+
+
+def unusual_customers(spark, root):
+    """Persons with an extreme number of orders or unusual review scores."""
+    m = _models(spark, root)
+    return P.unusual_customers(_person_totals(m), m.get("stg_customers"), m.get("stg_orders"), m.get("stg_order_reviews"))
+
+
+# Change over time
+def monthly_data_drift(spark, root):
+    """How far each month's make-up of orders, payments, reviews and sales is from all earlier months."""
+    return T.monthly_data_drift(T.monthly_values(_models(spark, root)))
+
+
+def quality_alerts(spark, root):
+    """Months in which a staging rule fails clearly more often than before."""
+    return T.quality_alerts(_models(spark, root))
+
+
+def revenue_forecast(spark, root):
+    """Revenue of September and October 2019 per customer region, from the orders before."""
+    return T.revenue_forecast(T.monthly_revenue(_models(spark, root), "2019-09-01"), "2019-09-01")
+
+
+def bad_review_prediction(spark, root):
+    """Probability of a bad review for orders from 2019-07-01; the model and the predictions are stored."""
+    from .prediction import bad_review_prediction as predict
+    work = scratch_dir(spark, "bad_review_model")
+    predict(_models(spark, root), model_path=f"{work}/model").write.parquet(f"{work}/predictions")
+    return spark.read.parquet(f"{work}/predictions")
+
+
+# Layers
+def quality_by_layer(spark, root):
+    """Check pass rates of every staging, cleaned and mart model."""
+    from .suites import LATER_SUITES, STAGING_SUITES
+    names = [*STAGING_SUITES, *(n for n in LATER_SUITES if n[:3] in Q.LAYERS)]
+    return Q.quality_by_layer(Q.run_suites(_models(spark, root), names, None))
+
+
+def layer_pass_rates(spark, root):
+    """Check pass rates per layer."""
+    return Q.layer_pass_rates(quality_by_layer(spark, root))
+
+
+def cleaning_row_counts(spark, root):
+    """Rows going into and coming out of each cleaned model."""
+    return Q.cleaning_row_counts(_models(spark, root))

@@ -773,3 +773,121 @@ flagged AS (
 SELECT rule, row_key FROM (
   SELECT *, row_number() OVER (PARTITION BY rule ORDER BY md5(row_key), row_key) AS rn
   FROM flagged WHERE row_key IS NOT NULL) WHERE rn <= 5"""
+
+PERSON_ORDERS = """
+person_orders AS (SELECT o.order_id, coalesce(c.customer_unique_id, c.customer_id) AS person_key
+                  FROM stg_orders o JOIN raw_customers c ON o.customer_id = c.customer_id)"""
+
+ORACLE_SQL["product_recommendations"] = f"""
+WITH {STG_ORDERS}, {STG_ITEMS},
+b AS (SELECT DISTINCT coalesce(c.customer_unique_id, o.customer_id) AS buyer, i.product_id
+      FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
+      LEFT JOIN raw_customers c ON o.customer_id = c.customer_id),
+p AS (SELECT x.product_id, y.product_id AS recommended_product_id, count(*) AS buyers
+      FROM b x JOIN b y ON x.buyer = y.buyer AND x.product_id <> y.product_id GROUP BY 1, 2)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY buyers DESC, recommended_product_id) AS position,
+  recommended_product_id, buyers
+FROM p QUALIFY position <= 5"""
+
+ORACLE_SQL["monthly_data_drift"] = f"""
+WITH {STG_ORDERS}, {STG_ITEMS}, {STG_PAYMENTS}, {STG_REVIEWS}, {STG_CUSTOMER_STATES}, {TRANSLATED},
+o AS (SELECT *, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month FROM stg_orders
+      WHERE order_purchase_timestamp IS NOT NULL),
+v AS (SELECT 'order_status' AS field, purchase_month, order_status AS value FROM o
+      UNION ALL SELECT 'customer_state', purchase_month, customer_state
+        FROM o LEFT JOIN stg_customer_states c ON o.customer_id = c.customer_id
+      UNION ALL SELECT 'payment_type', purchase_month, payment_type FROM stg_order_payments p JOIN o ON p.order_id = o.order_id
+      UNION ALL SELECT 'review_score', purchase_month, CAST(review_score AS VARCHAR)
+        FROM stg_order_reviews r JOIN o ON r.order_id = o.order_id
+      UNION ALL SELECT 'category', purchase_month,
+          coalesce(t.product_category_name_english, t.product_category_name, 'uncategorized')
+        FROM stg_order_items i JOIN o ON i.order_id = o.order_id LEFT JOIN translate_categories t ON i.product_id = t.product_id),
+m AS (SELECT DISTINCT field, purchase_month FROM v),
+n AS (SELECT m.field, m.purchase_month, v.value, count(*) FILTER (WHERE v.purchase_month = m.purchase_month) AS now,
+        count(*) FILTER (WHERE v.purchase_month < m.purchase_month) AS before
+      FROM m JOIN v ON m.field = v.field AND v.purchase_month <= m.purchase_month GROUP BY ALL),
+s AS (SELECT *, sum(now) OVER w AS all_now, sum(before) OVER w AS all_before FROM n WINDOW w AS (PARTITION BY field, purchase_month))
+SELECT field, purchase_month, CAST(max(all_now) AS BIGINT) AS records,
+  CASE WHEN max(all_before) > 0 THEN sum(abs(now / all_now - before / all_before)) / 2 END AS drift
+FROM s GROUP BY field, purchase_month"""
+
+ORACLE_SQL["quality_alerts"] = f"""
+WITH {STG_ORDERS}, stg_flagged AS (SELECT *, CASE WHEN order_approved_at IS NULL OR (order_purchase_timestamp IS NOT NULL
+    AND order_approved_at >= order_purchase_timestamp) THEN 1 ELSE 0 END AS ok FROM stg_orders),
+{STG_ITEMS}, {STG_PAYMENTS}, {STG_REVIEWS},
+f AS (SELECT 'valid_approval_sequence' AS rule, order_id, ok FROM stg_flagged
+      UNION ALL SELECT 'valid_price', order_id, valid_price FROM stg_order_items
+      UNION ALL SELECT 'valid_freight', order_id, valid_freight FROM stg_order_items
+      UNION ALL SELECT 'valid_payment_value', order_id, valid_payment_value FROM stg_order_payments
+      UNION ALL SELECT 'valid_installments', order_id, valid_installments FROM stg_order_payments
+      UNION ALL SELECT 'valid_review_score', order_id, valid_review_score FROM stg_order_reviews
+      UNION ALL SELECT 'valid_answer_sequence', order_id, valid_answer_sequence FROM stg_order_reviews),
+c AS (SELECT rule, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month, count(*) AS records,
+        count(*) FILTER (WHERE ok = 0) AS failures
+      FROM f JOIN stg_orders o ON f.order_id = o.order_id WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2),
+e AS (SELECT c.*, sum(d.records) AS m, sum(d.failures) AS b FROM c LEFT JOIN c d ON c.rule = d.rule AND d.purchase_month < c.purchase_month
+      GROUP BY ALL),
+r AS (SELECT *, (failures + b) / (records + m) AS p FROM e)
+SELECT rule, purchase_month, records, failures, b / m AS baseline_rate,
+  CASE WHEN p > 0 AND p < 1 THEN (failures / records - b / m) / sqrt(p * (1 - p) * (1 / records + 1 / m)) END AS z,
+  coalesce(CASE WHEN p > 0 AND p < 1 THEN (failures / records - b / m) / sqrt(p * (1 - p) * (1 / records + 1 / m)) END > 3, false) AS alert
+FROM r"""
+
+ORACLE_SQL["experience_by_region_category_month"] = f"""
+WITH {CONFORMED}, {INT_ORDERS}, {TRANSLATED},
+l AS (SELECT DISTINCT {REGION.format(s='c.customer_state')} AS customer_region,
+        coalesce(t.product_category_name_english, t.product_category_name, 'uncategorized') AS category,
+        CAST(date_trunc('month', f.purchase_date) AS DATE) AS purchase_month, f.order_id
+      FROM conformed f LEFT JOIN stg_customer_states c ON f.customer_id = c.customer_id
+      LEFT JOIN translate_categories t ON f.product_id = t.product_id),
+r AS (SELECT DISTINCT order_id, review_id, review_score FROM stg_order_reviews WHERE review_score BETWEEN 1 AND 5),
+a AS (SELECT customer_region, category, purchase_month, count(*) AS orders, count(total_delivery_days) AS delivered_orders,
+        avg(total_delivery_days) AS avg_delivery_days
+      FROM l LEFT JOIN int_orders_enriched e ON l.order_id = e.order_id GROUP BY ALL),
+b AS (SELECT customer_region, category, purchase_month, count(review_score) AS reviews, avg(review_score) AS avg_review_score
+      FROM l LEFT JOIN r ON l.order_id = r.order_id GROUP BY ALL)
+SELECT a.*, reviews, avg_review_score FROM a JOIN b ON a.customer_region = b.customer_region AND a.category = b.category
+  AND a.purchase_month IS NOT DISTINCT FROM b.purchase_month"""
+
+ORACLE_SQL["unusual_customers"] = f"""
+WITH {STG_ORDERS}, {STG_REVIEWS}, {PERSON_ORDERS},
+o AS (SELECT person_key, count(*) AS orders FROM person_orders GROUP BY 1),
+d AS (SELECT DISTINCT order_id, review_id, review_score FROM stg_order_reviews WHERE review_score BETWEEN 1 AND 5),
+r AS (SELECT person_key, review_score FROM d JOIN person_orders p ON d.order_id = p.order_id),
+s AS (SELECT person_key, count(*) AS reviews, avg(review_score) AS mean FROM r GROUP BY 1),
+x AS (SELECT avg(orders) AS mo, stddev_samp(orders) AS so FROM o WHERE orders > 1),
+y AS (SELECT avg(review_score) AS ms, stddev_samp(review_score) AS ss FROM r),
+z AS (SELECT o.person_key, orders, CASE WHEN orders > 1 AND so > 0 THEN (orders - mo) / so END AS orders_z,
+        coalesce(reviews, 0) AS reviews, mean AS avg_review_score, CASE WHEN ss > 0 THEN (mean - ms) / (ss / sqrt(reviews)) END AS score_z
+      FROM o LEFT JOIN s ON o.person_key = s.person_key, x, y)
+SELECT * FROM z WHERE abs(orders_z) > 3 OR abs(score_z) > 3"""
+
+ORACLE_SQL["review_response_times"] = f"""
+WITH {STG_REVIEWS},
+r AS (SELECT review_score, CAST(date_trunc('month', review_creation_date) AS DATE) AS creation_month,
+        (epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3.6e9 AS h FROM stg_order_reviews)
+SELECT review_score, creation_month, count(*) AS reviews, count(*) FILTER (WHERE h IS NULL) AS unanswered,
+  count(*) FILTER (WHERE h < 0) AS answered_early, avg(h) FILTER (WHERE h >= 0) AS avg_response_hours,
+  median(h) FILTER (WHERE h >= 0) AS median_response_hours, max(h) FILTER (WHERE h >= 0) AS max_response_hours
+FROM r GROUP BY 1, 2"""
+
+ORACLE_SQL["delivery_routes"] = f"""
+WITH {CONFORMED}, {INT_ORDERS},
+g AS (SELECT lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0')[1:5] AS zip, median(geolocation_lat) AS lat,
+        median(geolocation_lng) AS lng
+      FROM raw_geolocation WHERE geolocation_lat BETWEEN -35 AND 5 AND geolocation_lng BETWEEN -75 AND -30 GROUP BY 1),
+l AS (SELECT f.order_id, upper(trim(s.seller_state)) AS seller_state, c.customer_state, f.freight_value,
+        2 * 6371 * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+          + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lng - a.lng) / 2) ** 2)) AS km
+      FROM conformed f LEFT JOIN sellers_latest_batch s ON f.seller_id = s.seller_id
+      LEFT JOIN stg_customer_states c ON f.customer_id = c.customer_id
+      LEFT JOIN g a ON f.seller_zip = a.zip LEFT JOIN g b ON f.customer_zip = b.zip),
+x AS (SELECT seller_state, customer_state, count(*) AS lines, count(km) AS located_lines, avg(km) AS avg_distance_km,
+        avg(freight_value) AS avg_freight FROM l GROUP BY 1, 2),
+y AS (SELECT seller_state, customer_state, avg(total_delivery_days) AS avg_delivery_days,
+        count(*) FILTER (WHERE delivery_performance = 'On Time') AS t,
+        count(*) FILTER (WHERE delivery_performance IN ('On Time', 'Late')) AS j
+      FROM (SELECT DISTINCT order_id, seller_state, customer_state FROM l) d
+      LEFT JOIN int_orders_enriched e ON d.order_id = e.order_id GROUP BY 1, 2)
+SELECT x.*, avg_delivery_days, CASE WHEN j > 0 THEN t / j END AS on_time_rate
+FROM x JOIN y ON x.seller_state IS NOT DISTINCT FROM y.seller_state AND x.customer_state IS NOT DISTINCT FROM y.customer_state"""

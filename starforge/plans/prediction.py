@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import pad_code
+from ..operators.geo import haversine_km
+from ..session import stored
 from .models import Models
 
 SECONDS_PER_DAY = 86400.0
@@ -26,15 +29,6 @@ def _zip_points(models: Models) -> DataFrame:
         F.avg("consolidated_lat").alias("lat"), F.avg("consolidated_lng").alias("lng"))
 
 
-def _haversine_km(lat1, lng1, lat2, lng2):
-    lat1, lng1, lat2, lng2 = (F.col(c) if isinstance(c, str) else c for c in (lat1, lng1, lat2, lng2))
-    r = F.lit(6371.0)
-    dlat = F.radians(lat2 - lat1)
-    dlng = F.radians(lng2 - lng1)
-    a = F.sin(dlat / 2) ** 2 + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(dlng / 2) ** 2
-    return 2 * r * F.asin(F.sqrt(a))
-
-
 def order_purchase_features(models: Models) -> DataFrame:
     """Per staged order, only what is known at purchase: time, lines, products, seller, customer."""
     orders = models.get("stg_orders")
@@ -73,7 +67,7 @@ def order_purchase_features(models: Models) -> DataFrame:
         F.coalesce("sum_freight", F.lit(0.0)).alias("sum_freight"),
         F.coalesce("sum_weight", F.lit(0.0)).alias("sum_weight"),
         F.coalesce("sum_volume", F.lit(0.0)).alias("sum_volume"),
-        F.coalesce(_haversine_km("_clat", "_clng", "_slat", "_slng"), F.lit(-1.0)).alias("distance_km"),
+        F.coalesce(haversine_km("_clat", "_clng", "_slat", "_slng"), F.lit(-1.0)).alias("distance_km"),
         F.coalesce(F.col("_cstate"), F.lit("?")).alias("customer_state"),
         F.coalesce(F.col("seller_state"), F.lit("?")).alias("seller_state"),
         (F.col("_cstate") == F.col("seller_state")).cast("double").alias("same_state"))
@@ -163,11 +157,74 @@ def customer_churn_prediction(models: Models, horizon_days: int = 180, model_pat
         model.write().overwrite().save(model_path)
     current = features(person_orders, F.lit(last_seen).cast("timestamp"))
     scored = model.transform(current)
-    from pyspark.ml.functions import vector_to_array
     p = vector_to_array("probability")[1]
     return scored.select("person_key", p.alias("churn_probability"), (p >= 0.5).alias("predicted_churn"))
 
 
+def _records(judged: DataFrame, orders: DataFrame, key: str, prior: float, weight: float = 5.0) -> DataFrame:
+    """Per ``key``, the share of its judged orders with a bad review, drawn towards ``prior`` where they are few."""
+    return orders.select("order_id", key).distinct().join(judged, "order_id").groupBy(key).agg(
+        ((F.sum("bad") + prior * weight) / (F.count("*") + weight)).alias(f"{key}_record"))
+
+
+def bad_review_prediction(models: Models, cutoff: str = "2019-07-01", learn_days: int = 240, bad_score: int = 2,
+                          model_path: str | None = None) -> DataFrame:
+    """Probability that an order purchased from ``cutoff`` on gets a review of ``bad_score`` or less.
+
+    An order is described by its content, payment and delivery, and by the
+    records of its sellers and products: how often earlier orders of theirs were
+    badly reviewed.  The model learns from the orders of the last ``learn_days``
+    before the cutoff, with the records as they stood before these days; the
+    predictions use those up to the cutoff.  So no review tells on its own order,
+    and nothing after the cutoff is learnt from.
+    """
+    first_day = F.lit(cutoff).cast("timestamp")
+    learn_from = first_day - F.expr(f"INTERVAL {learn_days} DAYS")
+    when = F.col("order_purchase_timestamp")
+    reviews = models.get("stg_order_reviews").where(F.col("review_score").between(1, 5)).groupBy("order_id").agg(
+        (F.min("review_score") <= bad_score).cast("double").alias("bad"))
+    items = models.get("stg_order_items")
+    lines = items.groupBy("order_id").agg(
+        F.count("*").alias("n_items"), F.count_distinct("seller_id").alias("n_sellers"), F.sum("price").alias("price"),
+        F.sum("freight_value").alias("freight"), F.max("price").alias("top_price"))
+    payments = models.get("stg_order_payments").groupBy("order_id").agg(
+        F.max("payment_installments").alias("installments"), F.count("*").alias("payments"))
+    days = {"delivery_days": ("order_purchase_timestamp", "order_delivered_customer_date"),
+            "days_late": ("order_estimated_delivery_date", "order_delivered_customer_date"),
+            "promised_days": ("order_purchase_timestamp", "order_estimated_delivery_date"),
+            "handling_days": ("order_purchase_timestamp", "order_delivered_carrier_date")}
+    numbers = ["n_items", "n_sellers", "price", "freight", "top_price", "installments", "payments", *days]
+    orders = stored(models.get("stg_orders").where(when.isNotNull()).join(reviews, "order_id")
+                    .join(lines, "order_id", "left").join(payments, "order_id", "left").select(
+        "order_id", "order_purchase_timestamp", "bad",
+        (F.col("order_status") == "DELIVERED").cast("double").alias("delivered"),
+        *[((F.unix_micros(b) - F.unix_micros(a)) / 1e6 / SECONDS_PER_DAY).alias(c) for c, (a, b) in days.items()],
+        *[F.col(c).cast("double").alias(c) for c in numbers if c not in days]), "reviewed_orders")
+    keys = ["seller_id", "product_id"]
+
+    def described(rows: DataFrame, known: DataFrame) -> DataFrame:
+        prior = known.agg(F.avg("bad")).first()[0] or 0.0
+        sold = items.select("order_id", *keys)
+        for key in keys:
+            sold = sold.join(_records(known.select("order_id", "bad"), items, key, prior), key, "left")
+        records = sold.groupBy("order_id").agg(*[F.max(f"{k}_record").alias(f"{k}_record") for k in keys])
+        return rows.join(records, "order_id", "left").fillna(prior, [f"{k}_record" for k in keys]) \
+            .fillna(-99.0, [*numbers, "delivered"])
+
+    features = [*numbers, "delivered", *[f"{k}_record" for k in keys]]
+    learnt = described(orders.where((when >= learn_from) & (when < first_day)), orders.where(when < learn_from))
+    asked = described(orders.where(when >= first_day), orders.where(when < first_day))
+    if learnt.select("bad").distinct().count() < 2:
+        share = orders.where(when < first_day).agg(F.avg("bad")).first()[0] or 0.0
+        return asked.select("order_id", F.lit(float(share)).alias("bad_review_probability"))
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"),
+                            GBTClassifier(featuresCol="features", labelCol="bad", maxIter=20, maxDepth=4, seed=7)])
+    model = pipe.fit(learnt)
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return model.transform(asked).select("order_id", vector_to_array("probability")[1].alias("bad_review_probability"))
+
+
 # Weights of the payment risk signals (they sum to 1).
 FRAUD_SIGNALS = {
     "paid_far_above_billed": 0.25,

@@ -116,6 +116,57 @@ def run_suites(models: Models, names, store_path: str | None) -> DataFrame:
     return _union_all([run_suite(models, n, store_path).select(F.lit(n).alias("model"), "*") for n in names])
 
 
+LAYERS = {"stg": "staging", "int": "intermediate", "dim": "marts"}
+
+
+def quality_by_layer(results: DataFrame) -> DataFrame:
+    """Tallies and pass rate of the checks per layer and model.
+
+    Outside staging every failure counts as an error.
+    """
+    from pyspark.sql import functions as F
+
+    prefix = F.substring("model", 1, 3)
+    layer = F.coalesce(*[F.when(prefix == k, F.lit(v)) for k, v in LAYERS.items()])
+    failed = (F.col("status") == "error") | ((F.col("status") != "pass") & (prefix != "stg"))
+    counts = results.groupBy(layer.alias("layer"), "model").agg(
+        F.count("*").alias("checks"), F.count_if(F.col("status") == "pass").alias("passed"),
+        F.count_if((F.col("status") == "warn") & ~failed).alias("warned"), F.count_if(failed).alias("failed"))
+    return counts.withColumn("pass_rate", F.col("passed") / F.col("checks"))
+
+
+def layer_pass_rates(by_model: DataFrame) -> DataFrame:
+    """Tallies and pass rate of the checks per layer."""
+    from pyspark.sql import functions as F
+
+    counts = by_model.groupBy("layer").agg(*[F.sum(c).alias(c) for c in ("checks", "passed", "warned", "failed")])
+    return counts.withColumn("pass_rate", F.col("passed") / F.col("checks"))
+
+
+CLEANED_FROM = {"int_customers_cleaned": "raw_customers", "int_geolocation_consolidated": "raw_geolocation",
+                "int_orders_enriched": "raw_orders", "int_payments_cleaned": "raw_order_payments",
+                "int_products_cleaned": "raw_products", "int_products_enriched": "raw_products",
+                "int_sellers_cleaned": "raw_sellers"}
+
+
+def cleaning_row_counts(models: Models) -> DataFrame:
+    """Rows going into and coming out of every cleaned model; only estimated zips are rows that no raw row gave."""
+    from pyspark.sql import functions as F
+
+    def rows(df: DataFrame, model: str, column: str) -> DataFrame:
+        return df.agg(F.count("*").alias("n")).select(F.lit(model).alias("model"), F.lit(column).alias("column"), "n")
+
+    counts = []
+    for model, raw in CLEANED_FROM.items():
+        counts += [rows(models.raw(raw), model, "input_rows"), rows(models.get(model), model, "output_rows")]
+    counts.append(rows(models.get("zip_consolidated_points"), "int_geolocation_consolidated", "from_input"))
+    table = _union_all(counts).groupBy("model").agg(*[
+        F.max(F.when(F.col("column") == c, F.col("n"))).alias(c) for c in ("input_rows", "output_rows", "from_input")])
+    return table.select("model", "input_rows", "output_rows",
+                        F.coalesce(F.col("output_rows") - F.col("from_input"), F.lit(0)).cast("long").alias("added_rows"),
+                        F.when(F.col("input_rows") > 0, 1 - F.col("output_rows") / F.col("input_rows")).alias("reduction"))
+
+
 def payment_cleaning_impact(payments_cleaned: DataFrame) -> DataFrame:
     """What payment repair changed, per repaired column."""
     from ..operators.profile import cleaning_impact

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions import labels as L
 from ..functions.dates import month_start
+from ..functions.text import pad_code, standardize_code
+from ..operators.geo import haversine_km
+from ..operators.stats import group_quantiles
 
 
 def revenue_by_region_month(conformed: DataFrame, stg_customers: DataFrame) -> DataFrame:
@@ -166,7 +169,6 @@ def business_outliers(stg_items: DataFrame, int_orders: DataFrame, freight_ratio
 
 def sales_by_seller_state_month(conformed: DataFrame, seller_register: DataFrame) -> DataFrame:
     """Orders, lines, revenue and freight by the current seller state and purchase month."""
-    from ..functions.text import standardize_code
     states = seller_register.select("seller_id", standardize_code("seller_state").alias("seller_state"))
     f = conformed.select("order_id", "seller_id", "purchase_date", "price", "freight_value") \
         .join(states, "seller_id", "left")
@@ -177,15 +179,69 @@ def sales_by_seller_state_month(conformed: DataFrame, seller_register: DataFrame
         F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight"))
 
 
-def sales_by_dimension(lines: DataFrame, dims: list[str]) -> DataFrame:
-    """Orders, lines, revenue, freight and mean delivery days grouped by any mart columns.
+def experience_by_region_category_month(lines: DataFrame, stg_customers: DataFrame, translated: DataFrame,
+                                        int_orders: DataFrame, stg_reviews: DataFrame) -> DataFrame:
+    """Delivery time and review score of the orders of each region, category and purchase month.
 
-    ``lines`` is an item-level table such as the wide analytics mart (it needs
-    order_id, price, freight_value and total_delivery_days besides ``dims``).
+    Lines are first reduced to one row per order and category, so an order
+    counts once however many lines it has.
     """
-    return lines.groupBy(*dims).agg(
-        F.count_distinct("order_id").cast("long").alias("orders"),
-        F.count(F.lit(1)).cast("long").alias("items"),
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight"),
-        F.avg("total_delivery_days").alias("avg_delivery_days"))
+    region = stg_customers.select("customer_id", L.state_region("customer_state").alias("_region"))
+    orders = lines.select("order_id", "customer_id", "product_id", "purchase_date").join(category_label(translated), "product_id", "left") \
+        .select("order_id", "customer_id", F.coalesce("category", F.lit("uncategorized")).alias("category"),
+                month_start("purchase_date").alias("purchase_month")).distinct()
+    scores = stg_reviews.where(F.col("review_score").between(1, 5)).select("order_id", "review_id", "review_score").distinct() \
+        .groupBy("order_id").agg(F.sum("review_score").alias("_sum"), F.count("*").alias("_reviews"))
+    joined = orders.join(int_orders.select("order_id", "total_delivery_days"), "order_id", "left") \
+        .join(scores, "order_id", "left").join(region, "customer_id", "left")
+    return joined.groupBy(F.coalesce("_region", F.lit("Unknown")).alias("customer_region"), "category", "purchase_month").agg(
+        F.count("*").alias("orders"), F.count("total_delivery_days").alias("delivered_orders"),
+        F.avg("total_delivery_days").alias("avg_delivery_days"),
+        F.coalesce(F.sum("_reviews"), F.lit(0)).cast("long").alias("reviews"),
+        (F.sum("_sum") / F.sum("_reviews")).alias("avg_review_score"))
+
+
+def delivery_routes(lines: DataFrame, stg_customers: DataFrame, seller_register: DataFrame, int_orders: DataFrame,
+                    zip_points: DataFrame) -> DataFrame:
+    """Distance, freight, delivery time and punctuality from each seller state to each customer state.
+
+    ``zip_points`` holds the point (lat, lng) of every located zip.
+    """
+    sellers = seller_register.select("seller_id", standardize_code("seller_state").alias("seller_state"),
+                                     pad_code("seller_zip_code_prefix").alias("_from"))
+    customers = stg_customers.select("customer_id", "customer_state", F.col("customer_zip_code_prefix").alias("_to"))
+    routed = lines.select("order_id", "customer_id", "seller_id", "freight_value").join(sellers, "seller_id", "left") \
+        .join(customers, "customer_id", "left")
+    for end in ("_from", "_to"):
+        routed = routed.join(zip_points.select(F.col("zip").alias(end), F.col("lat").alias(f"{end}_lat"), F.col("lng").alias(f"{end}_lng")),
+                             end, "left")
+    km = haversine_km("_from_lat", "_from_lng", "_to_lat", "_to_lng")
+    # An order's lines between the same states are added up first, so that its delivery counts once.
+    orders = routed.groupBy("order_id", "seller_state", "customer_state").agg(
+        F.count("*").alias("lines"), F.count(km).alias("located"), F.sum(km).alias("km"), F.count("freight_value").alias("priced"),
+        F.sum("freight_value").alias("freight")) \
+        .join(int_orders.select("order_id", "total_delivery_days", "delivery_performance"), "order_id", "left")
+    on_time, late = (F.count_if(F.col("delivery_performance") == x) for x in ("On Time", "Late"))
+    return orders.groupBy("seller_state", "customer_state").agg(
+        F.sum("lines").alias("lines"), F.sum("located").alias("located_lines"),
+        F.when(F.sum("located") > 0, F.sum("km") / F.sum("located")).alias("avg_distance_km"),
+        F.when(F.sum("priced") > 0, F.sum("freight") / F.sum("priced")).alias("avg_freight"),
+        F.avg("total_delivery_days").alias("avg_delivery_days"),
+        F.when(on_time + late > 0, on_time / (on_time + late)).alias("on_time_rate"))
+
+
+def review_response_times(stg_reviews: DataFrame) -> DataFrame:
+    """Hours from a review to its answer per score and month, with the reviews still unanswered."""
+    created, answered = F.unix_micros("review_creation_date"), F.unix_micros("review_answer_timestamp")
+    rows = stg_reviews.select("review_score", month_start("review_creation_date").alias("creation_month"),
+                              (answered - created).alias("_micros"))
+    keys = ["review_score", "creation_month"]
+    timed = rows.where("_micros >= 0").withColumn("_hours", F.col("_micros") / 3.6e9)
+    medians = group_quantiles(timed, keys, "_hours", {"median_response_hours": 0.5}).toDF("_score", "_month", "median_response_hours")
+    hours = F.when(F.col("_micros") >= 0, F.col("_micros") / 3.6e9)
+    counts = rows.groupBy(*keys).agg(
+        F.count("*").alias("reviews"), F.count_if(F.col("_micros").isNull()).alias("unanswered"),
+        F.count_if(F.col("_micros") < 0).alias("answered_early"), F.avg(hours).alias("avg_response_hours"),
+        F.max(hours).alias("max_response_hours"))
+    return counts.join(medians, F.col("review_score").eqNullSafe(F.col("_score")) & F.col("creation_month").eqNullSafe(F.col("_month")), "left") \
+        .select(*keys, "reviews", "unanswered", "answered_early", "avg_response_hours", "median_response_hours", "max_response_hours")
