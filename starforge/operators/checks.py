@@ -89,18 +89,6 @@ def row_fail_condition(check: Check) -> Column:
     raise ValueError(f"{check.kind} is not a row-level check")
 
 
-def check_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
-    return df.where(between_fails(col, lo, hi))
-
-
-def check_in_set(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    return df.where(in_set_fails(col, values))
-
-
-def check_regex(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    return df.where(regex_fails(col, pattern))
-
-
 def check_row_count(df: DataFrame, lo: int, hi: int) -> DataFrame:
     """One row (the table's size) when it lies outside the inclusive bounds."""
     return df.agg(F.count(F.lit(1)).alias("n_records")).where(~F.col("n_records").between(lo, hi))
@@ -127,13 +115,12 @@ def run_checks(spark: SparkSession, model: str, df: DataFrame, checks: Sequence[
                tables: dict[str, DataFrame] | None = None, store_path: str | None = None) -> DataFrame:
     """Run a suite on one model: one row per check with failures and status.
 
-    With ``store_path`` the failing rows of every check are written in one job
-    to ``store_path/<model>``, partitioned by check name (each check's rows are
-    a table of their own, replaced on every run); the counts are then read
-    from the stored failures.  Row-level checks tag each row once with the
-    checks it fails; set-level checks contribute their failing rows (the
-    model's columns, plus ``n_records`` for unique, accepted-values and
-    row-count checks).
+    With ``store_path`` the failing rows of every check become a table of their
+    own, ``store_path/<model>/check_name=<check>``, in one job.  They replace
+    those of earlier runs, and a check that passes leaves an empty table.
+    Row-level checks tag each row once with the checks it fails; set-level
+    checks contribute their failing rows (the model's columns, plus
+    ``n_records`` for unique, accepted-values and row-count checks).
     """
     row_checks = [c for c in checks if c.kind in ("not_null", "in_set", "between", "regex")]
     set_checks = [c for c in checks if c not in row_checks]
@@ -151,8 +138,13 @@ def run_checks(spark: SparkSession, model: str, df: DataFrame, checks: Sequence[
         target = f"{store_path.rstrip('/')}/{model}"
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("check_name").parquet(target))
-        found = spark.read.schema(merged.schema).parquet(target).groupBy("check_name").agg(
-            F.count(F.lit(1)).alias("failures"))
+        # One row per check.
+        counts = dict(spark.read.schema(merged.schema).parquet(target).groupBy("check_name").count().collect())
+        nothing = spark.createDataFrame([], merged.drop("check_name").schema)
+        for c in checks:
+            if c.check_name not in counts:
+                nothing.write.mode("overwrite").parquet(f"{target}/check_name={c.check_name}")
+        found = spark.createDataFrame([(k, n) for k, n in counts.items()], "check_name string, failures long")
     elif failures:
         found = None
         if row_checks:

@@ -3,6 +3,7 @@ category translations, person-level lifetime and the wide analytics mart."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,39 +32,57 @@ def sellers_latest_batch(raw_sellers: DataFrame) -> DataFrame:
         "batches")
 
 
-def upsert_seller_batch(register: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply one load batch to the register by seller_id (later batch wins).
+def merge_seller_batches(register: DataFrame | None, arrived: DataFrame) -> DataFrame:
+    """The register after the load batches in ``arrived``, keyed by seller_id.
 
-    Re-applying a batch leaves the register unchanged.
+    ``applied`` lists the batch times that a seller came in, so batches may
+    arrive in any order, and one that comes again changes nothing.
     """
-    cols = ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state", "_sdc_batched_at", "batches"]
-    incoming = batch.select(
-        "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state", "_sdc_batched_at",
-        F.lit(1).cast("long").alias("batches")).dropDuplicates(["seller_id", "_sdc_batched_at"])
-    old = register.select(*[F.col(c).alias(f"o_{c}") for c in cols])
-    j = old.join(incoming, old["o_seller_id"] == incoming["seller_id"], "full_outer")
-    newer = F.col("o_seller_id").isNull() | (F.col("seller_id").isNotNull()
-                                             & (F.col("_sdc_batched_at") > F.col("o__sdc_batched_at")))
-    same = F.col("_sdc_batched_at") == F.col("o__sdc_batched_at")
-    out = [F.coalesce(F.col("o_seller_id"), F.col("seller_id")).alias("seller_id")]
-    for c in cols[1:5]:
-        out.append(F.when(newer, F.col(c)).otherwise(F.col(f"o_{c}")).alias(c))
-    batches = (F.when(F.col("o_seller_id").isNull(), F.lit(1))
-               .when(F.col("seller_id").isNull() | same, F.col("o_batches"))
-               .otherwise(F.col("o_batches") + 1))
-    out.append(batches.cast("long").alias("batches"))
-    return j.select(*out)
-
-
-def order_header(stg_orders: DataFrame, stg_customers: DataFrame, stg_payments: DataFrame,
-                 stg_reviews: DataFrame) -> DataFrame:
+    row = F.struct("_sdc_batched_at", "seller_zip_code_prefix", "seller_city", "seller_state")
+    new = arrived.select("seller_id", row.alias("row"), F.array("_sdc_batched_at").alias("applied"))
+    if register is not None:
+        new = register.select("seller_id", row.alias("row"), "applied").union(new)
+    return new.groupBy("seller_id").agg(
+        F.max("row").alias("row"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("applied")))).alias("applied")) \
+        .select("seller_id", "row.seller_zip_code_prefix", "row.seller_city", "row.seller_state", "row._sdc_batched_at",
+                F.size("applied").cast("long").alias("batches"), "applied")
+
+
+def update_seller_register(path: str, arrived: DataFrame) -> DataFrame:
+    """Apply load batches to the register stored at ``path`` and return its new state.
+
+    Every update is written beside the states before it, as the next version.
+    A run that fails leaves the last whole version in force.
+    """
+    spark = arrived.sparkSession
+    version, current = 0, None
+    try:
+        versions = spark.read.parquet(path)
+        version = versions.agg(F.max("version")).first()[0] or 0
+        current = versions.where(F.col("version") == version)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    merge_seller_batches(current, arrived).withColumn("version", F.lit(version + 1)) \
+        .write.mode("append").partitionBy("version").parquet(path)
+    return spark.read.parquet(path).where(F.col("version") == version + 1).drop("version")
+
+
+def order_attachments(stg_payments: DataFrame, stg_reviews: DataFrame) -> DataFrame:
+    """Each order's first payment and latest review."""
+    review = F.struct("review_creation_date", "review_id")
+    none = F.lit(None)
+    kind = "struct<review_creation_date timestamp, review_id string>"
+    rows = stg_payments.select("order_id", "payment_sequential", none.cast(kind).alias("review")).union(
+        stg_reviews.select("order_id", none.cast("long"), review.cast(kind)))
+    return rows.groupBy("order_id").agg(F.min("payment_sequential").alias("first_payment_sequential"),
+                                        F.max("review").getField("review_id").alias("latest_review_id"))
+
+
+def order_header(stg_orders: DataFrame, stg_customers: DataFrame, attachments: DataFrame) -> DataFrame:
     """One row per staged order with its person, zip, dates, first payment and latest review."""
     customers = stg_customers.select("customer_id", "customer_unique_id",
                                      F.col("customer_zip_code_prefix").alias("customer_zip"))
-    first_payment = stg_payments.groupBy("order_id").agg(
-        F.min("payment_sequential").alias("first_payment_sequential"))
-    latest_review = stg_reviews.groupBy("order_id").agg(
-        F.max(F.struct("review_creation_date", "review_id")).getField("review_id").alias("latest_review_id"))
     return (stg_orders.select(
         "order_id", "customer_id",
         F.to_date("order_purchase_timestamp").alias("purchase_date"),
@@ -73,8 +92,7 @@ def order_header(stg_orders: DataFrame, stg_customers: DataFrame, stg_payments:
         F.to_date("order_estimated_delivery_date").alias("estimated_date"),
         F.lower(F.col("order_status")).alias("order_status"))
         .join(customers, "customer_id", "left")
-        .join(first_payment, "order_id", "left")
-        .join(latest_review, "order_id", "left"))
+        .join(attachments, "order_id", "left"))
 
 
 def sales_lines(stg_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
@@ -104,7 +122,7 @@ def fact_order_items_conformed(stg_items: DataFrame, stg_orders: DataFrame, stg_
     reviews, the current seller register), and the large line table is
     shuffled once, on order_id.
     """
-    header = order_header(stg_orders, stg_customers, stg_payments, stg_reviews)
+    header = order_header(stg_orders, stg_customers, order_attachments(stg_payments, stg_reviews))
     return conformed_lines(stg_items, header, sellers_latest_batch(raw_sellers))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import apply_job_conf, scratch_dir
+from ..session import apply_job_conf, results_dir, scratch_dir
 from ..sources.sinks import sink_table, sink_view
 from . import conformed as C
 from . import customers as P
@@ -184,12 +184,22 @@ def fact_order_items(spark, root):
 
 
 # Conformed star and star queries
-def sellers_latest_batch(spark, root):
-    """Current seller register, one row per seller from its latest batch; stored."""
-    m = _models(spark, root)
-    path = scratch_dir(spark, "seller_register")
-    m.get("sellers_latest_batch").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def sellers_latest_batch(spark, root, register: str | None = None, deliveries: int = 4):
+    """Current seller register, one row per seller from its latest batch.
+
+    The load batches are applied to the stored register in ``deliveries``
+    steps in the order of their times.
+    """
+    sellers = _models(spark, root).raw("raw_sellers")
+    register = register or scratch_dir(spark, "seller_register")
+    first, last = sellers.select(F.unix_micros("_sdc_batched_at").alias("t")).agg(F.min("t"), F.max("t")).first()
+    if first is None:
+        return C.merge_seller_batches(None, sellers).drop("applied")
+    step = (last - first) // deliveries + 1
+    for k in range(deliveries):
+        arrived = sellers.where(F.floor((F.unix_micros("_sdc_batched_at") - first) / step) == k)
+        current = C.update_seller_register(register, arrived)
+    return current.drop("applied")
 
 
 def fact_order_items_conformed(spark, root):
@@ -267,7 +277,7 @@ def customer_lifetime(spark, root):
 # Check suites over staging
 def _suite(spark, root, model):
     m = _models(spark, root)
-    return run_suite(m, model, scratch_dir(spark, "check_failures"))
+    return run_suite(m, model, results_dir(spark, "check_failures"))
 
 
 def tests_stg_customers(spark, root):
@@ -392,7 +402,7 @@ def check_pass_rates(spark, root):
     """Tallies of the nine staging suites by model, by check kind and overall."""
     from .suites import STAGING_SUITES
     m = _models(spark, root)
-    results = Q.run_suites(m, list(STAGING_SUITES), scratch_dir(spark, "check_failures"))
+    results = Q.run_suites(m, list(STAGING_SUITES), results_dir(spark, "check_failures"))
     return Q.check_pass_rates(results)
 
 
@@ -400,7 +410,7 @@ def run_data_tests(spark, root):
     """The whole declared suite over staging, intermediate and mart models."""
     from .suites import LATER_SUITES, STAGING_SUITES
     m = _models(spark, root)
-    return Q.run_suites(m, list(STAGING_SUITES) + list(LATER_SUITES), scratch_dir(spark, "check_failures"))
+    return Q.run_suites(m, list(STAGING_SUITES) + list(LATER_SUITES), results_dir(spark, "check_failures"))
 
 
 def payment_cleaning_impact(spark, root):

@@ -149,8 +149,8 @@ class Models:
         return C.sellers_latest_batch(self.raw("raw_sellers"))
 
     def _build_fact_order_items_conformed(self):
-        header = C.order_header(self.get("stg_orders"), self.get("stg_customers"),
-                                self.get("stg_order_payments"), self.get("stg_order_reviews"))
+        header = C.order_header(self.get("stg_orders"), self.get("stg_customers"), C.order_attachments(
+            self.get("stg_order_payments"), self.get("stg_order_reviews")))
         return C.conformed_lines(self.get("stg_order_items"), header, self.get("sellers_latest_batch"))
 
     def _build_translate_categories(self):

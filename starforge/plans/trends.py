@@ -83,37 +83,50 @@ def quality_alerts(models: Models, limit: float = 3.0) -> DataFrame:
 
 
 def monthly_revenue(models: Models, until: str) -> DataFrame:
-    """(customer_region, month, revenue) of the orders purchased before ``until``, for lines with a declared price."""
+    """(customer_region, month, revenue, lines) of the orders purchased before ``until``, for lines with a declared price."""
     orders = models.get("stg_orders").where(F.col("order_purchase_timestamp") < F.lit(until).cast("timestamp")).select(
         "order_id", "customer_id", month_start("order_purchase_timestamp").alias("month"))
     regions = models.get("stg_customers").select("customer_id", L.state_region("customer_state").alias("_region"))
     return models.get("stg_order_items").where(F.col("price").between(*DECLARED_PRICES)).select("order_id", "price") \
         .join(orders, "order_id").join(regions, "customer_id", "left") \
-        .groupBy(F.coalesce("_region", F.lit("Unknown")).alias("customer_region"), "month").agg(F.sum("price").alias("revenue"))
+        .groupBy(F.coalesce("_region", F.lit("Unknown")).alias("customer_region"), "month").agg(
+            F.sum("price").alias("revenue"), F.count("*").alias("lines"))
 
 
-def revenue_forecast(revenue: DataFrame, start: str, months: int = 2, base_months: int = 3) -> DataFrame:
+def _trend(days: DataFrame) -> DataFrame:
+    """The straight line through the lines sold a day in each month."""
+    return F.broadcast(days.agg(F.regr_slope("daily", "at").alias("slope"), F.regr_intercept("daily", "at").alias("start"),
+                                F.avg("daily").alias("mean")))
+
+
+def revenue_forecast(revenue: DataFrame, start: str, months: int = 2, peak: float = 0.2, steady_years: float = 2.0) -> DataFrame:
     """Revenue of each region in the ``months`` from ``start`` on, from the months before it.
 
-    A region's level is its mean over the last ``base_months``.  The season is
-    how the same month of earlier years compared with the months before it, in
-    all regions together and with later years counting more.  Where no earlier
-    year shows it, the level stays.
+    The lines sold a day follow a straight trend, fitted without the months that
+    lie more than ``peak`` off it.  The season is how far the same month of
+    earlier years was off the trend, drawn towards none by ``steady_years``
+    years without any.  A line is worth the mean price so far, as the prices of
+    single months vary by chance, and a region keeps its share of the revenue of
+    the last twelve months.
     """
     first = F.to_date(F.lit(start))
-    ahead = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
-    level = revenue.groupBy("customer_region").agg(
-        (F.sum(F.when(F.col("month") >= F.add_months(first, -base_months), F.col("revenue"))) / base_months).alias("level"))
-    total = revenue.groupBy("month").agg(F.sum("revenue").alias("revenue"))
-    wanted = revenue.sparkSession.range(1).select(ahead.alias("k")).select(
-        "k", F.explode(F.sequence(F.lit(1), F.lit(10))).alias("years"))
-    back = -12 * F.col("years")
-    sides = wanted.join(F.broadcast(total), F.col("month").between(F.add_months(first, back - base_months), F.add_months(first, back + F.col("k")))) \
-        .groupBy("k", "years").agg(
-            F.max(F.when(F.col("month") == F.add_months(first, back + F.col("k")), F.col("revenue"))).alias("then"),
-            F.avg(F.when(F.col("month") < F.add_months(first, back), F.col("revenue"))).alias("before"))
-    season = sides.where("then > 0 and before > 0").groupBy("k").agg(
-        F.exp(F.sum(F.log(F.col("then") / F.col("before")) / F.col("years")) / F.sum(1 / F.col("years"))).alias("season"))
-    return level.crossJoin(revenue.sparkSession.range(1).select(ahead.alias("k"))).join(F.broadcast(season), "k", "left").select(
-        "customer_region", F.add_months(first, F.col("k")).alias("forecast_month"),
-        (F.coalesce("level", F.lit(0.0)) * F.coalesce("season", F.lit(1.0))).alias("predicted_revenue"))
+    known = revenue.where(F.col("month") < first)
+    at = F.months_between("month", first)
+    length = F.dayofmonth(F.last_day("month"))
+    days = known.groupBy("month").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")) \
+        .select("month", at.alias("at"), (F.col("lines") / length).alias("daily"))
+    line = F.coalesce(F.col("start") + F.col("slope") * F.col("at"), "mean")
+    usual = days.crossJoin(_trend(days)).where(F.abs(F.col("daily") / line - 1) <= peak).select("month", "at", "daily")
+    trend = _trend(usual)
+    seasons = days.crossJoin(trend).groupBy(F.month("month").alias("_season")).agg(
+        (F.sum(F.col("daily") / line - 1) / (F.count("*") + steady_years) + 1).alias("season"))
+    wanted = revenue.sparkSession.range(months).select(F.add_months(first, F.col("id").cast("int")).alias("month"), F.col("id").alias("at"))
+    sold = wanted.crossJoin(trend).join(F.broadcast(seasons), F.month("month") == F.col("_season"), "left").select(
+        F.col("month").alias("forecast_month"),
+        (F.greatest(F.coalesce(line, F.lit(0.0)), F.lit(0.0)) * F.coalesce("season", F.lit(1.0)) * length).alias("sold"))
+    recent = F.sum(F.when(at >= -12, F.col("revenue")))
+    regions = known.groupBy("customer_region").agg(F.coalesce(recent, F.lit(0.0)).alias("recent"))
+    overall = known.agg((F.sum("revenue") / F.sum("lines")).alias("price"), recent.alias("all_recent"))
+    share = F.coalesce(F.col("recent") / F.col("all_recent"), F.lit(0.0))
+    return regions.crossJoin(F.broadcast(overall)).crossJoin(F.broadcast(sold)).select(
+        "customer_region", "forecast_month", (F.col("sold") * F.col("price") * share).alias("predicted_revenue"))

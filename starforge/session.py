@@ -77,6 +77,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def results_dir(spark: SparkSession, name: str) -> str:
+    """The same path under the shared folder in every run, for results that replace earlier ones."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or checkpoint_root(spark)).rstrip('/')}/{name}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to a fresh shared path and read from there."""
     path = scratch_dir(df.sparkSession, name)

@@ -109,19 +109,27 @@ def test_suite_counts_equal_stored_failures(spark, sf001, tmp_path):
     assert stored.where(F.col("check_name") == "not_null_price").count() == res["not_null_price"]
 
 
-def test_seller_register_upserts_match_aggregate(spark, odd):
-    m = Models(spark, odd)
-    raw = m.raw("raw_sellers")
-    want = sorted(tuple(r) for r in C.sellers_latest_batch(raw).collect())
-    batches = sorted(r[0] for r in raw.select("_sdc_batched_at").distinct().collect())
-    register = spark.createDataFrame([], C.sellers_latest_batch(raw).schema)
-    for b in batches:
-        batch = raw.where(F.col("_sdc_batched_at") == b)
-        register = C.upsert_seller_batch(register, batch)
-        register = spark.createDataFrame(register.collect(), register.schema)
-    again = C.upsert_seller_batch(register, raw.where(F.col("_sdc_batched_at") == batches[-1]))
-    assert sorted(tuple(r) for r in register.collect()) == want
-    assert sorted(tuple(r) for r in again.collect()) == want
+def test_a_check_that_passes_leaves_an_empty_table(spark, tmp_path):
+    from starforge.operators.checks import Check, run_checks
+    checks = [Check("not_null", "a"), Check("unique", "a")]
+    for values, failures in (([None, 1, 1], [1, 1]), ([1, 2, 3], [0, 0]), ([], [0, 0])):
+        df = spark.createDataFrame([(v,) for v in values], "a long")
+        assert [r.failures for r in run_checks(spark, "m", df, checks, store_path=str(tmp_path)).collect()] == failures
+        for check, n in zip(checks, failures, strict=True):
+            table = spark.read.parquet(f"{tmp_path}/m/check_name={check.check_name}")
+            assert table.count() == n and "a" in table.columns
+
+
+def test_seller_batches_in_any_order_give_the_same_register(spark, odd, tmp_path):
+    raw = Models(spark, odd).raw("raw_sellers")
+    want = sorted(map(tuple, C.sellers_latest_batch(raw).collect()), key=str)
+    times = sorted(r[0] for r in raw.select("_sdc_batched_at").distinct().collect())
+    middle = times[len(times) // 2]
+    early, late = (raw.where(F.col("_sdc_batched_at") <= middle), raw.where(F.col("_sdc_batched_at") > middle))
+    path = str(tmp_path / "register")
+    for arrived in (late, early, early, late):
+        register = C.update_seller_register(path, arrived)
+    assert sorted(map(tuple, register.drop("applied").collect()), key=str) == want
 
 
 def test_rebuild_is_idempotent_and_month_filter_prunes(spark, sf001, tmp_path):

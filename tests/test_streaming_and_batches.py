@@ -76,22 +76,29 @@ def test_delivery_model_beats_median_baseline(spark, sf001):
     assert r.mae <= 0.95 * r.base
 
 
-def test_reapplying_a_batch_changes_nothing(spark, odd, tmp_path):
+def test_batches_refresh_changed_orders_and_can_be_applied_again(spark, odd, tmp_path):
     from starforge.plans import conformed as C
-    from starforge.plans.incremental import MONTH, fact_schema, upsert_batch
-    from starforge.plans.staging import stg_orders
+    from starforge.plans.incremental import apply_orders
     m = Models(spark, odd)
-    raw = m.raw_as_stored("raw_orders")
-    batch = raw.where(F.col("order_id") < "8")
-    parts = (m.get("stg_customers"), m.get("stg_order_payments"), m.get("stg_order_reviews"))
-    lines = C.conformed_lines(m.get("stg_order_items"), C.order_header(stg_orders(batch), *parts),
-                              m.get("sellers_latest_batch"))
-    ddl = fact_schema(spark, lines)
+    orders, items, customers, register = (m.get(n) for n in (
+        "stg_orders", "stg_order_items", "stg_customers", "sellers_latest_batch"))
+    first, second = orders.where(F.col("order_id") < "8"), orders.where(F.col("order_id") >= "8")
+    before = C.order_attachments(m.get("stg_order_payments"), m.get("stg_order_reviews"))
+    # Made up for the test: every third order gets a later review, and some lose their payments.
+    third = F.pmod(F.xxhash64("order_id"), F.lit(3))
+    after = before.select("order_id", F.when(third != 1, F.col("first_payment_sequential")).alias("first_payment_sequential"),
+                          F.when(third == 0, F.lit("new")).otherwise(F.col("latest_review_id")).alias("latest_review_id"))
     fact = str(tmp_path / "fact")
-    lines.limit(0).withColumn(MONTH, F.trunc("purchase_date", "month")).write.partitionBy(MONTH).parquet(fact)
-    upsert_batch(spark, fact, str(tmp_path / "s1"), lines, ddl)
-    once = rows_of_spark(spark.read.parquet(fact).drop(MONTH))
-    upsert_batch(spark, fact, str(tmp_path / "s2"), lines, ddl)
-    twice = rows_of_spark(spark.read.parquet(fact).drop(MONTH))
-    assert_same_rows(twice, once)
-    assert len(once) == lines.count()
+    for k, (batch, attachments) in enumerate([(first, before), (second, after), (second, after), (first, after)]):
+        merged = apply_orders(spark, fact, str(tmp_path / f"s{k}"), batch, items, customers, attachments, register)
+        if k:
+            want = C.conformed_lines(items, C.order_header(orders, customers, after), register)
+            assert_same_rows(rows_of_spark(merged), rows_of_spark(want))
+
+
+def test_orders_are_taken_in_row_order(spark, tmp_path):
+    from starforge.plans.incremental import arrival_batches
+    for name, start in (("a", 0), ("b", 70)):
+        spark.range(start, start + 70, 1, 1).write.parquet(str(tmp_path / f"x/{name}"))
+    rows = arrival_batches(spark.read.parquet(str(tmp_path / "x/a"), str(tmp_path / "x/b")), 50).collect()
+    assert {r.id: r._batch for r in rows} == {k: k // 50 for k in range(140)}
