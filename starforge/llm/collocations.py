@@ -52,8 +52,11 @@ class Trie(NamedTuple):
 def _first_fit(used: np.ndarray, start: int, steps: np.ndarray) -> int:
     """The first free slot from ``start`` on whose neighbours at ``steps`` are free too."""
     while True:
-        free = start + np.flatnonzero(~used[start:start + 512])
-        fits = free[~used[free[:, None] + steps].any(axis=1)] if len(free) else free
+        fits = start + np.flatnonzero(~used[start:start + 512])
+        for k in range(0, len(steps), 16):
+            fits = fits[~used[fits[:, None] + steps[k:k + 16]].any(axis=1)]
+            if not len(fits):
+                break
         if len(fits):
             return int(fits[0])
         start += 512
@@ -78,8 +81,8 @@ def build_trie(phrases: np.ndarray) -> Trie:
         start = n_words
         for k in first[size > 1][np.argsort(-size[size > 1], kind="stable")]:
             own = word[k:k + size[np.searchsorted(first, k)]]
-            start += int(np.argmin(used[start:]))
-            slot = _first_fit(used, start, own - own[0])
+            # The search goes on from the last place; the holes before it are left to words without siblings.
+            slot = start = _first_fit(used, start, own - own[0])
             if slot + spare > len(used):
                 used = np.concatenate([used, np.zeros(len(used), bool)])
                 base = np.concatenate([base, np.zeros(len(base), np.int64)])
