@@ -55,6 +55,19 @@ def near_duplicate_pairs(keys: DataFrame, block: Sequence[str], key: str, max_di
             .where((F.col("distance") >= 1) & (F.col("distance") <= max_distance)))
 
 
+def sound_key(text: Column) -> Column:
+    """The Soundex code of every word of a text; a word that starts with no letter from a to z is its own code."""
+    return F.transform(F.split(text, " "), lambda word: F.when(word.rlike("^[a-z]"), F.soundex(word)).otherwise(word))
+
+
+def sound_alike_pairs(keys: DataFrame, block: Sequence[str], key: str) -> DataFrame:
+    """Unordered pairs of distinct keys in the same block whose words sound alike one by one, with their edit distance."""
+    nodes = keys.select(*block, key).distinct().withColumn("_sound", sound_key(F.col(key)))
+    pairs = nodes.withColumnRenamed(key, "key_a").join(nodes.withColumnRenamed(key, "key_b"), [*block, "_sound"])
+    return pairs.where(F.col("key_a") < F.col("key_b")).select(
+        *block, "key_a", "key_b", F.levenshtein("key_a", "key_b").cast("long").alias("distance"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, block: Sequence[str], key: str,
                          src: str, dst: str) -> DataFrame:
     """Label every node with the smallest key of its component (within its block).

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import city_key, standardize_code, trim_ws
-from ..operators.fuzzy import connected_components, near_duplicate_pairs
+from ..operators.fuzzy import connected_components, near_duplicate_pairs, sound_alike_pairs
 from ..operators.geo import repair_coordinates as _repair
 
 
@@ -95,6 +95,12 @@ def fuzzy_city_matches(candidates: DataFrame, max_distance: int = 2) -> DataFram
     return pairs.select("state", F.col("key_a").alias("city_key_a"), F.col("key_b").alias("city_key_b"), "distance")
 
 
+def city_sound_matches(candidates: DataFrame) -> DataFrame:
+    """Distinct match keys within a state whose words sound alike, however many letters differ."""
+    pairs = sound_alike_pairs(candidates, ["state"], "city_key")
+    return pairs.select("state", F.col("key_a").alias("city_key_a"), F.col("key_b").alias("city_key_b"), "distance")
+
+
 def city_spelling_clusters(candidates: DataFrame, matches: DataFrame) -> DataFrame:
     """Connected components of near-duplicate spellings per state, named by their smallest key."""
     labels = connected_components(candidates, matches, ["state"], "city_key", "city_key_a", "city_key_b")

@@ -348,6 +348,11 @@ def fuzzy_city_matches(spark, root):
     return G.fuzzy_city_matches(_city_candidates(_models(spark, root)))
 
 
+def city_sound_matches(spark, root):
+    """City spellings within a state that sound alike."""
+    return G.city_sound_matches(_city_candidates(_models(spark, root)))
+
+
 def city_spelling_clusters(spark, root):
     m = _models(spark, root)
     cands = _city_candidates(m).checkpoint(eager=True)
