@@ -16,6 +16,7 @@ from ..sources.sinks import sink_table, sink_view
 from . import conformed as C
 from . import customers as P
 from . import geography as G
+from . import histories as H
 from . import quality as Q
 from . import reports as R
 from . import trends as T
@@ -493,6 +494,12 @@ def incremental_fact_merge(spark, root):
     return merge(spark, _models(spark, root))
 
 
+def incremental_star_load(spark, root, store: str | None = None):
+    """The fact with lasting surrogate keys, loaded from arrival-ordered order batches into ``store``."""
+    from .keyed_star import incremental_star_load as load
+    return load(_models(spark, root), store or scratch_dir(spark, "keyed_star"))
+
+
 # Learned models
 def delivery_days_prediction(spark, root):
     """Predicted days from purchase to delivery for orders from 2019-07-01; model stored beside."""
@@ -550,6 +557,25 @@ def review_response_times(spark, root):
     return R.review_response_times(_models(spark, root).get("stg_order_reviews"))
 
 
+def complaint_terms(spark, root):
+    """The words that set bad reviews apart from good ones, per product category."""
+    m = _models(spark, root)
+    return H.complaint_terms(m.get("stg_order_reviews"), m.get("stg_order_items"), R.category_label(m.get("translate_categories")))
+
+
+# Histories
+def order_journeys(spark, root):
+    """Each order from the buyer's first visit to the shop to the review."""
+    m = _models(spark, root)
+    return H.order_journeys(m.raw("raw_site_visits"), m.get("int_orders_enriched"), m.get("stg_customers"), m.get("stg_order_reviews"))
+
+
+def seller_history(spark, root):
+    """Where each seller was when, and what was sold from there."""
+    m = _models(spark, root)
+    return H.seller_history(m.get("stg_sellers"), m.get("stg_order_items"), m.get("stg_orders"))
+
+
 # Persons
 def product_recommendations(spark, root):
     """For each product, the five others most often bought by the same persons."""

@@ -891,3 +891,55 @@ y AS (SELECT seller_state, customer_state, avg(total_delivery_days) AS avg_deliv
       LEFT JOIN int_orders_enriched e ON d.order_id = e.order_id GROUP BY 1, 2)
 SELECT x.*, avg_delivery_days, CASE WHEN j > 0 THEN t / j END AS on_time_rate
 FROM x JOIN y ON x.seller_state IS NOT DISTINCT FROM y.seller_state AND x.customer_state IS NOT DISTINCT FROM y.customer_state"""
+
+ORACLE_SQL["order_journeys"] = f"""
+WITH {STG_ORDERS}, {INT_ORDERS}, {STG_REVIEWS},
+o AS (SELECT e.order_id, c.customer_unique_id, e.order_purchase_timestamp AS bought, e.total_delivery_days
+      FROM int_orders_enriched e JOIN raw_customers c ON e.customer_id = c.customer_id
+      WHERE e.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL),
+p AS (SELECT x.*, (SELECT max(y.bought) FROM o y WHERE y.customer_unique_id = x.customer_unique_id AND y.bought < x.bought) AS earlier FROM o x),
+v AS (SELECT DISTINCT * FROM raw_site_visits),
+s AS (SELECT order_id, avg(review_score) AS score FROM (SELECT DISTINCT order_id, review_id, review_score FROM stg_order_reviews
+      WHERE review_score BETWEEN 1 AND 5) GROUP BY 1)
+SELECT p.order_id, p.customer_unique_id, count(visited_at) AS visits, min(visited_at) AS first_visit, max(visited_at) AS last_visit,
+  CAST(coalesce(sum(pages_viewed), 0) AS BIGINT) AS pages_viewed, CAST(coalesce(sum(cart_additions), 0) AS BIGINT) AS cart_additions,
+  (epoch_us(p.bought) - epoch_us(min(visited_at))) / 8.64e10 AS days_to_purchase, p.total_delivery_days, s.score AS avg_review_score
+FROM p LEFT JOIN v ON v.customer_unique_id = p.customer_unique_id AND visited_at <= p.bought AND (earlier IS NULL OR visited_at > earlier)
+LEFT JOIN s ON s.order_id = p.order_id
+GROUP BY p.order_id, p.customer_unique_id, p.bought, p.total_delivery_days, s.score"""
+
+ORACLE_SQL["stream_abandoned_carts"] = f"""
+WITH {STG_ORDERS},
+c AS (SELECT customer_unique_id, visited_at, CAST(sum(cart_additions) AS BIGINT) AS cart_additions
+      FROM (SELECT DISTINCT * FROM raw_site_visits) GROUP BY 1, 2 HAVING sum(cart_additions) > 0),
+b AS (SELECT r.customer_unique_id, o.order_purchase_timestamp AS bought FROM stg_orders o JOIN raw_customers r ON o.customer_id = r.customer_id)
+SELECT * FROM c WHERE visited_at <= (SELECT max(visited_at) FROM raw_site_visits) - INTERVAL 7 DAY AND NOT EXISTS (
+  SELECT 1 FROM b WHERE b.customer_unique_id = c.customer_unique_id AND b.bought BETWEEN visited_at AND visited_at + INTERVAL 7 DAY)"""
+
+TEXT_REFERENCE_SQL["seller_history"] = f"""
+WITH {STG_ORDERS}, {STG_ITEMS}, {STG_SELL},
+b AS (SELECT DISTINCT seller_id, _sdc_batched_at AS batch_time, seller_zip_code_prefix AS zip, city_key(seller_city_original) AS city_key,
+        seller_state AS state FROM stg_sellers),
+m AS (SELECT *, row_number() OVER w = 1 AS first, row_number() OVER w > 1 AND zip IS NOT DISTINCT FROM lag(zip) OVER w
+        AND city_key IS NOT DISTINCT FROM lag(city_key) OVER w AND state IS NOT DISTINCT FROM lag(state) OVER w AS same
+      FROM b WINDOW w AS (PARTITION BY seller_id ORDER BY batch_time)),
+r AS (SELECT *, lead(batch_time) OVER (PARTITION BY seller_id ORDER BY batch_time) AS until FROM m WHERE NOT same),
+l AS (SELECT i.seller_id, i.price, o.order_purchase_timestamp AS bought FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id)
+SELECT r.seller_id, r.batch_time AS valid_from, until AS valid_to, zip, city_key, state, until IS NULL AS is_current, count(bought) AS lines,
+  coalesce(sum(price), 0) AS revenue
+FROM r LEFT JOIN l ON l.seller_id = r.seller_id AND (first OR bought >= r.batch_time) AND (until IS NULL OR bought < until) AND bought IS NOT NULL
+GROUP BY ALL"""
+
+TEXT_REFERENCE_SQL["complaint_terms"] = f"""
+WITH {STG_REVIEWS}, {STG_ITEMS}, {TRANSLATED},
+r AS (SELECT DISTINCT order_id, review_id, review_score, review_comment_message AS message FROM stg_order_reviews
+      WHERE review_comment_message IS NOT NULL AND review_score IN (1, 2, 4, 5)),
+c AS (SELECT DISTINCT order_id, coalesce(t.product_category_name_english, t.product_category_name, 'uncategorized') AS category
+      FROM stg_order_items i LEFT JOIN translate_categories t ON i.product_id = t.product_id),
+x AS (SELECT category, review_score <= 2 AS bad, list_distinct(string_split(city_key(message), ' ')) AS words
+      FROM r JOIN c ON r.order_id = c.order_id),
+n AS (SELECT category, count(*) FILTER (WHERE bad) AS nb, count(*) FILTER (WHERE NOT bad) AS ng FROM x GROUP BY 1),
+w AS (SELECT category, word, count(*) FILTER (WHERE bad) AS b, count(*) FILTER (WHERE NOT bad) AS g
+      FROM (SELECT category, bad, unnest(words) AS word FROM x) WHERE word <> '' GROUP BY 1, 2)
+SELECT w.category, word, b, g, ln((b + 0.5) / (nb - b + 0.5)) - ln((g + 0.5) / (ng - g + 0.5)) AS log_odds
+FROM w JOIN n ON w.category = n.category"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .schemas import RAW_DDL, RAW_TABLES
+from .schemas import RAW_DDL, SHOP_DDL
 
 
 def table_path(root: str, name: str) -> str:
@@ -16,7 +16,8 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Column pruning and filters applied later reach the Parquet scan.
     """
-    if name not in RAW_TABLES:
+    ddl = RAW_DDL.get(name) or SHOP_DDL.get(name)
+    if ddl is None:
         raise KeyError(f"unknown raw table {name!r}")
-    return spark.read.schema(RAW_DDL[name]).parquet(table_path(root, name))
+    return spark.read.schema(ddl).parquet(table_path(root, name))
 

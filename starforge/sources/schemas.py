@@ -43,6 +43,12 @@ RAW_DDL = {
 
 RAW_TABLES = tuple(RAW_DDL)
 
+# Tables that the shop delivers beside the nine raw tables.
+SHOP_DDL = {
+    "raw_site_visits": (
+        "customer_unique_id string, visited_at timestamp, pages_viewed bigint, cart_additions bigint, device string"),
+}
+
 
 def raw_schema(name: str) -> T.StructType:
     """The declared StructType of one raw table."""

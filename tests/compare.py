@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-from starforge.sources.schemas import RAW_TABLES
+from starforge.sources.schemas import RAW_TABLES, SHOP_DDL
 
 
 def _norm(v):
@@ -62,7 +62,7 @@ def rows_of_duckdb(con, sql):
 def duck_with_raw(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, *SHOP_DDL):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
