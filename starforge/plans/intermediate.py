@@ -13,14 +13,15 @@ from ..functions.text import collapse_ws, title_case
 from ..operators.entities import select_master
 from ..operators.geo import city_centroids, consolidate_points, state_centroids, valid_box_flag
 from ..operators.relational import collect_sources, missing_keys
+from ..session import stored
 
 
 def _audit(run_ts: Column, version: str) -> list[Column]:
     return [run_ts.alias("cleaned_timestamp"), F.lit(version).alias("cleaning_version")]
 
 
-def customer_order_stats(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per customer record: latest approval, joined order-line rows and their value.
+def customer_order_stats(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per customer record with orders: latest approval, joined order-line rows and their value.
 
     Lines are aggregated per order before the join, so no customer-by-line
     fan-out is ever materialised: an order contributes max(lines, 1) rows and
@@ -29,25 +30,26 @@ def customer_order_stats(customers: DataFrame, orders: DataFrame, items: DataFra
     lines = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum(F.coalesce("price", F.lit(0.0)) + F.coalesce("freight_value", F.lit(0.0))).alias("_value"))
-    per_order = (orders.select("order_id", "customer_id", "order_approved_at")
-                 .join(lines, "order_id", "left")
-                 .groupBy("customer_id")
-                 .agg(F.max("order_approved_at").alias("last_order_date"),
-                      F.sum(F.coalesce("_lines", F.lit(1))).alias("total_orders"),
-                      F.sum(F.coalesce("_value", F.lit(0.0))).alias("total_order_value")))
-    return customers.select("customer_id").join(per_order, "customer_id", "left").select(
-        "customer_id", "last_order_date",
-        F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
-        F.coalesce("total_order_value", F.lit(0.0)).alias("total_order_value"))
+    return (orders.select("order_id", "customer_id", "order_approved_at")
+            .join(lines, "order_id", "left")
+            .groupBy("customer_id")
+            .agg(F.max("order_approved_at").alias("last_order_date"),
+                 F.sum(F.coalesce("_lines", F.lit(1))).alias("total_orders"),
+                 F.sum(F.coalesce("_value", F.lit(0.0))).alias("total_order_value")))
 
 
 def int_customers_cleaned(stg_customers: DataFrame, stg_orders: DataFrame, stg_items: DataFrame,
                           run_ts: Column) -> DataFrame:
-    """Every customer record with order statistics, master flag and cleaned text."""
-    stats = customer_order_stats(stg_customers, stg_orders, stg_items)
-    base = stg_customers.join(stats, "customer_id", "left").withColumn(
-        "complete_fields_count",
-        non_null_count("customer_zip_code_prefix", "customer_city_original", "customer_state"))
+    """Every customer record with order statistics, master flag and cleaned text.
+
+    The choice of masters reads the statistics twice, so they are stored first;
+    orders and lines are read once.
+    """
+    stats = stored(customer_order_stats(stg_orders, stg_items), "customer_order_stats")
+    base = stg_customers.join(stats, "customer_id", "left").withColumns({
+        "total_orders": F.coalesce("total_orders", F.lit(0)).cast("long"),
+        "total_order_value": F.coalesce("total_order_value", F.lit(0.0)),
+        "complete_fields_count": non_null_count("customer_zip_code_prefix", "customer_city_original", "customer_state")})
     ranked = select_master(
         base, "customer_unique_id",
         [("last_order_date", "desc"), ("complete_fields_count", "desc"), ("total_order_value", "desc"),

@@ -943,3 +943,21 @@ w AS (SELECT category, word, count(*) FILTER (WHERE bad) AS b, count(*) FILTER (
       FROM (SELECT category, bad, unnest(words) AS word FROM x) WHERE word <> '' GROUP BY 1, 2)
 SELECT w.category, word, b, g, ln((b + 0.5) / (nb - b + 0.5)) - ln((g + 0.5) / (ng - g + 0.5)) AS log_odds
 FROM w JOIN n ON w.category = n.category"""
+
+TEXT_REFERENCE_SQL["int_customers_cleaned"] = f"""
+WITH {STG_ORDERS}, {STG_ITEMS}, {STG_CUST},
+t AS (SELECT o.customer_id, max(o.order_approved_at) AS last_order_date, count(*) AS total_orders,
+        sum(coalesce(i.price, 0) + coalesce(i.freight_value, 0)) AS total_order_value
+      FROM stg_orders o LEFT JOIN stg_order_items i ON o.order_id = i.order_id GROUP BY 1),
+c AS (SELECT s.*, coalesce(total_orders, 0) AS total_orders, coalesce(total_order_value, 0) AS total_order_value, last_order_date,
+        CAST((customer_zip_code_prefix IS NOT NULL) AS BIGINT) + CAST((customer_city_original IS NOT NULL) AS BIGINT)
+          + CAST((customer_state IS NOT NULL) AS BIGINT) AS complete_fields_count
+      FROM stg_customers s LEFT JOIN t ON s.customer_id = t.customer_id)
+SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city_original, customer_state AS customer_state_original,
+  trim(regexp_replace(title_case(coalesce(customer_city_original, '')), '\\s+', ' ', 'g')) AS customer_city_normalized,
+  coalesce(customer_state, '') AS customer_state_normalized, {REGION.format(s='customer_state')} AS customer_region,
+  total_orders, total_order_value, last_order_date, complete_fields_count,
+  row_number() OVER (PARTITION BY customer_unique_id ORDER BY last_order_date DESC NULLS LAST, complete_fields_count DESC,
+    round(total_order_value, 6) DESC, customer_id) = 1 AS is_master_customer,
+  count(*) OVER (PARTITION BY customer_unique_id) AS duplicate_count, 'section_6_deduplication_v1' AS cleaning_version
+FROM c"""
