@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import city_key, standardize_code, trim_ws
 from ..operators.fuzzy import connected_components, near_duplicate_pairs, sound_alike_pairs
+from ..operators.geo import haversine_km
 from ..operators.geo import repair_coordinates as _repair
+from ..operators.stats import group_quantiles
 
 
 def canonical_city_names(raw_customers: DataFrame, raw_sellers: DataFrame, raw_geolocation: DataFrame) -> DataFrame:
@@ -125,8 +127,6 @@ def geo_outlier_points(consolidated: DataFrame) -> DataFrame:
     compared with the state's upper quartile fence of those distances
     (Q3 + 1.5 IQR); points beyond the fence are returned.
     """
-    from ..operators.stats import group_quantiles
-    from .prediction import _haversine_km
     keys = ["geolocation_state"]
     pts = consolidated.select("geolocation_zip_code_prefix", "geolocation_city_normalized", "geolocation_state",
                               "consolidated_lat", "consolidated_lng")
@@ -136,7 +136,7 @@ def geo_outlier_points(consolidated: DataFrame) -> DataFrame:
     centre = lat_c.join(lng_c, lat_c["geolocation_state"].eqNullSafe(lng_c["_s2"]), "inner") \
         .select(F.col("geolocation_state").alias("_s"), "_clat", "_clng")
     with_d = pts.join(centre, pts["geolocation_state"].eqNullSafe(centre["_s"]), "inner").withColumn(
-        "distance_km", _haversine_km("consolidated_lat", "consolidated_lng", "_clat", "_clng"))
+        "distance_km", haversine_km("consolidated_lat", "consolidated_lng", "_clat", "_clng"))
     fences = group_quantiles(with_d, keys, "distance_km", {"_q1": 0.25, "_q3": 0.75}).select(
         F.col("geolocation_state").alias("_f"),
         (F.col("_q3") + 1.5 * (F.col("_q3") - F.col("_q1"))).alias("upper_fence_km"))
