@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from starforge.plans import jobs
+from starforge.plans.geography import geo_outlier_points
 from starforge.plans.models import Models
 
 
@@ -101,3 +102,14 @@ def test_quality_gates_accuracy_and_uniqueness(spark, sf001):
     a = gates["accuracy"]
     assert (a.issues, a.evaluated) == (bad, total) and abs(a.measured - (1 - bad / total)) < 1e-12
     assert a.passed == (bad == 0)
+
+
+def test_far_point_of_a_state_is_an_outlier(spark):
+    near = [(f"0100{k}", "a", "SP", -23.5 - k / 100, -46.6) for k in range(9)]
+    points = spark.createDataFrame(
+        [*near, ("09999", "b", "SP", -3.0, -60.0), ("20000", "c", None, -22.9, -43.2)],
+        "geolocation_zip_code_prefix string, geolocation_city_normalized string, geolocation_state string, "
+        "consolidated_lat double, consolidated_lng double")
+    found = geo_outlier_points(points).collect()
+    assert [r.geolocation_zip_code_prefix for r in found] == ["09999"]
+    assert found[0].distance_km > 2000 > found[0].upper_fence_km
