@@ -15,8 +15,12 @@ quote that is never closed joins the lines up to the next quote.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +45,32 @@ CSV_OPTIONS = {
 }
 
 
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds each line's quotes and number in its block, and the last line up to it that begins a record.
+
+    That line is _start0 if an even number of quotes stands before the block in its file, else _start1.
+    One task reads a block, in order, so the counts go on from batch to batch.
+    """
+    block, seen, quotes, last = None, 0, 0, [0, 0]
+    for batch in batches:
+        value, file, start = batch.columns
+        codes, starts = file.dictionary_encode().indices.to_numpy(), start.to_numpy()
+        cuts = np.flatnonzero((np.diff(codes) != 0) | (np.diff(starts) != 0)) + 1
+        for a, b in pairwise([0, *cuts.tolist(), len(value)]):
+            if a == b:
+                continue
+            if (file[a].as_py(), int(starts[a])) != block:
+                block, seen, quotes, last = (file[a].as_py(), int(starts[a])), 0, 0, [0, 0]
+            own = pc.count_substring(value.slice(a, b - a), '"').to_numpy().astype(np.int64)
+            before = quotes + np.cumsum(own) - own
+            nr = np.arange(seen + 1, seen + b - a + 1)
+            begun = [np.maximum(np.maximum.accumulate(np.where(before % 2 == odd, nr, 0)), last[odd]) for odd in (0, 1)]
+            seen, quotes, last = seen + b - a, quotes + int(own.sum()), [int(x[-1]) for x in begun]
+            yield pa.RecordBatch.from_arrays(
+                [*(c.slice(a, b - a) for c in batch.columns), pa.array(own), pa.array(nr), *(pa.array(x, mask=x == 0) for x in begun)],
+                ["value", "_file", "_block", "_quotes", "_nr", "_start0", "_start1"])
+
+
 def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     """The CSV records of the files under ``path``: _file, _line (the record's first line, from 1) and record.
 
@@ -50,12 +80,9 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     """
     block = ["_file", "_block"]
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id")).withColumn("_quotes", F.char_length(F.regexp_replace("value", '[^"]+', "")))
-    so_far = Window.partitionBy(*block).orderBy("_id")
-    lines = lines.withColumns({"_nr": F.row_number().over(so_far), "_before": F.sum("_quotes").over(so_far) - F.col("_quotes")})
-    lines = stored(lines.withColumns({f"_start{odd}": F.max(F.when(F.col("_before") % 2 == odd, F.col("_nr"))).over(so_far)
-                                      for odd in (0, 1)}), "csv_lines")
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"))
+    lines = stored(lines.mapInArrow(_number_lines, "value string, _file string, _block long, _quotes long, _nr long, "
+                                                   "_start0 long, _start1 long"), "csv_lines")
 
     # One row per block of a file.
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,7 +93,7 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     blocks = blocks.withColumn("_open", F.max(last).over(earlier)).select(*block, "_offset", "_odd", "_open")
 
     start = F.when(F.col("_odd") == 0, F.col("_start0")).otherwise(F.col("_start1")) + F.col("_offset")
-    placed = lines.join(blocks, block).select(
+    placed = lines.join(F.broadcast(blocks), block).select(
         "_file", "value", "_quotes", (F.col("_nr") + F.col("_offset")).alias("_nr"), F.coalesce(start, "_open").alias("_line"))
     whole = (F.col("_nr") == F.col("_line")) & (F.col("_quotes") % 2 == 0)
     parts = placed.where(~whole).groupBy("_file", "_line").agg(F.array_sort(F.collect_list(F.struct("_nr", "value"))).alias("parts"))

@@ -57,3 +57,15 @@ def test_a_foreign_header_is_refused(spark, tmp_path):
     (tmp_path / "x.csv").write_text("a,b\n1,2\n")
     with pytest.raises(Exception, match="header"):
         read_csv_table(spark, str(tmp_path), "raw_category_translation")[0].collect()
+
+
+def test_lines_of_text_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "x.csv").write_text(HEADER + "a,b\n" * 50)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        records = numbered_records(spark, str(tmp_path))
+        records.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert records.count() == 51
