@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import component_labels
-from ..session import scratch_dir
+from ..session import scratch_dir, shuffles_freed
 from . import words as w
 from .sieve import make_sieve, passes
 
@@ -345,15 +345,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     where ids repeat; it is NULL for texts without words.
     """
     spark = docs.sparkSession
-    common = _common_slots(docs.select(text), width)
-    described = _describe(docs, doc_id, text, width, percent, common)
-    profiles = _profiles(_shingle_sets(docs, text, described, width), percent, common)
-    groups = _groups(profiles, percent).select(F.col("node").alias("_node"), "component")
-    rows = described.select("doc_id", "n", "node", "mark")
-    path = scratch_dir(spark, "groups")
-    (rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
-     .join(groups, F.col("node") == F.col("_node"), "left")
-     .select("node", F.coalesce("component", "node").alias("group"), "least").write.parquet(path))
+    with shuffles_freed(spark):
+        common = _common_slots(docs.select(text), width)
+        described = _describe(docs, doc_id, text, width, percent, common)
+        profiles = _profiles(_shingle_sets(docs, text, described, width), percent, common)
+        groups = _groups(profiles, percent).select(F.col("node").alias("_node"), "component")
+        rows = described.select("doc_id", "n", "node", "mark")
+        path = scratch_dir(spark, "groups")
+        (rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
+         .join(groups, F.col("node") == F.col("_node"), "left")
+         .select("node", F.coalesce("component", "node").alias("group"), "least").write.parquet(path))
     nodes = spark.read.parquet(path)
     named = nodes.join(nodes.groupBy("group").agg(F.min("least").alias("component_id")), "group") \
         .select(F.col("node").alias("_node"), "group", "component_id")
