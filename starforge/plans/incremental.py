@@ -44,19 +44,20 @@ def upsert_batch(spark: SparkSession, fact_path: str, staging_path: str, batch_l
     """Merge one batch of conformed lines into the stored fact by key.
 
     Rows of the touched months are read, matching keys replaced, new keys
-    inserted; the merged months are staged, then swapped in with a dynamic
-    partition overwrite, so untouched months are never rewritten.
+    inserted; the merged months are swapped in with a dynamic partition
+    overwrite, so untouched months are never rewritten.
     """
     new = batch_lines.withColumn(MONTH, F.trunc("purchase_date", "month"))
     new.write.mode("overwrite").parquet(staging_path + "/new")
     new = spark.read.parquet(staging_path + "/new")
     months = new.select(MONTH).distinct()
     current = spark.read.schema(schema_ddl + f", {MONTH} date").parquet(fact_path)
-    touched = current.join(months, current[MONTH].eqNullSafe(months[MONTH]), "left_semi")
+    # One row per purchase month.
+    touched = current.join(F.broadcast(months), current[MONTH].eqNullSafe(months[MONTH]), "left_semi")
     kept = touched.join(new.select(*KEY), KEY, "left_anti")
     merged = kept.unionByName(new)
-    merged.write.mode("overwrite").parquet(staging_path + "/merged")
-    (spark.read.parquet(staging_path + "/merged").repartitionByRange(MONTH, "order_id")
+    # Spark writes these months beside the fact and swaps them in when all rows are read and written.
+    (merged.repartitionByRange(MONTH, "order_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(fact_path))
 
@@ -64,9 +65,13 @@ def upsert_batch(spark: SparkSession, fact_path: str, staging_path: str, batch_l
 def changed_lines(fact: DataFrame, attachments: DataFrame) -> DataFrame:
     """Stored lines of orders whose first payment or latest review is another one now, with the new ones."""
     now = attachments.toDF("_order", "_payment", "_review")
-    joined = fact.join(now, F.col("order_id") == F.col("_order"), "left").where(
+    # Orders are compared by these few columns alone, and whole lines are joined with the changed orders only.
+    known = fact.select("order_id", "first_payment_sequential", "latest_review_id")
+    changed = stored(known.join(now, F.col("order_id") == F.col("_order"), "left").where(
         ~F.col("first_payment_sequential").eqNullSafe(F.col("_payment")) | ~F.col("latest_review_id").eqNullSafe(F.col("_review")))
-    return joined.withColumns({"first_payment_sequential": F.col("_payment"), "latest_review_id": F.col("_review")}) \
+        .select(F.col("order_id").alias("_order"), "_payment", "_review").distinct(), "changed_orders")
+    return fact.join(changed, F.col("order_id").eqNullSafe(F.col("_order"))) \
+        .withColumns({"first_payment_sequential": F.col("_payment"), "latest_review_id": F.col("_review")}) \
         .select(*C.CONFORMED_COLUMNS)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -102,3 +103,15 @@ def test_orders_are_taken_in_row_order(spark, tmp_path):
         spark.range(start, start + 70, 1, 1).write.parquet(str(tmp_path / f"x/{name}"))
     rows = arrival_batches(spark.read.parquet(str(tmp_path / "x/a"), str(tmp_path / "x/b")), 50).collect()
     assert {r.id: r._batch for r in rows} == {k: k // 50 for k in range(140)}
+
+
+def test_upsert_keeps_no_second_copy_of_the_months(spark, tmp_path):
+    from starforge.plans.incremental import upsert_batch
+    ddl = "order_id string, order_item_id long, purchase_date date, price double"
+    fact, work = str(tmp_path / "fact"), tmp_path / "work"
+    day = datetime.date(2019, 5, 3)
+    old = spark.createDataFrame([("a", 1, day, 1.0), ("b", 1, day, 2.0)], ddl)
+    old.withColumn("purchase_month", F.trunc("purchase_date", "month")).write.partitionBy("purchase_month").parquet(fact)
+    upsert_batch(spark, fact, str(work), spark.createDataFrame([("b", 1, day, 3.0), ("c", 1, day, 4.0)], ddl), ddl)
+    assert {(r.order_id, r.price) for r in spark.read.parquet(fact).collect()} == {("a", 1.0), ("b", 3.0), ("c", 4.0)}
+    assert [f.name for f in work.iterdir()] == ["new"]
