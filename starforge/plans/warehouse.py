@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stored
 from ..sources.sinks import list_tables, sink_table, sink_view
 from .models import Models
 
@@ -64,6 +65,9 @@ def build_warehouse(models: Models, warehouse: str) -> DataFrame:
     for name, layer, kind, cluster in WAREHOUSE_MODELS:
         if kind == "view":
             df = sink_view(models.get(name), name)
+            if name == "stg_geolocation":
+                # The points are read several times over: normalise their texts once.
+                models.put(name, stored(df.drop("composite_geo_key"), name))
         else:
             df = store_model(models, name, layer, cluster, warehouse)
         published.append((name, layer, kind, df))

@@ -83,6 +83,20 @@ def test_consolidate_points(spark):
     assert len(out) == 4
 
 
+def test_places_with_many_points_are_ranked_alike(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["hot", "hot", "hot", "a", None]), "SP", rnd.randint(0, 40) / 8, rnd.choice([None, rnd.randint(0, 40) / 8]))
+            for _ in range(200)]
+    df = spark.createDataFrame([(*r, f"{r[0]}-{k}") for k, r in enumerate(rows)], "zip string, state string, lat double, lng double, city string")
+    gathered, both_ways = (consolidate_points(df, ["zip", "state"], "lat", "lng", "city", large_group=n) for n in (1000, 60))
+    assert sorted(map(str, gathered.collect())) == sorted(map(str, both_ways.collect()))
+    for r in gathered.collect():
+        place = [x for x in rows if x[0] == r.zip]
+        assert r.original_coordinate_count == len(place)
+        assert r.consolidated_lat == statistics.median(x[2] for x in place)
+        assert r.consolidated_lng == statistics.median(x[3] for x in place if x[3] is not None)
+
+
 def test_repair_coordinates(spark):
     df = spark.createDataFrame([(-23.5, -46.6), (23.5, -46.6), (-23.5, 46.6), (23.5, 46.6), (-2350.0, -4660.0),
                                 (40.0, -8.0), (None, -46.0)], "lat double, lng double")
