@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.functions import labels as L
+from starforge.functions import text
 from starforge.functions.dates import elapsed, parse_timestamp, week_of_year_sunday
 from starforge.functions.flags import flag_sequence, safe_percentage
 from starforge.functions.text import (TITLE_CASE_DELIMITERS, city_key, collapse_ws, normalize_text, pad_code,
@@ -53,6 +54,19 @@ def test_normalize_keeps_decomposed_accents(spark):
     assert r.n == "SÃO PAULO" and len(r.n) == 10
 
 
+def test_ascii_text_is_not_sent_to_python(spark, monkeypatch):
+    monkeypatch.setattr(text, "_nfd", lambda c: F.when(c.isNotNull(), F.concat(F.lit("sent:"), c)))
+    df = _one_col(spark, ["plain", "S\u00e3o", "", None])
+    assert [r[0] for r in df.select(text.nfd(df.columns[0])).collect()] == ["plain", "sent:S\u00e3o", "", None]
+
+
+def test_trim_takes_all_unicode_whitespace(spark):
+    spaces = [chr(c) for c in (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+    df = _one_col(spark, [*(f"{s}a{s}b{s}{s}" for s in spaces), "".join(spaces), "\u200ba\x1f"])
+    found = [r[0] for r in df.select(text.trim_ws(df.columns[0])).collect()]
+    assert found == [*(f"a{s}b" for s in spaces), "", "\u200ba\x1f"]
+
+
 def test_title_case_cases(spark):
     vals = ["rio  de janeiro", "cama_mesa_banho", "d'oeste", "SÃO-PAULO/sp", "", None, "a.b,c(d)e"]
     got = [r.t for r in _one_col(spark, vals).select(title_case("v").alias("t")).collect()]
